@@ -3,7 +3,6 @@
 import itertools
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -121,26 +120,28 @@ def node_table(spark: SparkSession, trees: Iterable[NamedTree]) -> DataFrame:
 def read_trees(nodes: DataFrame) -> list[NamedTree]:
     """The trees of a ``model_nodes`` table, by tree_no.
 
-    A damaged node is reported and becomes a dead end: flows that get there reach no leaf of that tree.
+    Damaged nodes are reported. A missing child or feature is a dead end, at which a flow reaches no
+    leaf of that tree, and no value is at most a missing threshold.
     """
     by_id = {row["node_id"]: row for row in arrow_bounded(nodes, MAX_NODES).to_pylist()}
     feature_numbers = {name: number for number, name in enumerate(FEATURES)}
-    tree_classes = defaultdict(lambda: None)
-    tree_classes.update({row["tree_no"]: row["class_name"] for row in by_id.values() if row["class_name"]})
+    tree_classes = {row["tree_no"]: row["class_name"] for row in by_id.values() if row["class_name"] is not None}
     damaged = []
 
     def build(row: dict) -> Node:
-        left, right = by_id.get(row["left_id"]), by_id.get(row["right_id"])
-        if left and right and row["feature"] in feature_numbers and row["threshold"] is not None:
-            feature = feature_numbers[row["feature"]]
-            return Node(row["n_rows"], math.nan, feature, row["threshold"], build(left), build(right))
-        if row["leaf_value"] is None:
+        if row["leaf_value"] is not None:
+            return Node(row["n_rows"], row["leaf_value"])
+        feature, threshold = feature_numbers.get(row["feature"]), row["threshold"]
+        children = [by_id.get(row["left_id"]), by_id.get(row["right_id"])]
+        if None in (feature, threshold, *children):
             damaged.append(row["node_id"])
+        if feature is None:
             return Node(row["n_rows"])
-        return Node(row["n_rows"], row["leaf_value"])
+        left, right = (build(child) if child else Node(1) for child in children)
+        return Node(row["n_rows"], math.nan, feature, math.nan if threshold is None else threshold, left, right)
 
     roots = sorted((row for row in by_id.values() if row["node_depth"] == 0), key=lambda row: row["tree_no"])
-    trees = [NamedTree(row["model_name"], tree_classes[row["tree_no"]], build(row)) for row in roots]
+    trees = [NamedTree(row["model_name"], tree_classes.get(row["tree_no"]), build(row)) for row in roots]
     if damaged:
         log.warning("%d stored tree nodes are damaged, such as node %d; scores are degraded", len(damaged), damaged[0])
     return trees

@@ -30,7 +30,8 @@ def confusion(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def argmax_confusion(scored: DataFrame, keys: Sequence[str], classes: Sequence[str] = CLASSES) -> DataFrame:
     """The ``confusion`` of predicting the most probable class of ``class_probs``."""
-    return confusion(extend(scored, predicted_class=class_at(most_probable(), classes)), keys)
+    predicted = f"{class_at(most_probable(), classes)} AS predicted_class"
+    return confusion(scored.selectExpr(*keys, "true_class", predicted), keys)
 
 
 def rule_confusion(scored: DataFrame, keys: Sequence[str], classes: Sequence[str] = CLASSES) -> DataFrame:

@@ -15,8 +15,10 @@ LEAVES = f"""inputs AS MATERIALIZED (
     UNION ALL
     SELECT id, if(if(model_name = 'forest', scaled, x) <= threshold, left_id, right_id)
     FROM (SELECT * FROM walk JOIN model_nodes USING (node_id) OFFSET 0) JOIN inputs USING (id, feature)
-), leaves AS (SELECT * FROM walk JOIN model_nodes USING (node_id) WHERE leaf_value IS NOT NULL
-)"""
+), leaves AS (
+    SELECT * FROM walk
+    JOIN (SELECT * REPLACE (max(class_name) OVER (PARTITION BY tree_no) AS class_name) FROM model_nodes) USING (node_id)
+    WHERE leaf_value IS NOT NULL)"""
 
 STORED_FOREST_SCORES = f"""
 WITH RECURSIVE vectors AS (

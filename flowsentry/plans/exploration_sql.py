@@ -92,7 +92,8 @@ WITH {_cells("flows")}
 SELECT measure, count(finite) AS n_finite, favg(finite) AS mean_value, stddev_samp(finite) AS sd_value,
        min(finite) AS min_value, median(finite) AS median_value, max(finite) AS max_value,
        count(DISTINCT x + 0) FILTER (NOT isnan(x)) <= 1 AS is_constant
-FROM (SELECT *, if(isfinite(x), x, NULL) AS finite FROM cells) GROUP BY measure
+FROM (SELECT unnest({text_list(MEASURES)}) AS measure)
+LEFT JOIN (SELECT *, if(isfinite(x), x, NULL) AS finite FROM cells) USING (measure) GROUP BY measure
 """
 
 NORMAL_ATTACK_BOX_STATS = f"""

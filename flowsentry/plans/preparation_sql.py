@@ -36,7 +36,8 @@ SELECT measure, min(x) AS min_value, max(x) AS max_value, count(*) - count(x) AS
             WHEN min(x) >= -32768 AND max(x) <= 32767 THEN 'smallint'
             WHEN min(x) >= -2147483648 AND max(x) <= 2147483647 THEN 'int'
             ELSE 'bigint' END AS narrowest_type
-FROM (SELECT unnest({text_list(INTEGER_MEASURES)}) AS measure, unnest([{", ".join(INTEGER_MEASURES)}]) AS x FROM flows)
+FROM (SELECT unnest({text_list(INTEGER_MEASURES)}) AS measure)
+LEFT JOIN (UNPIVOT flows ON {", ".join(INTEGER_MEASURES)} INTO NAME measure VALUE x) USING (measure)
 GROUP BY measure
 """
 
