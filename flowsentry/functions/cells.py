@@ -5,7 +5,7 @@ from flowsentry.functions.sql import is_in, literal
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 # What the dash in a label turns into when a file passes through the wrong encoding.
-BROKEN_DASHES = "�–\u0096"
+BROKEN_DASHES = "\ufffd\u2013\u0096"
 
 # Stricter than a cast, which would also take Java's 12d, 1.0f and hexadecimal forms.
 _NUMBER = r"\A[ \t]*+[+-]?+(?:(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?+))[ \t]*+\z"

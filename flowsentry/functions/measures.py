@@ -14,6 +14,10 @@ from flowsentry.schema import (
     RECORD,
 )
 
+DIGEST = ["digest_high", "digest_low"]
+# An arbitrary value, and not the least integer, which is just what an overflowed measure might hold.
+_NO_INTEGER = -8_391_726_450_918_273_641
+
 
 def is_finite(value: str) -> str:
     """False for NaN, which Spark orders above infinity, and for infinities; null for null."""
@@ -38,22 +42,19 @@ IS_COMPLETE = f"(label IS NOT NULL AND {all_finite(MEASURES)})"
 IS_USABLE = f"(flow_duration >= 0 AND {IS_COMPLETE})"
 
 
-def fingerprint(columns: Iterable[str]) -> str:
-    """A 64-bit hash that is equal for equal values, with null equal to NaN and -0.0 to 0.0."""
+def digest(columns: Iterable[str] = RECORD) -> dict[str, str]:
+    """The two halves of a 128-bit digest of the columns, in which null equals NaN and -0.0 equals 0.0.
+
+    Flows are compared by digest, so that shuffles carry 16 bytes of key instead of 650. Among a
+    trillion different flows, the chance that any two share one is about 10^-15.
+    """
     # Spark's hash skips nulls, so without stand-ins it would not see which column is missing.
     stand_ins = {
         **dict.fromkeys(FLOAT_MEASURES, "float('nan')"),
-        **dict.fromkeys(INTEGER_MEASURES, f"{-(2**63)}L"),
+        **dict.fromkeys(INTEGER_MEASURES, f"{_NO_INTEGER}L"),
     }
-    values = (f"coalesce({name}, {stand_ins[name]})" if name in stand_ins else name for name in columns)
-    return f"xxhash64({', '.join(values)})"
-
-
-def record_key() -> str:
-    """The SHA-256 digest of a usable flow's measures and label, its key in stored tables."""
-    # hash() is one-to-one on 32-bit floats and, unlike their decimal spelling, alike on every JVM.
-    values = (f"hash({name})" if name in FLOAT_MEASURES else name for name in RECORD)
-    return f"unhex(sha2(concat_ws(',', {', '.join(f'string({value})' for value in values)}), 256))"
+    values = ", ".join(f"coalesce({name}, {stand_ins[name]})" if name in stand_ins else name for name in columns)
+    return {half: f"xxhash64({seed}, {values})" for seed, half in enumerate(DIGEST)}
 
 
 def recoded(measures: Mapping[str, str]) -> dict[str, str]:

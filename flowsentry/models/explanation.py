@@ -1,7 +1,7 @@
 """Why an alert got its type: exact Shapley values of the features for that class's margin."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 
 import numpy as np
@@ -12,7 +12,7 @@ from flowsentry.functions.labels import is_attack
 from flowsentry.functions.sql import literal, over
 from flowsentry.models.classifier import with_probabilities
 from flowsentry.models.trees import BoostedTrees, Node
-from flowsentry.operators.frames import extend, summarise
+from flowsentry.operators.frames import summarise
 from flowsentry.operators.score_log import decide
 from flowsentry.operators.vectors import as_matrix, as_vectors, model_udf
 from flowsentry.schema import FEATURES
@@ -36,18 +36,18 @@ def explain_alerts(flows: DataFrame, model: BoostedTrees, ids: Sequence[str]) ->
     return explained.selectExpr(*ids, "assigned_class AS class_name", "features", "why.*")
 
 
-def top_reasons(explained: DataFrame, glossary: DataFrame, ids: Sequence[str], n: int = N_REASONS) -> DataFrame:
-    """Each alert's ``n`` weightiest features, under the plain_name that ``glossary`` gives them."""
+def top_reasons(explained: DataFrame, plain_names: Mapping[str, str], ids: Sequence[str]) -> DataFrame:
+    """Each alert's weightiest features, shown under their plain names where they have one."""
     # Weights are compared at nine decimals, so that rounding noise doesn't decide ties.
-    ranked = "sort_array(transform(contributions, (weight, place) -> struct(-rint(abs(weight) * 1E9), place AS place)))"
-    reasons = explained.selectExpr("*", f"posexplode(slice({ranked}, 1, {n}).place) AS (rank_index, place)")
-    named = extend(reasons, feature=f"{literal(FEATURES)}[place]")
-    return named.join(glossary.select("feature", "plain_name"), "feature", "left").selectExpr(
+    weighed = "transform(contributions, (weight, place) -> struct(-rint(abs(weight) * 1E9), place AS place))"
+    top = f"slice(sort_array({weighed}), 1, {N_REASONS}).place"
+    shown = [f"{plain_names[name]} ({name})" if name in plain_names else name for name in FEATURES]
+    return explained.selectExpr("*", f"posexplode({top}) AS (rank_index, place)").selectExpr(
         *ids,
         "rank_index + 1 AS rank_no",
         "class_name",
-        "feature",
-        "coalesce(concat(plain_name, ' (', feature, ')'), feature) AS display_name",
+        f"{literal(FEATURES)}[place] AS feature",
+        f"{literal(shown)}[place] AS display_name",
         "double(features[place]) AS feature_value",
         "contributions[place] AS contribution",
         "base_value",

@@ -77,14 +77,14 @@ def fit_isolation_forest(baseline: DataFrame, n_trees: int = N_TREES) -> Isolati
     """
     spark = baseline.sparkSession
     scaling = Scaling.fit(baseline)
-    n_pooled = min(baseline.count(), n_trees * TREE_ROWS)
+    n_pooled = min(scaling.n_flows, n_trees * TREE_ROWS)
     if n_pooled < 2:
         return IsolationForest(scaling, (Node(1, STANDARD_PATH),))
     ship_package(spark)
     rng = np.random.default_rng(SEED)
     picks = [(no, rng.choice(n_pooled, min(TREE_ROWS, n_pooled), replace=False) + 1) for no in range(n_trees)]
     seats = small_table(spark, picks, "tree_no int, picks array<bigint>")
-    pool = draw(baseline.select("flow_id", "features"), n_pooled, "forest")
+    pool = draw(baseline.select("flow_id", "features"), n_pooled, "forest", population=scaling.n_flows)
     samples = pool.join(seats.selectExpr("tree_no", "explode(picks) AS draw_no"), "draw_no")
 
     def grow(sample: pa.Table) -> pa.Table:

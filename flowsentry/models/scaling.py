@@ -1,13 +1,13 @@
 """Standardisation of feature vectors by their mean and population standard deviation."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from flowsentry.functions.labels import DAY_SECTION, ON_BASELINE_DAY
-from flowsentry.functions.sql import literal, over
+from flowsentry.functions.sql import array, literal, over
 from flowsentry.operators.frames import collect_bounded, extend, small_table, summarise
 from flowsentry.schema import FEATURES
 
@@ -27,14 +27,16 @@ def feature_moments(flows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scaling:
-    """The centre and spread of each feature, in feature order."""
+    """The centre and spread of each feature, in feature order, and if just fitted, on how many flows."""
 
     centres: tuple[float, ...]
     spreads: tuple[float, ...]
+    n_flows: int | None = None
 
     @classmethod
     def fit(cls, flows: DataFrame) -> "Scaling":
-        return cls.from_rows(collect_bounded(feature_moments(flows)))
+        rows = collect_bounded(feature_moments(flows))
+        return replace(cls.from_rows(rows), n_flows=rows[0].n_flows if rows else 0)
 
     @classmethod
     def from_rows(cls, rows: Iterable[Row]) -> "Scaling":
@@ -46,10 +48,10 @@ class Scaling:
         rows = zip(FEATURES, range(1, len(FEATURES) + 1), self.centres, self.spreads)
         return small_table(spark, rows, "feature string, feature_no bigint, centre double, spread double")
 
-    def sql(self) -> str:
-        """The scaled ``features`` of a row, as an array of doubles."""
-        centre, spread = f"{literal(self.centres)}[place]", f"{literal(self.spreads)}[place]"
-        return f"transform(features, (value, place) -> (value - {centre}) / {spread})"
+    def sql(self, features: Sequence[str] = FEATURES) -> str:
+        """The named ones of a row's ``features``, scaled, as an array of doubles."""
+        places = map(FEATURES.index, features)
+        return array(f"(features[{no}] - {literal(self.centres[no])}) / {literal(self.spreads[no])}" for no in places)
 
     def apply(self, features: np.ndarray) -> np.ndarray:
         return (features - np.array(self.centres)) / np.array(self.spreads)

@@ -4,24 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from flowsentry.functions.measures import (
-    IS_COMPLETE,
-    IS_USABLE,
-    all_finite,
-    feature_vector,
-    recoded,
-)
+from flowsentry.functions.measures import DIGEST, IS_COMPLETE, IS_USABLE, all_finite, digest, feature_vector, recoded
 from flowsentry.functions.sql import literal, struct
 from flowsentry.operators.frames import extend, summarise
-from flowsentry.schema import (
-    FLOAT_MEASURES,
-    INDICATORS,
-    MEASURE_TYPES,
-    MEASURES,
-    NOT_APPLICABLE,
-    RATE_MEASURES,
-    RECORD,
-)
+from flowsentry.schema import INDICATORS, MEASURE_TYPES, MEASURES, NOT_APPLICABLE, RATE_MEASURES, RECORD
+
+_GLANCE_ROWS = 200
 
 # The first rule that a flow breaks decides its outcome.
 OUTCOME = f"""
@@ -31,38 +19,32 @@ OUTCOME = f"""
          ELSE 'kept' END"""
 
 
-def unify_missing(flows: DataFrame) -> DataFrame:
-    """Make NaN null, so that all missing values compare as equal."""
-    return flows.selectExpr(
-        f"* EXCEPT ({', '.join(FLOAT_MEASURES)})",
-        *(f"nanvl({name}, float(NULL)) AS {name}" for name in FLOAT_MEASURES),
-    )
-
-
-def group_copies(flows: DataFrame, columns: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """One row per distinct combination of ``columns``, with the named aggregates.
+def first_copies(flows: DataFrame, carried: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Of the flows equal in measures and label, the one with the least (source_file, flow_id).
 
-    Copies are merged before the shuffle, so a flow repeated billions of times is no hot key.
-    Equality is decided on the values; the hash in front only lets sorts skip most comparisons.
+    Columns: the digest, flow_id, source_file, the ``carried`` select items, label, and the named
+    aggregates. Copies are merged before the shuffle, so a flow repeated billions of times is no hot key.
     """
-    hashed = extend(flows, _hash=f"xxhash64({', '.join(columns)})")
-    return summarise(hashed, ["_hash", *columns], **aggregates).drop("_hash")
-
+    keyed = flows.selectExpr(
+        *(f"{sql} AS {half}" for half, sql in digest().items()),
+        "struct(source_file, flow_id) AS _origin",
+        f"struct({', '.join(['flow_id', 'source_file', *carried, 'label'])}) AS _flow",
+    )
+    groups = summarise(keyed, DIGEST, _first="min_by(_flow, _origin)", **aggregates)
+    return groups.selectExpr(*DIGEST, "_first.*", *aggregates)
 
-def first_copies(flows: DataFrame, /, **aggregates: str) -> DataFrame:
-    """Of the flows equal in measures and label, the one with the least (source_file, flow_id)."""
-    groups = group_copies(flows, RECORD, _first="min(struct(source_file, flow_id))", **aggregates)
-    return groups.selectExpr("_first.flow_id", "_first.source_file", "* EXCEPT (_first)")
 
+def clean(flows: DataFrame, carried: Sequence[str] = MEASURES) -> DataFrame:
+    """The clean flows: labelled, with finite measures and a possible duration, and without copies.
 
-def clean(flows: DataFrame) -> DataFrame:
-    """The clean flows: labelled, with finite measures and a possible duration, and without copies."""
-    return first_copies(flows.where(IS_USABLE))
+    Only the ``carried`` select items are shuffled and returned beside flow_id, source_file and label.
+    """
+    return first_copies(flows.where(IS_USABLE), carried).drop(*DIGEST)
 
 
 def judge_first_copies(flows: DataFrame) -> DataFrame:
     """The first copy of every flow, usable or not, with the ``outcome`` that cleaning gives it."""
-    return extend(first_copies(unify_missing(flows)), outcome=OUTCOME)
+    return extend(first_copies(flows, MEASURES).drop(*DIGEST), outcome=OUTCOME)
 
 
 def account_for_rows(flows: DataFrame, judged: DataFrame) -> DataFrame:
@@ -94,13 +76,16 @@ def recode(flows: DataFrame) -> DataFrame:
 
 def constant_columns(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Those of the finite ``columns`` that hold at most one value, with that value."""
+    # Most columns are seen to vary within a few rows; only the others are scanned in full.
+    glance = table.take(_GLANCE_ROWS)
+    suspects = [name for name in columns if len({row[name] for row in glance}) <= 1]
     lowest, highest = summarise(
         table,
         [],
-        lowest=struct(**{name: f"min({name})" for name in columns}),
-        highest=struct(**{name: f"max({name})" for name in columns}),
+        lowest=struct(**{name: f"min({name})" for name in suspects}),
+        highest=struct(**{name: f"max({name})" for name in suspects}),
     ).first()
-    return {name: lowest[name] for name in columns if lowest[name] == highest[name]}
+    return {name: lowest[name] for name in suspects if lowest[name] == highest[name]}
 
 
 def restore_measures(stored: DataFrame, constants: Mapping[str, float | None]) -> DataFrame:

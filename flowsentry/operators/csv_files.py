@@ -8,12 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from flowsentry.functions.cells import cell_number, from_windows_1252, line_content, tidied
+from flowsentry.functions.cells import cell_as_bigint, cell_number, from_windows_1252, line_content, tidied
 from flowsentry.functions.sql import literal, once, over
 from flowsentry.operators.frames import extend, materialise, summarise
 
 PAGE_LINES = 65_536
 
+_PLAIN_DECIMALS = r"\A[0-9.-]*+\z"
+
 
 class CsvFiles:
     """The headers and data rows of the files in ``lines``: (``key``, line_no, raw_line binary).
@@ -23,10 +25,10 @@ class CsvFiles:
     A first pass sums up each page, which gives every page its header and its first row number.
     """
 
-    def __init__(self, lines: DataFrame, key: str, page_lines: int = PAGE_LINES):
+    def __init__(self, lines: DataFrame, key: str):
         self.key = key
         paged = lines.selectExpr(
-            key, "line_no", f"line_no DIV {page_lines} AS page", f"{line_content('raw_line')} AS content"
+            key, "line_no", f"line_no DIV {PAGE_LINES} AS page", f"{line_content('raw_line')} AS content"
         )
         # replace() and trim() work on bytes, so they are safe before the encoding is known.
         self._lines = extend(paged, filled="coalesce(trim(replace(string(content), '\\t', ' ')) <> '', false)")
@@ -43,9 +45,8 @@ class CsvFiles:
     def rows(self, names: Sequence[str], files_where: str = "true") -> DataFrame:
         """The data rows of the files whose ``headers`` row meets a condition.
 
-        Columns: the key; page; row_no, from 1; is_ragged; ``cells``, the text under each of
-        ``names``, null where absent; and ``numbers``, their ``cell_number``. A name stands for its
-        first column, and if it is listed again, for its next.
+        Columns: the key; row_no, from 1; is_ragged; and ``cells``, the text under each of ``names``,
+        null where absent. A name stands for its first column, and if it is listed again, for its next.
         """
         wanted = [(name, list(names[:index]).count(name)) for index, name in enumerate(names)]
         places_of = "filter(transform(names, (own, place) -> IF(own = name, place, -1)), place -> place >= 0)"
@@ -59,13 +60,12 @@ class CsvFiles:
         numbered = extend(self._lines.where("filled"), line_in_page=f"row_number() {over(page, ['line_no'])}")
         rows = extend(numbered.join(pages, page), row_no="lines_before + line_in_page - 1").where("row_no > 0")
         text = f"IF(is_utf8, string(content), {from_windows_1252('content')})"
-        picked = extend(rows, line=once(f"split({text}, ',')")).selectExpr(
-            *page,
+        return extend(rows, line=once(f"split({text}, ',')")).selectExpr(
+            self.key,
             "row_no",
             "size(line) <> width AS is_ragged",
-            "transform(places, place -> get(line, place)) AS cells",
+            f"{once('transform(places, place -> get(line, place))')} AS cells",
         )
-        return extend(picked, numbers=once(f"transform(cells, cell -> {cell_number('cell')})"))
 
     def _describe_pages(self) -> DataFrame:
         pages = summarise(
@@ -91,6 +91,29 @@ class CsvFiles:
         )
 
 
+def with_numbers(rows: DataFrame, cells: str = "cells") -> DataFrame:
+    """Add ``numbers``, the ``cell_number`` of each of the cells."""
+    return _converted(rows, cells, "numbers", "DOUBLE", _numbers(cells))
+
+
+def with_wholes(rows: DataFrame, cells: str) -> DataFrame:
+    """Add ``wholes``, each of the cells as a whole number or else null."""
+    one_by_one = f"zip_with({cells}, {_numbers(cells)}, (text, number) -> {cell_as_bigint('text', 'number')})"
+    return _converted(rows, cells, "wholes", "BIGINT", one_by_one)
+
+
+def _numbers(cells: str) -> str:
+    return f"transform({cells}, cell -> {cell_number('cell')})"
+
+
+def _converted(rows: DataFrame, cells: str, name: str, sql_type: str, one_by_one: str) -> DataFrame:
+    """Nearly all rows hold only plain decimals, for which one cast of the whole array is right and fast."""
+    is_plain = f"concat_ws('', {cells}) RLIKE {literal(_PLAIN_DECIMALS)}"
+    cast = extend(rows, _cast=once(f"IF({is_plain}, try_cast({cells} AS ARRAY<{sql_type}>), NULL)"))
+    converted = f"IF(forall(_cast, value -> value IS NOT NULL), _cast, {one_by_one})"
+    return extend(cast, **{name: once(converted)}).drop("_cast")
+
+
 def _with_names(pages: DataFrame) -> DataFrame:
     text = f"IF(is_utf8, string(header), {from_windows_1252('header')})"
     split = extend(pages, raw_names=once(f"coalesce(split({text}, ','), array())")).drop("header")

@@ -1,41 +1,44 @@
 """Which rows of a stored clean table change when more flows arrive.
 
-``lookup`` returns the stored rows for the record keys of a table, or None if nothing is stored.
+``lookup`` returns the stored rows for the digests of a table, or None if nothing is stored.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from flowsentry.functions.measures import IS_USABLE, record_key
-from flowsentry.operators.cleaning import first_copies, group_copies
-from flowsentry.operators.frames import extend, materialise
-from flowsentry.schema import RECORD
+from flowsentry.functions.measures import DIGEST, IS_USABLE
+from flowsentry.operators.cleaning import first_copies
+from flowsentry.operators.frames import broadcast_if_small, extend, materialise
+from flowsentry.schema import MEASURES, RECORD
 
 type Lookup = Callable[[DataFrame], DataFrame | None]
 
 
-def keyed_records(flows: DataFrame) -> DataFrame:
-    """Each distinct usable flow under its least source_file, with its record_key."""
-    return extend(group_copies(flows.where(IS_USABLE), RECORD, source_file="min(source_file)"), record_key=record_key())
+def distinct_records(flows: DataFrame) -> DataFrame:
+    """Each distinct usable flow, with its digest, under its least source_file."""
+    return first_copies(flows.where(IS_USABLE), MEASURES).drop("flow_id")
 
 
 def inserted_or_moved(flows: DataFrame, lookup: Lookup) -> DataFrame:
-    """The ``keyed_records`` that are new or now have a lesser file; they keep their loaded_file."""
-    incoming = materialise(keyed_records(flows))
-    known = lookup(incoming).selectExpr("record_key", "source_file AS _current_file", "loaded_file")
-    matched = incoming.join(known, "record_key", "left")
-    return matched.where("_current_file IS NULL OR source_file < _current_file").drop("_current_file")
+    """The ``distinct_records`` that are new or now have a lesser file; they keep their loaded_file."""
+    incoming = materialise(distinct_records(flows))
+    known = lookup(incoming).selectExpr(*DIGEST, "source_file AS _current_file", "loaded_file")
+    return _matched(incoming, known).where("_current_file IS NULL OR source_file < _current_file").drop("_current_file")
 
 
 def recounted(flows: DataFrame, lookup: Lookup) -> DataFrame:
     """Each distinct usable flow with its least origin and its n_copies, the stored ones included."""
-    incoming = extend(first_copies(flows.where(IS_USABLE), n_copies="count(*)"), record_key=record_key())
-    incoming = materialise(incoming)
+    incoming = materialise(first_copies(flows.where(IS_USABLE), MEASURES, n_copies="count(*)"))
     if (known := lookup(incoming)) is None:
         return incoming
     origin = "struct(source_file, flow_id)"
-    known = known.selectExpr("record_key", f"{origin} AS _origin", "n_copies AS _copies")
-    return extend(incoming.join(known, "record_key", "left"), _first=f"least({origin}, _origin)").selectExpr(
-        "_first.flow_id", "_first.source_file", *RECORD, "n_copies + coalesce(_copies, 0) AS n_copies", "record_key"
+    known = known.selectExpr(*DIGEST, f"{origin} AS _origin", "n_copies AS _copies")
+    return extend(_matched(incoming, known), _first=f"least({origin}, _origin)").selectExpr(
+        *DIGEST, "_first.flow_id", "_first.source_file", *RECORD, "n_copies + coalesce(_copies, 0) AS n_copies"
     )
+
+
+def _matched(incoming: DataFrame, known: DataFrame) -> DataFrame:
+    """Few arriving flows are known already, which usually spares the wide ones a second shuffle."""
+    return incoming.join(broadcast_if_small(materialise(known)), DIGEST, "left")

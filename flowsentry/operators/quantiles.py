@@ -54,7 +54,8 @@ def approximate_quantiles(
     values: DataFrame, keys: Sequence[str], levels: Sequence[float], rank_error: float
 ) -> DataFrame:
     """As ``exact_quantiles`` in one pass: actual values whose rank is off by at most ``rank_error``."""
-    # Half the allowed error is left as a margin for merging the sketches of many partitions.
-    accuracy = round(2 / rank_error)
-    sketch = f"percentile_approx(value, {literal(levels)}, {accuracy})"
-    return summarise(values, keys, n_values="count(*)", quantiles=sketch)
+    # The error of a KLL sketch of this size has a standard deviation of about an eighth of the limit.
+    sketch = f"kll_sketch_agg_double(value, {round(10 / rank_error)})"
+    return summarise(
+        values, keys, n_values="count(*)", quantiles=f"kll_sketch_get_quantile_double({sketch}, {literal(levels)})"
+    )

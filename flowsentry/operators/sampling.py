@@ -29,9 +29,17 @@ def shuffle(table: DataFrame, name: str, ids: Sequence[str] = FLOW_ID) -> DataFr
     return number_rows(extend(table, _key=random_key(ids, "shuffle")), ["_key", *ids], name).drop("_key")
 
 
-def draw(table: DataFrame, size: int, purpose: str, ids: Sequence[str] = FLOW_ID) -> DataFrame:
-    """Exactly ``size`` rows (all, if there are fewer) without replacement, numbered in draw_no."""
-    keyed = extend(table, _key=random_key(ids, purpose)).where(_shortlisted(f"{size}", f"{table.count()}"))
+def draw(
+    table: DataFrame, size: int, purpose: str, ids: Sequence[str] = FLOW_ID, population: int | None = None
+) -> DataFrame:
+    """Exactly ``size`` rows (all, if there are fewer) without replacement, numbered in draw_no.
+
+    A caller that knows the table's number of rows saves a scan by giving it as ``population``.
+    """
+    population = table.count() if population is None else population
+    keyed = extend(table, _key=random_key(ids, purpose))
+    if population > size:
+        keyed = materialise(keyed.where(_shortlisted(f"{size}", f"{population}")))
     return number_rows(keyed, ["_key", *ids], "draw_no").where(f"draw_no <= {size}").drop("_key")
 
 
@@ -51,7 +59,7 @@ def _shortlisted(size: str, population: str) -> str:
 
     The margin of ten standard deviations falls short less than once in 10^20 draws.
     """
-    return f"_key / {literal(2.0**64)} + 0.5D <= ({size} + 10 * sqrt({size}) + 100) / greatest({population}, 1)"
+    return f"_key / {literal(2.0**64)} + 0.5D <= ({size} + 10 * sqrt({size}) + 100) / {population}"
 
 
 def draw_with_replacement(table: DataFrame, size: int, ids: Sequence[str] = FLOW_ID) -> DataFrame:
@@ -60,10 +68,11 @@ def draw_with_replacement(table: DataFrame, size: int, ids: Sequence[str] = FLOW
     Positions are drawn first, and the distinct ones are then filled by a draw without replacement.
     That has the same distribution as looking them up, without having to number the whole table.
     """
-    pick = f"pmod({random_key(['id'], 'pick')}, {max(table.count(), 1)})"
+    population = table.count()
+    pick = f"pmod({random_key(['id'], 'pick')}, {max(population, 1)})"
     picks = table.sparkSession.range(1, size + 1).selectExpr("id AS row_no", f"{pick} AS _pick")
     slots = number_rows(summarise(picks, ["_pick"]), ["_pick"], "draw_no")
-    drawn = draw(table, size, "replacement", ids)
+    drawn = draw(table, size, "replacement", ids, population)
     return picks.join(slots, "_pick").join(drawn, "draw_no").drop("_pick", "draw_no")
 
 

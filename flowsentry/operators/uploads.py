@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from flowsentry.functions.cells import trimmed
 from flowsentry.functions.measures import feature_vector, is_finite
 from flowsentry.functions.sql import array, literal, struct
-from flowsentry.operators.csv_files import PAGE_LINES, CsvFiles
+from flowsentry.operators.csv_files import CsvFiles, with_numbers
 from flowsentry.operators.frames import extend, summarise
 from flowsentry.operators.ranking import top_rows
 from flowsentry.operators.raw_layout import LABEL_NAME, RawLayout
@@ -39,9 +39,9 @@ _FINDINGS = (
 class Uploads:
     """Uploaded files, given as (upload_id, line_no, line_text). A bad file never affects another."""
 
-    def __init__(self, lines: DataFrame, layout: RawLayout, page_lines: int = PAGE_LINES):
+    def __init__(self, lines: DataFrame, layout: RawLayout):
         raw_lines = lines.selectExpr("upload_id", "line_no", "binary(line_text) AS raw_line")
-        self._files = CsvFiles(raw_lines, "upload_id", page_lines)
+        self._files = CsvFiles(raw_lines, "upload_id")
         self._required = [layout.name_of(measure) for measure in FEATURE_MEASURES]
         self._missing = f"array_except({literal(self._required)}, names)"
         self._blocker = f"""
@@ -108,7 +108,7 @@ class Uploads:
         )
 
     def _rows(self) -> DataFrame:
-        return self._files.rows(self._required, files_where=f"{self._blocker} IS NULL")
+        return with_numbers(self._files.rows(self._required, files_where=f"{self._blocker} IS NULL"))
 
     def _summaries(self, checked_rows: DataFrame) -> DataFrame:
         tallies = {

@@ -1,30 +1,9 @@
-"""Scoring with the stored trees, stated in DuckDB's SQL."""
+"""Scoring with the stored forest, stated in DuckDB's SQL."""
 
-from flowsentry.plans.common_sql import FEATURE_NAMES, feature_list
-from flowsentry.schema import FEATURE_MEASURES
-
-FOREST_SCORE = "-pow(2, -mean_path / 10.24477092)"
-
-# From ``vectors`` (id, features): the leaf that each reaches in every stored tree.
-LEAVES = f"""inputs AS MATERIALIZED (
-    SELECT id, feature, x, (x - centre) / spread AS scaled
-    FROM (SELECT id, unnest({FEATURE_NAMES}) AS feature, unnest(features::DOUBLE[]) AS x FROM vectors)
-    JOIN model_features USING (feature)
-), walk AS (
-    SELECT id, unnest((SELECT list(node_id) FROM model_nodes WHERE node_depth = 0)) AS node_id FROM vectors
-    UNION ALL
-    SELECT id, if(if(model_name = 'forest', scaled, x) <= threshold, left_id, right_id)
-    FROM (SELECT * FROM walk JOIN model_nodes USING (node_id) OFFSET 0) JOIN inputs USING (id, feature)
-), leaves AS (
-    SELECT * FROM walk
-    JOIN (SELECT * REPLACE (max(class_name) OVER (PARTITION BY tree_no) AS class_name) FROM model_nodes) USING (node_id)
-    WHERE leaf_value IS NOT NULL)"""
+from flowsentry.plans.common_sql import FOREST_SCORE, LEAVES, SCORABLE_FLOWS
 
 STORED_FOREST_SCORES = f"""
-WITH RECURSIVE vectors AS (
-    SELECT flow_id AS id, {feature_list()} AS features FROM flows
-    WHERE {" AND ".join(f"isfinite({name})" for name in FEATURE_MEASURES)}
-), {LEAVES}, scored AS (
+WITH RECURSIVE {SCORABLE_FLOWS}, {LEAVES}, scored AS (
     SELECT id AS flow_id, avg(leaf_value) AS mean_path, {FOREST_SCORE} AS forest_score
     FROM leaves WHERE model_name = 'forest' GROUP BY id)
 SELECT *, (SELECT min(budget_pct) FROM detector_cuts WHERE detector = 'forest' AND forest_score < cut_score)

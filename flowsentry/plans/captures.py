@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsentry.functions.measures import DIGEST
 from flowsentry.operators import captures, merging
 from flowsentry.operators.csv_files import CsvFiles
 from flowsentry.operators.frames import extend, summarise
@@ -42,10 +43,11 @@ def merge_new_captures(
     The first run loads the table from flows. A merge then writes only the records that are new or
     have moved to a lesser file name, so merging a file again changes nothing.
     """
-    table = UpsertTable(Workspace.open(spark, "merge_new_captures", out_dir).section("records"), ["record_key"])
+    table = UpsertTable(Workspace.open(spark, "merge_new_captures", out_dir).section("records"), DIGEST)
     flows = read_table(spark, data_dir, "flows")
-    table.upsert(0, lambda: extend(merging.keyed_records(flows), loaded_file="source_file"))
+    table.upsert(0, lambda: extend(merging.distinct_records(flows), loaded_file="source_file"))
     arrived = captures.typed_rows(_capture_files(spark, data_dir, csv_dir), read_raw_layout(spark, data_dir))
+    arrived = arrived.withColumnRenamed("row_no", "flow_id")
     table.upsert(table.latest_version() + 1, lambda: merging.inserted_or_moved(arrived, table.lookup))
     return summarise(
         table.read(),

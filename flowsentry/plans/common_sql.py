@@ -89,7 +89,7 @@ DECISIONS = f"""
     {GUARDED} AS assigned_class, if(assigned_class = 'BENIGN', 'Normal', assigned_class) AS class_name,
     list_max({_ELIGIBLE}) AS confidence, if(attack_prob >= 0.5, 'Attack', 'Normal') AS verdict,
     forest_score < {FOREST_CUT} AS anomalous"""
-RESULT_COLUMNS = "row_no, class_name, confidence, verdict, attack_prob, forest_score, anomalous"
+RESULT_COLUMNS = "class_name, confidence, verdict, attack_prob, forest_score, anomalous"
 
 LOGGED = f"logged AS (SELECT *, {DECISIONS} FROM (SELECT DISTINCT * FROM score_log))"
 
@@ -132,7 +132,8 @@ CSV_FILES = rf"""lines AS (
            coalesce({trim("content")}, '') = '' AS is_blank
     FROM decoded
 ), filled AS (
-    SELECT file, string_split(content, ',') AS cells, row_number() OVER (PARTITION BY file ORDER BY line_no) - 1 AS row_no
+    SELECT file, string_split(content, ',') AS cells,
+           row_number() OVER (PARTITION BY file ORDER BY line_no) - 1 AS row_no
     FROM lines WHERE NOT is_blank
 ), headers AS (
     SELECT file, n_blank_lines, coalesce(cells, []) AS raw_names,
@@ -141,3 +142,37 @@ CSV_FILES = rf"""lines AS (
     LEFT JOIN (SELECT * FROM filled WHERE row_no = 0) USING (file)
 ), data_rows AS (SELECT * FROM filled WHERE row_no > 0
 )"""
+
+SCORABLE_FLOWS = f"""vectors AS (
+    SELECT flow_id AS id, {feature_list()} AS features FROM flows
+    WHERE {" AND ".join(f"isfinite({name})" for name in FEATURE_MEASURES)})"""
+
+FOREST_SCORE = "-pow(2, -mean_path / 10.24477092)"
+
+# From ``vectors`` (id, features): the leaf that each reaches in every stored tree.
+LEAVES = f"""inputs AS MATERIALIZED (
+    SELECT id, feature, x, (x - centre) / spread AS scaled
+    FROM (SELECT id, unnest({FEATURE_NAMES}) AS feature, unnest(features::DOUBLE[]) AS x FROM vectors)
+    JOIN model_features USING (feature)
+), walk AS (
+    SELECT id, unnest((SELECT list(node_id) FROM model_nodes WHERE node_depth = 0)) AS node_id FROM vectors
+    UNION ALL
+    SELECT id, if(if(model_name = 'forest', scaled, x) <= threshold, left_id, right_id)
+    FROM (SELECT * FROM walk JOIN model_nodes USING (node_id) OFFSET 0) JOIN inputs USING (id, feature)
+), leaves AS (
+    SELECT * FROM walk
+    JOIN (SELECT * REPLACE (max(class_name) OVER (PARTITION BY tree_no) AS class_name) FROM model_nodes) USING (node_id)
+    WHERE leaf_value IS NOT NULL)"""
+
+_ODDS = ", ".join(f"exp(sum(leaf_value) FILTER (class_name = '{name}'))" for name in CLASSES)
+
+# From ``vectors``: the answers of all three stored models.
+SCORED = f"""{LEAVES}, sums AS (
+    SELECT id, [{_ODDS}] AS odds, 1 / (1 + exp(-sum(leaf_value) FILTER (model_name = 'binary'))) AS attack_prob,
+           avg(leaf_value) FILTER (model_name = 'forest') AS mean_path
+    FROM leaves GROUP BY id
+), scored AS (
+    SELECT *, {DECISIONS}
+    FROM (SELECT *, list_transform(odds, lambda own: own / list_sum(odds)) AS class_probs,
+                 {FOREST_SCORE} AS forest_score
+          FROM sums JOIN vectors USING (id)))"""

@@ -13,7 +13,7 @@ from flowsentry.operators.cleaning import recode
 from flowsentry.operators.frames import collect_bounded, summarise, union_all
 from flowsentry.schema import INDICATORS, MEASURES
 from flowsentry.session import run_concurrently
-from flowsentry.sources.tables import read_clean_flows, read_table
+from flowsentry.sources.tables import read_clean_flows, read_clean_labels, read_table
 from flowsentry.sources.workspace import Report, Workspace
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the floor that any model must beat: always predicting the most frequent class."""
-    return distributions.majority_scores(read_clean_flows(spark, data_dir))
+    return distributions.majority_scores(read_clean_labels(spark, data_dir))
 
 
 def raw_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ FROM problems GROUP BY column_name
 FILE_QUALITY_SUMMARY = f"""
 WITH {COMPARABLE}, {_PROBLEMS},
 scoped AS (SELECT unnest([source_file, 'ALL FILES']) AS scope, * EXCLUDE (flow_id, source_file) FROM comparable),
-sizes AS (SELECT scope, count(*) AS n_rows, count(*) FILTER (NOT ({IS_COMPLETE})) AS spoiled_rows FROM scoped GROUP BY 1),
+sizes AS (SELECT scope, count(*) AS n_rows, count(*) FILTER (NOT ({IS_COMPLETE})) AS spoiled_rows
+          FROM scoped GROUP BY 1),
 distincts AS (SELECT scope, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM scoped) GROUP BY 1)
 SELECT scope AS source_file, n_rows, count(*) FILTER (problem = 'infinite') AS infinite_cells,
        count(*) FILTER (problem = 'missing') AS missing_cells, count(*) FILTER (problem = 'negative') AS negative_cells,
@@ -154,7 +155,8 @@ WITH RECURSIVE {CLEAN}, {_cells("clean")}, variables AS (
     SELECT flow_id, measure, if(measure IN {text_list(INDICATORS)} AND x = -1, 0, x) AS x FROM cells
     UNION ALL SELECT flow_id, measure || '_na', (x = -1)::DOUBLE FROM cells WHERE measure IN {text_list(INDICATORS)}
 ), pairs AS MATERIALIZED ({_pairs("variables")}
-), links AS (SELECT unnest([measure_a, measure_b]) AS here, unnest([measure_b, measure_a]) AS there FROM pairs WHERE redundant
+), links AS (
+    SELECT unnest([measure_a, measure_b]) AS here, unnest([measure_b, measure_a]) AS there FROM pairs WHERE redundant
 ), reach AS (SELECT here, there FROM links UNION SELECT r.here, l.there FROM reach r JOIN links l ON r.there = l.here
 ), blocks AS (SELECT DISTINCT list(there ORDER BY there) AS members FROM reach GROUP BY here)
 SELECT members[1] AS first_member, members, count(*) FILTER (redundant) AS n_links, min(abs(pearson_r)) AS min_abs_r,

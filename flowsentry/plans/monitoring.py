@@ -69,7 +69,7 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain drift: show which features of normal traffic moved away from Monday's in each section."""
-    return drift_from_baseline(read_clean_features(spark, data_dir).where(is_normal()))
+    return drift_from_baseline(read_clean_features(spark, data_dir, is_normal()))
 
 
 def anomaly_score_density(spark: SparkSession, data_dir: str) -> DataFrame:

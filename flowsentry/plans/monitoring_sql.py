@@ -22,7 +22,8 @@ WITH {_TYPED}, ranking AS (
     SELECT class_name, {AVERAGE_PRECISION} AS ap FROM ({operating_points("typed", "model")}) GROUP BY class_name)
 SELECT if(class_name = 'BENIGN', 'Normal', class_name) AS class_name, coalesce(support, 0) AS support,
        coalesce(recall, 0) AS recall, coalesce("precision", 0) AS "precision", coalesce(ap, 0) AS average_precision
-FROM (SELECT unnest({CLASS_LIST}) AS class_name) LEFT JOIN scores USING (class_name) LEFT JOIN ranking USING (class_name)
+FROM (SELECT unnest({CLASS_LIST}) AS class_name)
+LEFT JOIN scores USING (class_name) LEFT JOIN ranking USING (class_name)
 """
 
 BINARY_VERDICT_METRICS = f"""
@@ -83,8 +84,8 @@ WITH {REVIEWED}, rates AS (
     FROM {against_cuts("reviewed")} WHERE true_label = 'BENIGN' AND detector = 'forest' GROUP BY ALL)
 SELECT budget_pct, day_section, coalesce(display_name, day_section) AS display_name, sort_order, n_normal, n_flagged,
        n_flagged / n_normal AS false_alarm_rate, false_alarm_rate / (budget_pct / 100) AS times_budget,
-       row_number() OVER (PARTITION BY budget_pct ORDER BY false_alarm_rate DESC, sort_order NULLS LAST, day_section) = 1
-           AS is_worst
+       row_number() OVER (PARTITION BY budget_pct
+                          ORDER BY false_alarm_rate DESC, sort_order NULLS LAST, day_section) = 1 AS is_worst
 FROM rates LEFT JOIN day_sections USING (day_section)
 """
 
@@ -102,8 +103,8 @@ WITH {REVIEWED}, grid AS (
            unnest(range(101))::INT AS grid_no
     FROM reviewed GROUP BY true_label HAVING count(*) >= 5 AND min(forest_score) < max(forest_score))
 SELECT true_label, grid_no, (grid_no - 100) / 100 AS grid_score, n_flows, bandwidth,
-       round(avg(exp(-pow(((grid_no - 100) / 100 - forest_score) / bandwidth, 2) / 2) / (bandwidth * sqrt(2 * pi()))), 12)
-           AS density
+       round(avg(exp(-pow(((grid_no - 100) / 100 - forest_score) / bandwidth, 2) / 2)
+                 / (bandwidth * sqrt(2 * pi()))), 12) AS density
 FROM grid JOIN reviewed USING (true_label) GROUP BY true_label, grid_no, n_flows, bandwidth
 """
 

@@ -31,7 +31,7 @@ FROM judged
 """
 
 NARROWEST_INTEGER_TYPES = f"""
-SELECT measure, min(x) AS min_value, max(x) AS max_value, count(*) - count(x) AS n_null,
+SELECT measure, min(x) AS min_value, max(x) AS max_value, (SELECT count(*) FROM flows) - count(x) AS n_null,
        CASE WHEN count(x) = 0 OR min(x) >= -128 AND max(x) <= 127 THEN 'tinyint'
             WHEN min(x) >= -32768 AND max(x) <= 32767 THEN 'smallint'
             WHEN min(x) >= -2147483648 AND max(x) <= 2147483647 THEN 'int'

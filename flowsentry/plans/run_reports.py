@@ -1,5 +1,6 @@
 """Jobs that report on stored out-of-fold probabilities, one row per sample and run."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,14 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_report(metrics.argmax_confusion(_predictions(spark, data_dir), RUN), RUN)
 
 
+def recall_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the runs side by side, with one column per class for its mean recall over the folds."""
+    per_fold = metrics.class_scores(metrics.argmax_confusion(_predictions(spark, data_dir), FOLD), FOLD, CLASSES)
+    means = summarise(per_fold, [*RUN, "class_name"], recall="avg(recall)")
+    names = (re.sub(r"\W", "_", name.lower()) for name in CLASSES)
+    return metrics.pivot_classes(means, RUN, "class_name", "recall").toDF(*RUN, *names)
+
+
 def confusion_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each run's full confusion matrix in counts and shares, and write each as a CSV."""
     workspace = Workspace.open(spark, "confusion_matrices", out_dir)
@@ -87,13 +96,11 @@ def condense(workspace: Workspace, predictions: DataFrame, classes: Sequence[str
     if cells.isEmpty():
         raise ValueError("There is no run to condense; run the experiments first.")
     key = [*RUN, "class_name"]
-    summary, minority_curves = run_concurrently(
+    per_fold, minority_curves = run_concurrently(
         workspace.spark,
-        [
-            lambda: materialise(metrics.summarise_folds(fold_metrics(predictions, cells, classes), key, _CLASS_METRICS)),
-            lambda: _minority_curves(predictions, classes),
-        ],
+        [lambda: fold_metrics(predictions, cells, classes), lambda: _minority_curves(predictions, classes)],
     )
+    summary = materialise(metrics.summarise_folds(per_fold, key, _CLASS_METRICS))
     pooled = summarise(cells, [*RUN, "true_class", "predicted_class"], n_rows="sum(n_rows)")
     workspace.section("reports/runs").write_reports(
         {

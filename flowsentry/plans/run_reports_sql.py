@@ -9,6 +9,7 @@ from flowsentry.plans.common_sql import (
     operating_points,
     ratio,
 )
+from flowsentry.schema import CLASSES
 
 _PREDICTED = f"predicted AS (SELECT *, {ARGMAX} AS predicted_class FROM fold_predictions)"
 _PER_FOLD = f"{_PREDICTED}, per_fold AS ({class_scores('predicted', 'run_name, fold_no')})"
@@ -22,7 +23,8 @@ _MATRICES = f"""{_PREDICTED}, matrices AS (
 
 MACRO_F1_RANKING = f"""
 WITH {_PER_FOLD}
-SELECT run_name, count(*) AS n_folds, avg(f1) AS macro_f1_mean, stddev_pop(f1) AS macro_f1_sd, min(f1) AS macro_f1_worst,
+SELECT run_name, count(*) AS n_folds, avg(f1) AS macro_f1_mean, stddev_pop(f1) AS macro_f1_sd,
+       min(f1) AS macro_f1_worst,
        row_number() OVER (ORDER BY round(avg(f1), 9) DESC, run_name)::INT AS rank_no
 FROM (SELECT run_name, avg(f1) AS f1 FROM per_fold WHERE occurs GROUP BY run_name, fold_no) GROUP BY run_name
 """
@@ -38,6 +40,13 @@ SELECT run_name, 'weighted avg', sum(support)::BIGINT, weighted_avg("precision",
 FROM scores GROUP BY run_name
 """
 
+_RECALLS = ", ".join(
+    f"avg(recall) FILTER (class_name = '{name}') AS {name.lower().replace(' ', '_').replace('-', '_')}"
+    for name in CLASSES
+)
+
+RECALL_BY_RUN = f"WITH {_PER_FOLD} SELECT run_name, {_RECALLS} FROM per_fold GROUP BY run_name"
+
 CONFUSION_MATRICES = f"""
 WITH {_MATRICES}
 SELECT run_name, true_class, predicted_class, n_rows, n_rows / nullif(support, 0) AS row_share,
@@ -54,7 +63,8 @@ FROM ({operating_points("fold_predictions", "run_name")}) GROUP BY run_name, cla
 
 PRECISION_RECALL_CURVES = f"""
 WITH points AS (
-    SELECT run_name, class_name, threshold, "precision", recall FROM ({operating_points("fold_predictions", "run_name")})
+    SELECT run_name, class_name, threshold, "precision", recall
+    FROM ({operating_points("fold_predictions", "run_name")})
     WHERE support > 0 AND class_name IN ('Bot', 'Web Attack', 'SSH-Patator', 'DoS Slowhttptest', 'DoS slowloris')
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY run_name, class_name ORDER BY threshold NULLS LAST) - 1 AS point_no,
@@ -69,7 +79,8 @@ WITH {_MATRICES}
 SELECT run_name,
        row_number() OVER (PARTITION BY run_name ORDER BY n_rows DESC, list_position({CLASS_LIST}, predicted_class))::INT
            AS rank_no,
-       predicted_class, n_rows, support AS n_normal, (sum(n_rows) OVER (PARTITION BY run_name))::BIGINT AS n_false_alarms,
+       predicted_class, n_rows, support AS n_normal,
+       (sum(n_rows) OVER (PARTITION BY run_name))::BIGINT AS n_false_alarms,
        n_false_alarms / n_normal AS false_alarm_rate
 FROM matrices WHERE true_class = 'BENIGN' AND predicted_class <> 'BENIGN' AND support > 0 QUALIFY rank_no <= 3
 """

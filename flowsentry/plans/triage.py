@@ -1,14 +1,14 @@
-"""Jobs that turn the score log into results, alerts and review queues for analysts.
+"""Jobs that turn model output into results, alerts and review queues for analysts.
 
 ``budget_pct`` chooses the stored forest cut under which a flow counts as anomalous.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsentry.models.bundle import ModelBundle
 from flowsentry.operators import alerts
 from flowsentry.operators.alerts import AlertFilter
 from flowsentry.operators.detection import flag_counts
@@ -17,11 +17,9 @@ from flowsentry.operators.score_log import LOGGED_FLOW
 from flowsentry.schema import CLASSES, DEFAULT_BUDGET, WEB_CLASS
 from flowsentry.session import run_concurrently
 from flowsentry.sources.exports import export_results
-from flowsentry.sources.tables import read_cuts, read_logged_flows, read_table
+from flowsentry.sources.tables import read_cuts, read_logged_flows, read_scorable_flows, read_table
 from flowsentry.sources.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
 FLOODS = tuple(name for name in CLASSES if name.startswith(("DDoS", "DoS")))
 STANDARD_FILTERS = (
     AlertFilter("all"),
@@ -30,16 +28,21 @@ STANDARD_FILTERS = (
 )
 
 
+def score_flows(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, budget_pct: float = DEFAULT_BUDGET
+) -> DataFrame:
+    """Give every archived flow with finite features an attack type, a verdict and an anomaly score."""
+    bundle = ModelBundle.load(spark, model_dir or data_dir)
+    scored = bundle.score(read_scorable_flows(spark, data_dir))
+    return alerts.result_table(scored, ["flow_id"], bundle.cuts.forest(budget_pct))
+
+
 def export_full_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget_pct: float = DEFAULT_BUDGET
 ) -> DataFrame:
     """Export the result table that analysts download, one line per flow, and return it as read back."""
     workspace = Workspace.open(spark, "export_full_results", out_dir)
-    exported = export_results(workspace, "results", _results(spark, data_dir, budget_pct))
-    if log.isEnabledFor(logging.INFO):
-        totals = alerts.review_load(exported, []).first()
-        log.info("Exported %d flows, %d of them alerts, at a budget of %g%%", *totals[:2], budget_pct)
-    return exported
+    return export_results(workspace, "results", _results(spark, data_dir, budget_pct), budget_pct)
 
 
 def export_filtered_alerts(
@@ -53,13 +56,9 @@ def export_filtered_alerts(
     folder = Workspace.open(spark, "export_filtered_alerts", out_dir).section("alerts")
     cut = read_cuts(spark, data_dir).forest(budget_pct)
     raised = materialise(alerts.logged_alerts(read_table(spark, data_dir, "score_log"), cut))
-
-    def export(chosen: AlertFilter) -> None:
-        exported = export_results(folder, chosen.name, raised.where(chosen.condition()))
-        if log.isEnabledFor(logging.INFO):
-            log.info("Filter %s: exported %d alerts", chosen.name, exported.count())
-
-    run_concurrently(spark, [partial(export, chosen) for chosen in filters])
+    run_concurrently(
+        spark, [partial(export_results, folder, own.name, raised.where(own.condition()), budget_pct) for own in filters]
+    )
     return alerts.filter_alerts(raised, filters)
 
 

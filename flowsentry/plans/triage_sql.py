@@ -1,16 +1,20 @@
 """The results of the triage jobs, stated in DuckDB's SQL."""
 
-from flowsentry.plans.common_sql import ARGMAX, LOGGED, RESULT_COLUMNS, against_cuts
+from flowsentry.plans.common_sql import ARGMAX, LOGGED, RESULT_COLUMNS, SCORABLE_FLOWS, SCORED, against_cuts
 
-EXPORT_FULL_RESULTS = f"WITH {LOGGED} SELECT batch_id, {RESULT_COLUMNS} FROM logged"
+SCORE_FLOWS = f"WITH RECURSIVE {SCORABLE_FLOWS}, {SCORED} SELECT id AS flow_id, {RESULT_COLUMNS} FROM scored"
+
+EXPORT_FULL_RESULTS = f"WITH {LOGGED} SELECT batch_id, row_no, {RESULT_COLUMNS} FROM logged"
 
 EXPORT_FILTERED_ALERTS = f"""
-WITH {LOGGED}, alerts AS (SELECT batch_id, {RESULT_COLUMNS} FROM logged WHERE assigned_class <> 'BENIGN')
+WITH {LOGGED}, alerts AS (SELECT batch_id, row_no, {RESULT_COLUMNS} FROM logged WHERE assigned_class <> 'BENIGN')
 SELECT 'all' AS filter_name, * FROM alerts
 UNION ALL
-SELECT 'odd_floods', * FROM alerts WHERE (class_name = 'DDoS' OR class_name LIKE 'DoS%') AND confidence >= 0.9 AND anomalous
+SELECT 'odd_floods', * FROM alerts
+WHERE (class_name = 'DDoS' OR class_name LIKE 'DoS%') AND confidence >= 0.9 AND anomalous
 UNION ALL
-SELECT 'quiet', * FROM alerts WHERE class_name IN ('Bot', 'PortScan', 'Web Attack') AND confidence >= 0.5 AND NOT anomalous
+SELECT 'quiet', * FROM alerts
+WHERE class_name IN ('Bot', 'PortScan', 'Web Attack') AND confidence >= 0.5 AND NOT anomalous
 """
 
 REVIEW_LOAD = f"""
@@ -22,7 +26,8 @@ FROM logged GROUP BY batch_id
 
 ASSIGNED_CLASS_SUMMARY = f"""
 WITH {LOGGED}
-SELECT batch_id, class_name, class_name <> 'Normal' AS is_alert, count(*) AS n_flows, avg(confidence) AS mean_confidence,
+SELECT batch_id, class_name, class_name <> 'Normal' AS is_alert, count(*) AS n_flows,
+       avg(confidence) AS mean_confidence,
        row_number() OVER (PARTITION BY batch_id ORDER BY count(*) DESC, class_name)::INT AS rank_no
 FROM logged GROUP BY batch_id, class_name
 """

@@ -16,7 +16,7 @@ from flowsentry.operators.uploads import UPLOADED_FLOW, Uploads
 from flowsentry.schema import DEFAULT_BUDGET
 from flowsentry.session import run_concurrently
 from flowsentry.sources.csv_folder import read_upload_lines
-from flowsentry.sources.tables import read_raw_layout, read_table
+from flowsentry.sources.tables import read_plain_names, read_raw_layout
 from flowsentry.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -92,8 +92,7 @@ def explain_upload_alerts(
     """Give every alert in the uploads its eight weightiest features, with the values the user sent."""
     model = load_classifier(spark, model_dir or data_dir, "multiclass")
     valid = _uploads(spark, data_dir, csv_dir).checked_rows().where("is_valid")
-    glossary = read_table(spark, data_dir, "model_features")
-    return top_reasons(explain_alerts(valid, model, UPLOADED_FLOW), glossary, UPLOADED_FLOW)
+    return top_reasons(explain_alerts(valid, model, UPLOADED_FLOW), read_plain_names(spark, data_dir), UPLOADED_FLOW)
 
 
 def _uploads(spark: SparkSession, data_dir: str, csv_dir: str | None) -> Uploads:

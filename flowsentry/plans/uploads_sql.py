@@ -1,10 +1,9 @@
 """The results of the upload jobs, stated in DuckDB's SQL."""
 
-from flowsentry.plans.anomalies_sql import FOREST_SCORE, LEAVES
 from flowsentry.plans.common_sql import (
     CSV_FILES,
-    DECISIONS,
     RESULT_COLUMNS,
+    SCORED,
     feature_list,
     is_missing,
     number,
@@ -12,7 +11,7 @@ from flowsentry.plans.common_sql import (
     tidy,
     trim,
 )
-from flowsentry.schema import CLASSES, FEATURE_MEASURES
+from flowsentry.schema import FEATURE_MEASURES
 
 _ORDER = f"list_position({text_list(FEATURE_MEASURES)}, measure)"
 
@@ -66,7 +65,8 @@ WITH {_UPLOADS}, candidates(file, place, finding, severity, amount, is_count) AS
     UNION ALL SELECT file, 7, 'text_values', 'warning', text_cells, true FROM summaries
     UNION ALL SELECT file, 8, 'rows_excluded', 'warning', rows_excluded, true FROM summaries
     UNION ALL SELECT file, 9, 'no_valid_rows', 'error', 0, false FROM summaries WHERE rows_valid = 0)
-SELECT file AS upload_id, row_number() OVER (PARTITION BY file ORDER BY place)::INT AS finding_no, finding, severity, amount
+SELECT file AS upload_id, row_number() OVER (PARTITION BY file ORDER BY place)::INT AS finding_no,
+       finding, severity, amount
 FROM candidates WHERE amount > 0 OR NOT is_count
 QUALIFY place <= coalesce(min(place) FILTER (severity = 'error') OVER (PARTITION BY file), place)
 """
@@ -77,19 +77,11 @@ SELECT file AS upload_id, row_no, measure, problem, coalesce({trim("cell")}, '')
 FROM checked_cells WHERE problem IS NOT NULL
 """
 
-_ODDS = ", ".join(f"exp(sum(leaf_value) FILTER (class_name = '{name}'))" for name in CLASSES)
-
 SCORE_UPLOADS = f"""
 WITH RECURSIVE {_UPLOADS}, vectors AS (
     SELECT row_number() OVER (ORDER BY file, row_no) AS id, file AS upload_id, row_no,
            {feature_list(lambda name: f"xs[{FEATURE_MEASURES.index(name) + 1}]")} AS features
     FROM checked_rows WHERE is_valid
-), {LEAVES}, sums AS (
-    SELECT id, [{_ODDS}] AS odds, 1 / (1 + exp(-sum(leaf_value) FILTER (model_name = 'binary'))) AS attack_prob,
-           avg(leaf_value) FILTER (model_name = 'forest') AS mean_path
-    FROM leaves GROUP BY id
-), scored AS (
-    SELECT *, list_transform(odds, lambda own: own / list_sum(odds)) AS class_probs, {FOREST_SCORE} AS forest_score
-    FROM sums JOIN vectors USING (id))
-SELECT upload_id, {RESULT_COLUMNS} FROM (SELECT *, {DECISIONS} FROM scored)
+), {SCORED}
+SELECT upload_id, row_no, {RESULT_COLUMNS} FROM scored
 """

@@ -14,15 +14,8 @@ from pyspark.sql import SparkSession
 
 from flowsentry.sources.files import Folder
 
-_PREFERRED_SETTINGS = {
-    # The JVM never compiles methods over 8,000 bytes, which fused code for 80 columns exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams remember every flow they have counted, and that does not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# The JVM never compiles methods over 8,000 bytes, which fused code for 80 columns exceeds.
+_WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _CONCURRENT_JOBS = 8
 
 _setup_lock = threading.RLock()
@@ -45,9 +38,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply the preferred run-time settings, except those that the session already sets."""
-    for key, value in _PREFERRED_SETTINGS.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = _WIDE_TABLE_SETTINGS) -> None:
+    """Apply run-time settings, except those that the session already sets."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

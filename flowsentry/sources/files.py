@@ -23,6 +23,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._locate("")))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._locate("")).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._locate(""))
 

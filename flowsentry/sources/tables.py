@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.functions.cells import tidied
 from flowsentry.functions.measures import all_finite, feature_vector
-from flowsentry.operators.cleaning import clean, with_features
+from flowsentry.operators.cleaning import clean
 from flowsentry.operators.detection import Cuts
 from flowsentry.operators.frames import collect_bounded
 from flowsentry.operators.raw_layout import RawColumn, RawLayout
 from flowsentry.operators.score_log import logged_flows, reviewed_flows
 from flowsentry.schema import FEATURE_MEASURES, TABLE_SCHEMAS
 from flowsentry.session import tune
+from flowsentry.sources.files import Folder
+
+_ROW_GROUP_BYTES = 64 * 2**20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,15 +31,24 @@ def read_clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_table(spark, data_dir, "flows"))
 
 
-def read_clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean flows as flow_id, source_file, label and features."""
-    return with_features(read_clean_flows(spark, data_dir))
+def read_clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean flows as flow_id, source_file and label."""
+    return clean(read_table(spark, data_dir, "flows"), [])
+
+
+def read_clean_features(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:
+    """The clean flows as flow_id, source_file, features and label. ``where`` may choose by label."""
+    return clean(read_table(spark, data_dir, "flows").where(where), [f"{feature_vector()} AS features"])
 
 
 def read_scorable_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """flow_id and features of every flow whose features are finite, labelled or not, copies included."""
     flows = read_table(spark, data_dir, "flows").where(all_finite(FEATURE_MEASURES))
-    return flows.selectExpr("flow_id", f"{feature_vector()} AS features")
+    vectors = flows.selectExpr("flow_id", f"{feature_vector()} AS features")
+    # Scoring costs far more than reading, and a table of a few row groups would leave most cores idle.
+    cores = spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, table_path(data_dir, "flows")).size() < cores * _ROW_GROUP_BYTES
+    return vectors.repartition(cores, "flow_id") if is_small else vectors
 
 
 def read_logged_flows(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:
@@ -56,6 +68,12 @@ def read_cuts(spark: SparkSession, data_dir: str) -> Cuts:
     return Cuts.from_table(read_table(spark, data_dir, "detector_cuts"))
 
 
+def read_plain_names(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The name for lay readers of each feature that has one."""
+    named = read_table(spark, data_dir, "model_features").where("plain_name IS NOT NULL")
+    return {row.feature: row.plain_name for row in collect_bounded(named)}
+
+
 def read_raw_layout(spark: SparkSession, data_dir: str) -> RawLayout:
     """The standard header of a raw flow file."""
     table = read_table(spark, data_dir, "raw_layout").selectExpr("*", f"{tidied('raw_name')} AS name")

@@ -30,16 +30,17 @@ class UpsertTable:
         live = self._live_versions()
         return max(live) if live else None
 
-    def upsert(self, version: int, changed_rows: Callable[[], DataFrame]) -> None:
-        """Insert or replace rows, one per key, unless the table has reached ``version`` already."""
+    def upsert(self, version: int, changed_rows: Callable[[], DataFrame]) -> bool:
+        """Insert or replace rows, one per key. Returns False, doing nothing, if ``version`` was reached."""
         live = self._live_versions()
         if live and max(live) >= version:
-            return
+            return False
         rows, kind = changed_rows(), _CHANGES if live else _SNAPSHOT
         if len(live) >= self._snapshot_every:
             everything = union_all([self._numbered(live), rows.selectExpr("*", f"{version}L AS _version")])
             rows, kind = self._latest(everything), _SNAPSHOT
         self._workspace.stage(f"{version:012d}-{kind}", rows.write.parquet)
+        return True
 
     def read(self) -> DataFrame:
         """The current rows."""

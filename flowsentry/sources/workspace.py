@@ -16,6 +16,8 @@ from flowsentry.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 _MARKER = "_FINISHED"
 _RETRY = ".retry-"
 _DOCUMENT = "content.json"
@@ -89,10 +91,7 @@ class Workspace:
     def export(self, name: str, table: DataFrame, split_by: Sequence[str] = ()) -> str:
         """Write a table of any size as UTF-8 CSV parts, each with the header; return their folder."""
         writer = table.write.partitionBy(*split_by) if split_by else table.write
-        writer = writer.options(
-            header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-        )
-        return self.stage(name, writer.csv)
+        return self.stage(name, writer.options(**CSV_OPTIONS).csv)
 
     def write_reports(self, reports: Mapping[str, Report]) -> None:
         """Write several small tables at once, each under its name."""

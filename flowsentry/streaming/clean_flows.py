@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowsentry.functions.measures import DIGEST
 from flowsentry.operators.cleaning import OUTCOME
 from flowsentry.operators.frames import summarise
 from flowsentry.operators.merging import recounted
@@ -14,13 +15,13 @@ from flowsentry.streaming.job import StreamJob
 class CleanFlows(StreamJob):
     """Upserts each batch of flows into the table of clean records.
 
-    The table itself is the state. A batch reads only its key, origin and count columns, and writes
+    The table itself is the state. A batch reads only its digest, origin and count columns, and writes
     only the records that the batch holds.
     """
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.records = UpsertTable(workspace.section("records"), ["record_key"])
+        self.records = UpsertTable(workspace.section("records"), DIGEST)
         self._outcomes = workspace.section("outcomes")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsentry.operators.frames import extend, materialise
+from flowsentry.operators.frames import extend
 from flowsentry.operators.sampling import random_key
 from flowsentry.session import ship_package, tune
 from flowsentry.sources.files import Folder
@@ -14,6 +14,14 @@ from flowsentry.sources.workspace import Workspace
 
 REPLAY_INCREMENTS = 3
 
+# Streams remember every flow that they have counted, and that does not fit on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose progress and tables live in one workspace.
@@ -33,7 +41,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one materialised batch of the prepared stream."""
+        """Bring the tables up to date with one batch of the prepared stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -41,14 +49,13 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Poll the source at an interval such as '1 minute', or without one, stop when it is exhausted."""
-        tune(self.workspace.spark)
+        tune(self.workspace.spark, _STATE_SETTINGS)
         ship_package(self.workspace.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        # A batch must be computed even when its writes are skipped, or Spark's state would not advance.
         return (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, batch_id: self.absorb(materialise(batch), batch_id))
+            .foreachBatch(self.absorb)
             .option("checkpointLocation", self.workspace.folder.path("progress"))
             .trigger(**trigger)
             .start()

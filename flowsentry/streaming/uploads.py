@@ -56,7 +56,7 @@ class DropFolderScoring(UploadScoring):
     """The same for the stream of ``watch_csv_lines``, in which an upload is known by its file name."""
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        super().absorb(as_upload_lines(number_lines(batch)), batch_id)
+        super().absorb(as_upload_lines(materialise(number_lines(batch))), batch_id)
 
 
 def stream_score_uploads(

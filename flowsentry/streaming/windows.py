@@ -31,7 +31,9 @@ class _WindowJob(StreamJob):
         self._windows = UpsertTable(workspace.section("windows"), keys)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(batch_id, lambda: batch)
+        if not self._windows.upsert(batch_id, lambda: batch):
+            # A batch that is stored already must still be computed, or Spark's state would not advance.
+            batch.count()
 
     def result(self) -> DataFrame:
         return self._windows.read()

@@ -91,7 +91,8 @@ def _csv(header: list[tuple[str, str]], rows: list[dict]) -> list[str]:
 
 
 def _odd_cells(base: dict) -> list[dict]:
-    spellings = ("12d", "1.0f", "0x1F", "0x1p3", "NAN", "nan", " N/A\t", "", "-", ".", "1e", "1 2", "٣", "7\x0b", "7\r")
+    spellings = ("12d", "1.0f", "0x1F", "0x1p3", "NAN", "nan", " N/A\t", "", "-", ".", "1e", "1 2")
+    spellings += ("\u0663", "7\x0b", "7\r")
     numbers = ("INF", "-Infinity", "+inf", "1e999", "+.5", "5.", " 1E+02\t", "-1.0", "-0", "007", "12.5")
     columns = ("flow_bytes_s", "init_win_bytes_forward")
     return [base | {column: text} for text in spellings + numbers for column in columns]
@@ -99,13 +100,13 @@ def _odd_cells(base: dict) -> list[dict]:
 
 def _capture_lines(header: list[tuple[str, str]], flows: list[dict]) -> list[tuple]:
     base = flows[2]
-    spellings = (" BENIGN ", "Web Attack � XSS", "Web  Attack\t– XSS", "Web Attack \x96 XSS", "", " NA")
+    spellings = (" BENIGN ", "Web Attack \ufffd XSS", "Web  Attack\t\u2013 XSS", "Web Attack \x96 XSS", "", " NA")
     second_copy = [index for index, (_, key) in enumerate(header) if key == "fwd_header_length"][1]
     unequal = [(name, "copy" if index == second_copy else key) for index, (name, key) in enumerate(header)]
     copies = [base | {"fwd_header_length": a, "copy": b} for a, b in [(1, "1.0"), (1, 2), ("", "x"), ("NA", 0)]]
     ragged = _csv(header, flows[20:24])
     files = {
-        "0001.first.csv": ["", " \t", *(f"﻿{line}\r" for line in _csv(header, flows[:12]))],
+        "0001.first.csv": ["", " \t", *(f"\ufeff{line}\r" for line in _csv(header, flows[:12]))],
         "Zulu.last.csv": _csv(header[::-1], flows[8:16] + [base | {"flow_duration": 77_777}] * 2),
         "Monday.labels.csv": _csv(header, [base | {"label": text} for text in spellings]),
         "cells.csv": _csv(header, _odd_cells(base)),
@@ -115,8 +116,8 @@ def _capture_lines(header: list[tuple[str, str]], flows: list[dict]) -> list[tup
         "header-only.csv": ["a, a,\ta  b,a b,"],
     }
     encoded = {name: [line.encode() for line in lines] for name, lines in files.items()}
-    mixed = _csv(header, [base | {"label": "Web Attack – Brute Force"}, base | {"label": "Café"}])
-    encoded["legacy.csv"] = [b"\xef\xbb\xbf" + mixed[0].encode(), mixed[1].encode("cp1252"), mixed[2].encode(), b"\xe9,\x81"]
+    names, dashed, accented = _csv(header, [base | {"label": "Web Attack \u2013 XSS"}, base | {"label": "Café"}])
+    encoded["legacy.csv"] = [names.encode("utf-8-sig"), dashed.encode("cp1252"), accented.encode(), b"\xe9,\x81"]
     encoded["empty.csv"] = [None]
     # Wide gaps put the lines of a file on many pages.
     return [(name, 30_000 * no - 70_000, line) for name, lines in encoded.items() for no, line in enumerate(lines)]
@@ -125,17 +126,18 @@ def _capture_lines(header: list[tuple[str, str]], flows: list[dict]) -> list[tup
 def _upload_lines(header: list[tuple[str, str]], flows: list[dict]) -> list[tuple]:
     plain = _csv(header[:-1], flows[30:36])
     untidy = [(name.replace(" ", " \t"), key) for name, key in header[::-1]]
+    untidy += [("Note", "x"), ("Flow Duration", "label"), ("", "")]
     uploads = [
         plain,
         [None],
-        [" ", "﻿\r"],
+        [" ", "\ufeff\r"],
         plain[:1],
         [*plain, plain[1] + ","],
-        ["\x00\x02PK�", "\x7f,\x01"],
+        ["\x00\x02PK\ufffd", "\x7f,\x01"],
         [line.replace(",", ";") for line in plain],
         _csv([column for column in header if "IAT" not in column[0]], flows[:2]),
         _csv([(name.lower(), key) for name, key in header[:3]] + header[3:], flows[:2]),
-        ["", *(f"{line}\r" for line in _csv([*untidy, ("Note", "x"), ("Flow Duration", "label"), ("", "")], flows[:9]))],
+        ["", *(f"{line}\r" for line in _csv(untidy, flows[:9]))],
         _csv(header, _odd_cells(flows[2])),
         _csv(header, flows[-21:]),
         [plain[0], plain[1][:25], ","],
@@ -163,7 +165,8 @@ def _fold_predictions(rng: np.random.Generator) -> list[tuple]:
 def _score_log(rng: np.random.Generator) -> list[tuple]:
     rows = []
     for row_no in range(500):
-        began = _BEFORE_CLOCK_CHANGE + timedelta(days=int(rng.choice([0, 1, 4])), seconds=int(rng.choice([0, 1, 901, 4e3])))
+        days, seconds = int(rng.choice([0, 1, 4])), int(rng.choice([0, 1, 901, 4000]))
+        began = _BEFORE_CLOCK_CHANGE + timedelta(days, seconds)
         logged = began + timedelta(seconds=int(rng.choice([5, 3600, 3601])))
         forest = float(rng.choice([-0.601, -0.625, round(rng.uniform(-0.7, -0.4), 2), rng.uniform(-0.7, -0.4)]))
         batch = int(rng.choice([1, 1, 2, 3, 2**40]))

@@ -18,6 +18,7 @@ from tests.builders import write_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         # A zone with daylight saving in March shows that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

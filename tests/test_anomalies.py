@@ -111,7 +111,9 @@ def test_isolation_trees_hold_path_lengths(spark):
 
 
 def test_forest_ranks_attacks_as_rarer_and_repeats_itself(spark, data_dir):
-    scored, again = (anomalies.isolation_forest_detector(spark, data_dir).toPandas().sort_values("flow_id") for _ in "12")
+    scored, again = (
+        anomalies.isolation_forest_detector(spark, data_dir).toPandas().sort_values("flow_id") for _ in range(2)
+    )
     assert scored.forest_score.tolist() == again.forest_score.tolist()
     assert scored.forest_score.between(-1, 0, inclusive="neither").all()
     cut = scored.forest_score[scored.is_reference].quantile(0.01)

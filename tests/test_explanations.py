@@ -34,7 +34,8 @@ def brute_force_shapley(trees: list[Node], flow: np.ndarray) -> np.ndarray:
         worths = {subset: worth(root, flow, subset) for subset in subsets}
         for subset, before in worths.items():
             for feature in used - subset:
-                values[feature] += (worths[subset | {feature}] - before) / len(used) / math.comb(len(used) - 1, len(subset))
+                n_orders = len(used) * math.comb(len(used) - 1, len(subset))
+                values[feature] += (worths[subset | {feature}] - before) / n_orders
     return values
 
 
@@ -75,7 +76,8 @@ def test_each_alert_gets_its_eight_weightiest_features(spark, awkward_dir, alert
         own, exact = reasons.get_group(alert.Index), brute_force_shapley(alert.trees, alert.features)
         top = np.argsort(-np.abs(exact).round(9), kind="stable")[:8]
         assert own.feature.tolist() == [FEATURES[place] for place in top]
-        assert own.display_name.tolist() == [f"{plain_names[name]} ({name})" if plain_names[name] else name for name in own.feature]
+        shown = [f"{plain_names[name]} ({name})" if plain_names[name] else name for name in own.feature]
+        assert own.display_name.tolist() == shown
         assert (own.class_name == alert.class_name).all()
         np.testing.assert_allclose(own.contribution, exact[top], atol=1e-10)
         np.testing.assert_array_equal(own.feature_value, alert.features[top])

@@ -1,5 +1,6 @@
 """What jobs read from real CSV files and what they leave in their output folders."""
 
+import json
 import logging
 
 import numpy as np
@@ -113,8 +114,8 @@ def test_demo_files_hold_their_mix_and_can_be_scored(spark, data_dir, tmp_path):
     (path,) = folder.glob("*.csv")
     assert path.read_text().splitlines()[1:] == rich.csv_line.tolist()
     parsed = captures.consolidate_captures(spark, data_dir, str(folder), strict=True).toPandas().sort_values("flow_id")
-    originals = run_sql(f"WITH {CLEAN} SELECT * FROM clean", data_dir).to_pandas().set_index("flow_id").loc[rich.flow_id]
-    np.testing.assert_array_equal(parsed[list(MEASURES)], originals[list(MEASURES)])
+    originals = run_sql(f"WITH {CLEAN} SELECT * FROM clean", data_dir).to_pandas().set_index("flow_id")
+    np.testing.assert_array_equal(parsed[list(MEASURES)], originals.loc[rich.flow_id, list(MEASURES)])
     scored = uploads.score_uploads(spark, data_dir, csv_dir=str(folder)).toPandas().merge(rich, on="row_no")
     assert len(scored) == len(rich)
     assert ((scored.verdict == "Normal") == (scored.true_label == "BENIGN")).mean() > 0.85
@@ -122,7 +123,8 @@ def test_demo_files_hold_their_mix_and_can_be_scored(spark, data_dir, tmp_path):
 
 def test_a_mix_that_is_short_of_a_label_is_refused(spark, small_dir, tmp_path):
     flows = [flow(1), flow(2, flow_duration=2), flow(3, label="Bot"), flow(4, label="Bot")]
-    mixes = [("fits", "BENIGN", 2), ("fits", "Bot", 1), ("short", "BENIGN", 1), ("short", "Bot", 2), ("short", "DDoS", 1)]
+    mixes = [("fits", "BENIGN", 2), ("fits", "Bot", 1)]
+    mixes += [("short", "BENIGN", 1), ("short", "Bot", 2), ("short", "DDoS", 1)]
     data_dir = write_tables(tmp_path / "data", small_dir, flows=flows, demo_mixes=mixes)
     lines = raw_files.build_demo_files(spark, data_dir, str(tmp_path)).toPandas()
     assert set(lines.mix_name) == {"fits"} and sorted(lines.flow_id) == sorted(lines.row_no) == [1, 2, 3]
@@ -131,14 +133,20 @@ def test_a_mix_that_is_short_of_a_label_is_refused(spark, small_dir, tmp_path):
 
 
 def test_each_export_holds_exactly_its_filter(spark, awkward_dir, tmp_path, caplog):
-    filters = [AlertFilter("sure", min_confidence=0.9), AlertFilter("odd", ["DDoS", "Bot"], anomalous=True), AlertFilter("no", [])]
+    filters = [
+        AlertFilter("sure", min_confidence=0.9),
+        AlertFilter("odd", ["DDoS", "Bot"], anomalous=True),
+        AlertFilter("none", []),
+    ]
     with caplog.at_level(logging.INFO, "flowsentry"):
         passed = triage.export_filtered_alerts(spark, awkward_dir, str(tmp_path), 2.0, filters).toPandas()
     assert set(passed.filter_name) == {"sure", "odd"}
     for chosen in filters:
         exported, own = read_csv(tmp_path / "alerts" / chosen.name), passed[passed.filter_name == chosen.name]
         assert sorted(exported["Row in file"]) == sorted(own.row_no)
-        assert f"Filter {chosen.name}: exported {len(own)} alerts" in caplog.text
+        entry = json.loads((tmp_path / "alerts" / chosen.name / exports.EXPORT_LOG).read_text())
+        assert entry == {"n_flows": len(own), "n_alerts": len(own), "budget_pct": 2.0}
+        assert f"Exported {chosen.name}: {entry}" in caplog.text
     with pytest.raises(ValueError, match="budget of 3"):
         triage.export_full_results(spark, awkward_dir, budget_pct=3)
 

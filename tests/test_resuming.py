@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from flowsentry.functions.measures import DIGEST
 from flowsentry.operators.frames import small_table
 from flowsentry.plans import captures, captures_sql, end_to_end, experiments, study
 from flowsentry.plans.common_sql import IS_COMPLETE, MEASURE_COLUMNS
 from flowsentry.sources.files import Folder
+from flowsentry.sources.tables import read_table
 from flowsentry.sources.upsert_table import UpsertTable
 from flowsentry.sources.workspace import Workspace
 from tests.builders import write_tables
@@ -62,7 +64,7 @@ def test_merging_ignores_order_repeats_and_stops(spark, awkward_dir, small_dir,
     after_late = captures.merge_new_captures(spark, late_dir, out_dir).toPandas().n_records.sum()
     with stopping_at("2-changes"), pytest.raises(Stopped):
         captures.merge_new_captures(spark, awkward_dir, out_dir)
-    assert UpsertTable(Workspace(spark, f"{out_dir}/records"), ["record_key"]).read().count() == after_late
+    assert UpsertTable(Workspace(spark, f"{out_dir}/records"), DIGEST).read().count() == after_late
     merged = captures.merge_new_captures(spark, awkward_dir, out_dir)
     assert_same_rows(merged, run_sql(captures_sql.MERGE_NEW_CAPTURES, awkward_dir))
 
@@ -71,15 +73,15 @@ def test_captures_to_models_resumes(spark, data_dir, brief, tmp_path):
     def run(folder: str):
         return end_to_end.captures_to_models(spark, data_dir, str(tmp_path / folder), settings=brief)
 
-    for stage in ("test", "binary"):
+    for stage in ("split", "binary"):
         with stopping_at(stage), pytest.raises(Stopped):
             run("broken")
     written = modification_times(tmp_path)
     resumed = run("broken")
     assert written.items() <= modification_times(tmp_path).items()
-    assert {path.name for path in tmp_path.rglob("*.retry-*")} == {"test.retry-1", "binary.retry-1"}
+    assert {path.name for path in tmp_path.rglob("*.retry-*")} == {"split.retry-1", "binary.retry-1"}
     assert_same_rows(resumed, run("whole"))
-    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}/bundle/model_nodes.parquet") for name in ("broken", "whole")))
+    assert_same_rows(*(read_table(spark, f"{tmp_path}/{name}/bundle", "model_nodes") for name in ("broken", "whole")))
 
     distinct = f"count(DISTINCT ({MEASURE_COLUMNS}, label)) FILTER ({IS_COMPLETE} AND flow_duration >= 0)"
     sql = f"SELECT count(*) AS n, {distinct} AS clean FROM ({captures_sql.CONSOLIDATE_CAPTURES})"

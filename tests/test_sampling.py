@@ -43,7 +43,7 @@ def test_split_takes_a_fifth_of_each_label_once(spark, request, folder, tmp_path
     assert ((is_test.groupby(split.label).sum() - clean.label.value_counts() / 5).abs() < 1).all()
     assert abs(is_test.corr(split.flow_id.rank())) < 4 / math.sqrt(len(clean))
 
-    train, test = (spark.read.parquet(str(tmp_path / name)) for name in ("train", "test"))
+    train, test = (spark.read.parquet(f"{tmp_path}/split/subset={name}") for name in ("train", "test"))
     assert test.count() == is_test.sum() == read_csv(tmp_path / "reports/split").n_test.sum()
     assert leaked_flows(train, test).isEmpty()
     assert leaked_flows(test, test).count() == is_test.sum()

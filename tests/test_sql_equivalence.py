@@ -52,7 +52,7 @@ def test_job_matches_sql(request, results, name, folder):
     assert_same_rows(results[name, folder].result(), expected)
 
 
-@pytest.mark.parametrize("other", [{"a": [1, 2], "b": [0.5, None]}, {"a": [1, 2], "b": [0.5, 1.00001]}, {"a": [1, 1], "b": [0.5, 1.0]}])
-def test_comparison_sees_differences(other):
+@pytest.mark.parametrize(("a", "b"), [(2, None), (2, 1.00001), (1, 1.0)])
+def test_comparison_sees_differences(a, b):
     with pytest.raises(AssertionError):
-        assert_same_rows(pa.table({"a": [2, 1], "b": [1.0, 0.5]}), pa.table(other))
+        assert_same_rows(pa.table({"a": [2, 1], "b": [1.0, 0.5]}), pa.table({"a": [1, a], "b": [0.5, b]}))

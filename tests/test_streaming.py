@@ -32,7 +32,8 @@ def test_a_stop_in_the_middle_of_a_batch_changes_nothing(spark, awkward_dir, tmp
     job = jobs()[name]
     with stopping_at(stage), pytest.raises(StreamingQueryException, match="stopped at"):
         job(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), run_sql(getattr(final_tables_sql, name.upper()), awkward_dir))
+    expected = run_sql(getattr(final_tables_sql, name.upper()), awkward_dir)
+    assert_same_rows(job(spark, awkward_dir, str(tmp_path)), expected)
 
 
 def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, awkward_dir, tmp_path):
