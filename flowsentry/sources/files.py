@@ -11,6 +11,10 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_on_local_disk(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

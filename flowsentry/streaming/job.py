@@ -21,6 +21,12 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On local disk, Spark's default way to commit a file starts several processes for each rename.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class StreamJob(ABC):
@@ -50,6 +56,8 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Poll the source at an interval such as '1 minute', or without one, stop when it is exhausted."""
         tune(self.workspace.spark, _STATE_SETTINGS)
+        if self.workspace.folder.is_on_local_disk:
+            tune(self.workspace.spark, _LOCAL_DISK_SETTINGS)
         ship_package(self.workspace.spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
