@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flowsentry.operators.frames import arrow_bounded, broadcast_if_small, extend, materialise, summarise
+from flowsentry.operators.point_index import PointIndex
 from flowsentry.operators.ranking import top_rows
 from flowsentry.operators.sampling import draw
 from flowsentry.operators.vectors import as_matrix, model_udf, rebatch
 
 _NEAREST = "array<struct<point_id: bigint, distance: double>>"
-_PAIRS_AT_ONCE = 2**20
 _CALIBRATION_QUERIES = 1_000
 
 
@@ -24,45 +24,24 @@ _CALIBRATION_QUERIES = 1_000
 class SearchSettings:
     """Up to ``exact_rows`` points are searched exactly; more are divided into cells of ``cell_rows``."""
 
-    exact_rows: int = 20_000
+    exact_rows: int = 50_000
     cell_rows: int = 500
     recall: float = 0.97
 
 
-def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers and distances of each query's ``k`` nearest points, nearest first.
+class _Searcher:
+    """Finds the nearest of a bounded table of points, given by point_id and ``vector_column``."""
 
-    A matrix product shortlists candidates, with a margin for its rounding, and the distances of
-    those are computed directly. So the result is exact even where vectors dwarf their distances.
-    """
-    extended = np.column_stack([-2 * points, np.square(points).sum(axis=1)]).T.copy()
-    n_groups = min(len(points), 16 * k)
-    n_grouped = len(points) // n_groups * n_groups
-    columns = np.ascontiguousarray(points.T)
-    found, distances = np.empty((len(queries), k), np.intp), np.empty((len(queries), k))
-    step = max(_PAIRS_AT_ONCE // len(points), 16)
-    for start in range(0, len(queries), step):
-        chunk = queries[start : start + step]
-        # Squared distances, less the query's own squared length.
-        rough = np.column_stack([chunk, np.ones(len(chunk))]) @ extended
-        # The k-th least group minimum is a cheap upper bound of the k-th least distance.
-        minima = rough[:, :n_grouped].reshape(len(chunk), -1, n_groups).min(axis=1)
-        bound = np.partition(minima, k - 1, axis=1)[:, k - 1]
-        bound += 1e-12 * (np.square(chunk).sum(axis=1) + np.abs(bound))
-        owner, candidate = np.divmod(np.flatnonzero(rough <= bound[:, None]), len(points))
-        squares = sum(np.square(own[owner] - other[candidate]) for own, other in zip(chunk.T, columns))
-        best = np.lexsort((squares, owner))[np.searchsorted(owner, np.arange(len(chunk)))[:, None] + np.arange(k)]
-        found[start : start + step], distances[start : start + step] = candidate[best], np.sqrt(squares[best])
-    return found, distances
-
-
-def nearest_others(
-    queries: np.ndarray, own_rows: np.ndarray, points: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """As ``nearest`` for queries that are the points at ``own_rows`` and must not find themselves."""
-    found, distances = nearest(queries, points, k + 1)
-    others = np.argsort(found == own_rows[:, None], axis=1, kind="stable")[:, :k]
-    return np.take_along_axis(found, others, 1), np.take_along_axis(distances, others, 1)
+    def __init__(self, points: pa.Table, k: int, vector_column: str = "vector"):
+        points = points.sort_by("point_id")
+        self._k, self._ids = min(k, points.num_rows), points["point_id"].to_numpy()
+        self._index = PointIndex(as_matrix(points[vector_column]), self._k)
+
+    def search(self, vectors: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+        """For each vector, the list of its nearest points."""
+        found, distances = self._index.nearest(as_matrix(vectors), self._k)
+        entries = pa.StructArray.from_arrays([self._ids[found.ravel()], distances.ravel()], ["point_id", "distance"])
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * self._k, entries)
 
 
 def nearest_neighbours(
@@ -79,15 +58,15 @@ def nearest_neighbours(
     if n_points == 0:
         return extend(queries, rank_no="0", point_id="0L", distance="0D").limit(0)
     if n_points <= settings.exact_rows:
-        stored = arrow_bounded(points, settings.exact_rows).sort_by("point_id")
-        search = model_udf(queries.sparkSession, stored, lambda own, vectors: _search(vectors, own, k), _NEAREST)
+        searcher = _Searcher(arrow_bounded(points, settings.exact_rows), k)
+        search = model_udf(queries.sparkSession, searcher, _Searcher.search, _NEAREST)
         listed = queries.withColumn("_nearest", search("vector")).selectExpr(
             "* EXCEPT (_nearest)", "posexplode(_nearest) AS (_place, _point)"
         )
         return listed.selectExpr("* EXCEPT (_place, _point)", "_place + 1 AS rank_no", "_point.*")
 
     n_pivots = max(n_points // settings.cell_rows, 1)
-    pivots = draw(points, n_pivots, f"pivots of {n_points}", ["point_id"]).drop("draw_no")
+    pivots = draw(points, n_pivots, f"pivots of {n_points}", ["point_id"], n_points).drop("draw_no")
     homes = nearest_neighbours(points.selectExpr("point_id AS query_id", "vector"), pivots, 1, settings)
     members = materialise(homes.selectExpr("point_id AS cell", "query_id AS point_id", "vector"))
     askers = queries.select("query_id", "vector")
@@ -106,16 +85,6 @@ def nearest_neighbours(
     return queries.join(answers, "query_id")
 
 
-def _search(vectors: pa.Array | pa.ChunkedArray, points: pa.Table, k: int) -> pa.ListArray:
-    """For each vector, the list of its nearest points."""
-    k = min(k, points.num_rows)
-    found, distances = nearest(as_matrix(vectors), as_matrix(points["vector"]), k)
-    entries = pa.StructArray.from_arrays(
-        [points["point_id"].to_numpy()[found.ravel()], distances.ravel()], ["point_id", "distance"]
-    )
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1, dtype=np.int32) * k, entries)
-
-
 def _best(partial_results: DataFrame, k: int) -> DataFrame:
     candidates = partial_results.selectExpr("query_id", "inline(nearest)")
     best = top_rows(candidates, ["query_id"], ["distance", "point_id"], k, "rank_no")
@@ -150,8 +119,8 @@ def _search_cells(visits: DataFrame, members: DataFrame, k: int, settings: Searc
     def search_tile(askers: pa.Table, own: pa.Table) -> pa.Table:
         if not askers.num_rows or not own.num_rows:
             return pa.table({})
-        own = own.rename_columns({"own_vector": "vector"}).sort_by("point_id")
-        return pa.table({"query_id": askers["query_id"], "nearest": _search(askers["vector"], own, k)})
+        found = _Searcher(own, k, "own_vector").search(askers["vector"])
+        return pa.table({"query_id": askers["query_id"], "nearest": found})
 
     tile = ["visited", "across", "down"]
     tiles = tiled_visits.groupBy(*tile).cogroup(tiled_members.groupBy(*tile))
@@ -167,7 +136,7 @@ def _probes_needed(askers: DataFrame, members: DataFrame, pivots: DataFrame, k:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for own in rebatch(batches, settings.exact_rows):
-            found = _search(shared.value["vector"], own, k)
+            found = _Searcher(own, k).search(shared.value["vector"])
             yield from pa.table({"query_id": shared.value["query_id"], "nearest": found}).to_batches()
 
     # Naming each point by its cell makes the exact search return the cells of the true neighbours.

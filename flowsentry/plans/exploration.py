@@ -96,7 +96,8 @@ def raw_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the blocks of columns that measure nearly the same; the models should use one of each."""
-    return report_blocks(Workspace.open(spark, "correlation_blocks", out_dir), read_clean_flows(spark, data_dir))
+    workspace = Workspace.open(spark, "correlation_blocks", out_dir, data_dir=data_dir)
+    return report_blocks(workspace, read_clean_flows(spark, data_dir))
 
 
 def report_blocks(workspace: Workspace, flows: DataFrame) -> DataFrame:
@@ -171,7 +172,8 @@ _SECTIONS = {
 
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every table of the exploratory report, and return the key findings of each section."""
-    return explore(Workspace.open(spark, "exploration_report", out_dir), read_table(spark, data_dir, "flows"))
+    workspace = Workspace.open(spark, "exploration_report", out_dir, data_dir=data_dir)
+    return explore(workspace, read_table(spark, data_dir, "flows"))
 
 
 def explore(workspace: Workspace, flows: DataFrame) -> DataFrame:

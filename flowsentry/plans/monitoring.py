@@ -19,7 +19,7 @@ from flowsentry.sources.workspace import Report, Workspace
 
 def export_model_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure the deployed attack-type model per class, and export the table."""
-    workspace = Workspace.open(spark, "export_model_scorecard", out_dir)
+    workspace = Workspace.open(spark, "export_model_scorecard", out_dir, data_dir=data_dir)
     scorecard = materialise(monitoring.scorecard(read_reviewed_flows(spark, data_dir)))
     workspace.section("reports").write_reports({"scorecard": Report(scorecard, ["support DESC", "class_name"])})
     return scorecard
@@ -79,7 +79,7 @@ def anomaly_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalibrate_detector_cuts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute every cut on Mondays' confirmed normal traffic, and save the new cuts for scoring."""
-    workspace = Workspace.open(spark, "recalibrate_detector_cuts", out_dir)
+    workspace = Workspace.open(spark, "recalibrate_detector_cuts", out_dir, data_dir=data_dir)
     stored = read_cuts(spark, data_dir)
     detectors, budgets = (sorted(set(values)) for values in zip(*stored.scores))
     normal = read_reviewed_flows(spark, data_dir, ON_BASELINE_DAY).where(is_normal("true_label"))

@@ -40,7 +40,7 @@ def recall_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each run's full confusion matrix in counts and shares, and write each as a CSV."""
-    workspace = Workspace.open(spark, "confusion_matrices", out_dir)
+    workspace = Workspace.open(spark, "confusion_matrices", out_dir, data_dir=data_dir)
     matrices = materialise(metrics.full_matrix(metrics.argmax_confusion(_predictions(spark, data_dir), RUN), RUN))
     workspace.section("reports/runs").write_reports({"confusion": matrix_report(matrices, RUN)})
     return matrices
@@ -86,7 +86,7 @@ def port_ablation_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def condense_experiment_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Condense all runs into report tables of per-class quality and its spread across folds."""
-    workspace = Workspace.open(spark, "condense_experiment_results", out_dir)
+    workspace = Workspace.open(spark, "condense_experiment_results", out_dir, data_dir=data_dir)
     return condense(workspace, _predictions(spark, data_dir), CLASSES)
 
 

@@ -41,7 +41,7 @@ def export_full_results(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, budget_pct: float = DEFAULT_BUDGET
 ) -> DataFrame:
     """Export the result table that analysts download, one line per flow, and return it as read back."""
-    workspace = Workspace.open(spark, "export_full_results", out_dir)
+    workspace = Workspace.open(spark, "export_full_results", out_dir, data_dir=data_dir, budget_pct=budget_pct)
     return export_results(workspace, "results", _results(spark, data_dir, budget_pct), budget_pct)
 
 
@@ -53,7 +53,9 @@ def export_filtered_alerts(
     filters: Sequence[AlertFilter] = STANDARD_FILTERS,
 ) -> DataFrame:
     """Filter alerts by type, minimum confidence and anomaly mark, and export each filter's alerts."""
-    folder = Workspace.open(spark, "export_filtered_alerts", out_dir).section("alerts")
+    folder = Workspace.open(
+        spark, "export_filtered_alerts", out_dir, data_dir=data_dir, budget_pct=budget_pct, filters=filters
+    ).section("alerts")
     cut = read_cuts(spark, data_dir).forest(budget_pct)
     raised = materialise(alerts.logged_alerts(read_table(spark, data_dir, "score_log"), cut))
     run_concurrently(

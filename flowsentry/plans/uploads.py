@@ -52,7 +52,9 @@ def score_uploads(
     Blocked files and excluded rows never stop the job. They are stored in the table validation,
     and upload_log holds the flows and alerts of each upload.
     """
-    workspace = Workspace.open(spark, "score_uploads", out_dir)
+    workspace = Workspace.open(
+        spark, "score_uploads", out_dir, data_dir=data_dir, csv_dir=csv_dir, model_dir=model_dir, budget_pct=budget_pct
+    )
     uploads, bundle = run_concurrently(
         spark, [lambda: _uploads(spark, data_dir, csv_dir), lambda: ModelBundle.load(spark, model_dir or data_dir)]
     )

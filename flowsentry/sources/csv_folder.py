@@ -29,7 +29,10 @@ def read_csv_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
 
 
 def watch_csv_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """A stream of the lines of whole files as they are moved into a folder; ``number_lines`` each batch."""
+    """A stream of the lines of whole files as they are moved into a folder; ``number_lines`` each batch.
+
+    A file of zero bytes has no line, and so goes unnoticed.
+    """
     return _located(spark.readStream.options(**_READ_OPTIONS).text(csv_dir))
 
 

@@ -25,11 +25,15 @@ _DOCUMENT = "content.json"
 
 @dataclass(frozen=True)
 class Report:
-    """A small table meant for people: one sorted CSV file, or one per value of ``split_by``."""
+    """A table meant for people: one sorted CSV file, or one per value of ``split_by``.
+
+    A table that ``may_grow`` with the data is written in as many sorted parts as it needs.
+    """
 
     table: DataFrame
     order: Sequence[str] = ()
     split_by: Sequence[str] = ()
+    may_grow: bool = False
 
 
 class Workspace:
@@ -45,11 +49,18 @@ class Workspace:
         self.folder = Folder(spark, root)
 
     @classmethod
-    def open(cls, spark: SparkSession, job: str, out_dir: str | None) -> "Workspace":
-        """The workspace at ``out_dir``, or a new one for ``job`` in the cluster's shared folder."""
-        root = out_dir or f"{shared_folder(spark)}/flowsentry/{job}-{uuid.uuid4().hex[:12]}"
-        log.info("%s writes to %s", job, root)
-        return cls(spark, root)
+    def open(cls, spark: SparkSession, job: str, out_dir: str | None, **arguments: object) -> "Workspace":
+        """The workspace at ``out_dir``, or a new one for ``job`` in the cluster's shared folder.
+
+        ``arguments`` are those on which the stages depend. A folder that was made with other values
+        is refused, because its stages would be mistaken for this run's.
+        """
+        workspace = cls(spark, out_dir or f"{shared_folder(spark)}/flowsentry/{job}-{uuid.uuid4().hex[:12]}")
+        log.info("%s writes to %s", job, workspace.folder.root)
+        if out_dir:
+            for name, value in arguments.items():
+                workspace._pin(name, str(value).rstrip("/"))
+        return workspace
 
     def section(self, name: str) -> "Workspace":
         """A workspace in a subfolder."""
@@ -81,7 +92,10 @@ class Workspace:
 
     def all_tables(self) -> DataFrame:
         """All finished stages as one table, for a workspace to which like tables are appended."""
-        return self.spark.read.parquet(*filter(None, map(self.finished, self.started())))
+        paths = [path for name in self.started() if (path := self.finished(name))]
+        if not paths:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder.root}.")
+        return self.spark.read.parquet(*paths)
 
     def document(self, name: str, build: Callable[[], dict]) -> dict:
         """A JSON document as stored, built first if it is not."""
@@ -94,14 +108,21 @@ class Workspace:
         return self.stage(name, writer.options(**CSV_OPTIONS).csv)
 
     def write_reports(self, reports: Mapping[str, Report]) -> None:
-        """Write several small tables at once, each under its name."""
+        """Write several reports at once, each under its name."""
         run_concurrently(self.spark, [partial(self._write_report, *named) for named in reports.items()])
 
+    def _pin(self, name: str, value: str) -> None:
+        pinned = self.section("arguments").document(name, lambda: {name: value})[name]
+        if pinned != value:
+            raise ValueError(f"{self.folder.root} was made with {name} {pinned}, not {value}; use a new folder.")
+
     def _write_report(self, name: str, report: Report) -> None:
-        table = report.table.repartition(*report.split_by or [1])
-        if report.order:
-            table = table.sortWithinPartitions(*sort_keys([*report.split_by, *report.order]))
-        self.export(name, table, report.split_by)
+        order = sort_keys([*report.split_by, *report.order])
+        if report.may_grow:
+            table = report.table.repartitionByRange(*order)
+        else:
+            table = report.table.repartition(*report.split_by or [1])
+        self.export(name, table.sortWithinPartitions(*order) if order else table, report.split_by)
 
     def _current_attempt(self, name: str) -> tuple[str, bool]:
         """The finished attempt of a stage, else the first unused name for one."""

@@ -55,10 +55,13 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Poll the source at an interval such as '1 minute', or without one, stop when it is exhausted."""
-        tune(self.workspace.spark, _STATE_SETTINGS)
+        spark = self.workspace.spark
+        tune(spark, _STATE_SETTINGS)
         if self.workspace.folder.is_on_local_disk:
-            tune(self.workspace.spark, _LOCAL_DISK_SETTINGS)
-        ship_package(self.workspace.spark)
+            # Partitions that hold state are never coalesced, and 200 are too many for one machine.
+            cores = str(spark.sparkContext.defaultParallelism)
+            tune(spark, _LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": cores})
+        ship_package(spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(source)

@@ -1,5 +1,7 @@
 """Neighbour search and the two detectors, against brute force."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,7 +11,8 @@ from hypothesis.extra.numpy import arrays
 
 from flowsentry.models.isolation import STANDARD_PATH, expected_path, fit_isolation_forest
 from flowsentry.models.local_outliers import fit_local_outliers
-from flowsentry.operators.neighbours import SearchSettings, nearest, nearest_neighbours
+from flowsentry.operators import point_index
+from flowsentry.operators.neighbours import SearchSettings, nearest_neighbours
 from flowsentry.plans import anomalies
 from tests.builders import clean_flows_of, feature_frame, flow, standardised, write_tables
 
@@ -32,11 +35,13 @@ def brute_force_lof(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     return 1.5 - neighbours_and_density(among)[1][found].mean(axis=1) / density
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, max_examples=500)
 @given(arrays(float, st.tuples(st.integers(3, 150), st.just(3)), elements=COORDINATES), st.integers(1, 3))
 def test_nearest_is_exact_among_ties_and_huge_coordinates(points, k):
-    found, distances = nearest(points[:9] + 0.5, points, k)
-    everything = all_distances(points[:9] + 0.5, points)
+    queries = np.r_[points[:9], points[:9] + 0.5]
+    with mock.patch.object(point_index, "_CELL_POINTS", 7):
+        found, distances = point_index.PointIndex(points, k).nearest(queries, k)
+    everything = all_distances(queries, points)
     np.testing.assert_allclose(distances, np.sort(everything, axis=1)[:, :k], rtol=1e-12)
     np.testing.assert_allclose(distances, np.take_along_axis(everything, found, 1), rtol=1e-12)
 

@@ -35,6 +35,13 @@ def test_an_unfinished_stage_is_redone_beside_its_remains(spark, tmp_path):
     assert remains.items() <= modification_times(tmp_path).items()
 
 
+def test_a_folder_made_with_other_arguments_is_refused(spark, tmp_path):
+    Workspace.open(spark, "first", str(tmp_path), data_dir="a", budget_pct=1.0)
+    Workspace.open(spark, "second", str(tmp_path), data_dir="a/")
+    with pytest.raises(ValueError, match="budget_pct 1.0, not 2.0"):
+        Workspace.open(spark, "first", str(tmp_path), data_dir="a", budget_pct=2.0)
+
+
 def test_files_are_never_replaced(spark, tmp_path):
     source, target = Folder(spark, str(tmp_path / "a")), Folder(spark, str(tmp_path / "b"))
     source.write_bytes("file", b"new")
