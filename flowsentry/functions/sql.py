@@ -1,19 +1,23 @@
 """General building blocks for SQL expressions."""
 
+import math
 from collections.abc import Iterable, Sequence
 from numbers import Integral, Real
 
+# A dollar sign could start a ${variable}, which Spark expands even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: str | float | Iterable | None) -> str:
-    """A Python value as SQL: finite floats become doubles and collections become arrays."""
+    """A Python value as SQL: floats become doubles and collections become arrays."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, Integral):
         return str(value)
     if isinstance(value, Real):
-        return f"{float(value)!r}D"
+        return f"{float(value)!r}D" if math.isfinite(value) else f"double('{float(value)}')"
     return array(literal(item) for item in value)
 
 

@@ -52,7 +52,7 @@ class CsvFiles:
         places_of = "filter(transform(names, (own, place) -> IF(own = name, place, -1)), place -> place >= 0)"
         places = (
             f"zip_with({literal(name for name, _ in wanted)}, {literal(nth for _, nth in wanted)}, "
-            f"(name, nth) -> get({places_of}, nth))"
+            f"(name, nth) -> IF(nth = 0, int(array_position(names, name)) - 1, get({places_of}, nth)))"
         )
         page = [self.key, "page"]
         pages = _with_names(self._pages).where(files_where)

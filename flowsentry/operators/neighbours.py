@@ -51,8 +51,8 @@ def nearest_neighbours(
 
     Few points are broadcast and the search is exact. Otherwise every point goes to the cell of its
     nearest pivot, a random point, and a query searches the cells of its nearest pivots, found by
-    this same search. The number of cells is raised until a sample of queries, answered exactly,
-    shows the wanted recall. Both tables are read several times, so materialise them.
+    this same search. It searches as many as a sample of queries, answered exactly, needs for the
+    wanted recall. Both tables are read several times, so materialise them.
     """
     n_points = points.count()
     if n_points == 0:
@@ -66,7 +66,8 @@ def nearest_neighbours(
         return listed.selectExpr("* EXCEPT (_place, _point)", "_place + 1 AS rank_no", "_point.*")
 
     n_pivots = max(n_points // settings.cell_rows, 1)
-    pivots = draw(points, n_pivots, f"pivots of {n_points}", ["point_id"], n_points).drop("draw_no")
+    drawn = draw(points, n_pivots, f"pivots of {n_points}", ["point_id"], n_points)
+    pivots = materialise(summarise(drawn, ["vector"], point_id="min(point_id)"))
     homes = nearest_neighbours(points.selectExpr("point_id AS query_id", "vector"), pivots, 1, settings)
     members = materialise(homes.selectExpr("point_id AS cell", "query_id AS point_id", "vector"))
     askers = queries.select("query_id", "vector")

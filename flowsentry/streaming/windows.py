@@ -5,8 +5,9 @@ there is no watermark: Spark's state store keeps the key of every counted flow,
 that key, and each batch upserts only the windows that it changed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.functions.decisions import under_cut
@@ -38,12 +39,20 @@ class _WindowJob(StreamJob):
     def result(self) -> DataFrame:
         return self._windows.read()
 
-    @staticmethod
-    def windowed_flows(score_log: DataFrame, duration: str, *columns: str) -> DataFrame:
-        """Each timed flow once, with its window_start. Only ``columns`` are shuffled with it."""
-        timed = score_log.where("flow_time IS NOT NULL")
-        start = f"window(flow_time, {literal(duration)}).start AS window_start"
-        return timed.selectExpr(*LOGGED_FLOW, start, *columns).dropDuplicates(LOGGED_FLOW)
+
+def _windowed(score_log: DataFrame, duration: str, *columns: str) -> DataFrame:
+    """The timed rows as their flow, window_start and ``columns``, without the repeats that lie close together.
+
+    A stream removes repeats only after its shuffle, where a much repeated flow would swamp one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(LOGGED_FLOW).to_pandas().duplicated().to_numpy())
+
+    start = f"window(flow_time, {literal(duration)}).start AS window_start"
+    timed = score_log.where("flow_time IS NOT NULL").selectExpr(*LOGGED_FLOW, start, *columns)
+    return timed.mapInArrow(thin, timed.schema)
 
 
 class AlertCounts(_WindowJob):
@@ -53,7 +62,7 @@ class AlertCounts(_WindowJob):
         super().__init__(workspace, ["window_start", "class_name"])
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        alerts = self.windowed_flows(
+        alerts = _windowed(
             decide(source).where(is_attack("assigned_class")),
             "15 minutes",
             "assigned_class AS class_name",
@@ -62,7 +71,7 @@ class AlertCounts(_WindowJob):
             "logged_at > flow_time + INTERVAL 1 HOUR AS is_late",
         )
         return summarise(
-            alerts,
+            alerts.dropDuplicates(LOGGED_FLOW),
             self.keys,
             n_alerts="count(*)",
             mean_confidence="avg(confidence)",
@@ -81,7 +90,7 @@ class FalseAlarmWindows(_WindowJob):
         self._normal = workspace.table("normal_flows", lambda: normal)
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        flows = self.windowed_flows(source.join(self._normal, LOGGED_FLOW), "1 hour", "forest_score")
+        flows = _windowed(source, "1 hour", "forest_score").join(self._normal, LOGGED_FLOW).dropDuplicates(LOGGED_FLOW)
         counts = summarise(flows, self.keys, n_normal="count(*)", n_flagged=f"count_if({under_cut(self._cut)})")
         over_budget = f"100 * n_flagged > {literal(self._budget_pct)} * n_normal"
         return extend(counts, false_alarm_rate="n_flagged / n_normal", over_budget=over_budget)

@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flowsentry.functions.sql import value_band
-from flowsentry.operators.frames import broadcast_if_small, collect_bounded
+from flowsentry.functions.sql import literal, value_band
+from flowsentry.operators.frames import broadcast_if_small, collect_bounded, summarise
 from flowsentry.operators.quantiles import exact_quantiles
 from flowsentry.operators.ranking import number_rows, running_totals
 
@@ -66,6 +66,12 @@ def test_bands_never_fall(spark):
     assert bands.sort_values("value").band.is_monotonic_increasing
 
 
+def test_literals_read_back_unchanged(spark):
+    values = ["it's", "back\\slash\\", "${spark.app.name}", "{braces}", 0.1, 5e-324, -np.inf, 2**40, [1.5, 2.0], None]
+    row = summarise(spark.range(1), [], **{f"value_{no}": literal(value) for no, value in enumerate(values)}).first()
+    assert list(row) == values
+
+
 def test_collecting_and_broadcasting_check_the_size(spark):
     with pytest.raises(ValueError, match="at most 9 rows"):
         collect_bounded(spark.range(10), 9)
