@@ -76,6 +76,12 @@ def test_merging_ignores_order_repeats_and_stops(spark, awkward_dir, small_dir,
     assert_same_rows(merged, run_sql(captures_sql.MERGE_NEW_CAPTURES, awkward_dir))
 
 
+def test_a_model_too_unsure_to_pass_the_guard_is_reported(spark, data_dir, brief, tmp_path, caplog):
+    study.Study.open(spark, "publish", data_dir, str(tmp_path), brief).publish()
+    assert "No held-aside flow reaches 0.999 for Bot" in caplog.text
+    assert read_csv(tmp_path / "reports/guard_sweep").n_alarms.is_monotonic_decreasing
+
+
 def test_captures_to_models_resumes(spark, data_dir, brief, tmp_path):
     def run(folder: str):
         return end_to_end.captures_to_models(spark, data_dir, str(tmp_path / folder), settings=brief)
