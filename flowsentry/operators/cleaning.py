@@ -42,16 +42,16 @@ def clean(flows: DataFrame, carried: Sequence[str] = MEASURES) -> DataFrame:
     return first_copies(flows.where(IS_USABLE), carried).drop(*DIGEST)
 
 
-def judge_first_copies(flows: DataFrame) -> DataFrame:
+def assess_first_copies(flows: DataFrame) -> DataFrame:
     """The first copy of every flow, usable or not, with the ``outcome`` that cleaning gives it."""
     return extend(first_copies(flows, MEASURES).drop(*DIGEST), outcome=OUTCOME)
 
 
-def account_for_rows(flows: DataFrame, judged: DataFrame) -> DataFrame:
-    """Every row's outcome, given ``judge_first_copies``, and the recoded windows of those kept."""
+def account_for_rows(flows: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Every row's outcome, given ``assess_first_copies``, and the recoded windows of those kept."""
     values = recoded({name: name for name in INDICATORS})
     columns = [column for pair in INDICATORS.items() for column in pair]
-    verdicts = judged.selectExpr(
+    verdicts = assessed.selectExpr(
         "flow_id", "outcome", *(f"IF(outcome = 'kept', {values[name]}, NULL) AS {name}" for name in columns)
     )
     return (
@@ -79,6 +79,8 @@ def constant_columns(table: DataFrame, columns: Sequence[str]) -> dict[str, floa
     # Most columns are seen to vary within a few rows; only the others are scanned in full.
     glance = table.take(_GLANCE_ROWS)
     suspects = [name for name in columns if len({row[name] for row in glance}) <= 1]
+    if not suspects:
+        return {}
     lowest, highest = summarise(
         table,
         [],

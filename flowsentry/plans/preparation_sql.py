@@ -13,7 +13,7 @@ from flowsentry.plans.common_sql import (
 from flowsentry.schema import INTEGER_MEASURES
 
 CLEAN_FLOWS = f"""
-WITH {COMPARABLE}, judged AS (
+WITH {COMPARABLE}, assessed AS (
     SELECT flow_id, source_file, label, init_win_bytes_forward AS fwd, init_win_bytes_backward AS bwd,
            CASE WHEN row_number() OVER (PARTITION BY {MEASURE_COLUMNS}, label ORDER BY source_file, flow_id) > 1
                     THEN 'duplicate'
@@ -27,7 +27,7 @@ SELECT flow_id, source_file, label, outcome,
        if(outcome = 'kept', (fwd = -1)::INT, NULL) AS init_win_bytes_forward_na,
        if(outcome = 'kept', if(bwd = -1, 0, bwd), NULL) AS init_win_bytes_backward,
        if(outcome = 'kept', (bwd = -1)::INT, NULL) AS init_win_bytes_backward_na
-FROM judged
+FROM assessed
 """
 
 NARROWEST_INTEGER_TYPES = f"""

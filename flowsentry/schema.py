@@ -97,7 +97,7 @@ INDICATORS = {
 }
 FEATURES = (*FEATURE_MEASURES, *INDICATORS.values())
 
-# The port names a service rather than a behaviour, so models are also judged without it.
+# The port names a service rather than a behaviour, so models are also assessed without it.
 FEATURE_SETS = {
     "with_port": FEATURES,
     "no_port": tuple(name for name in FEATURES if name != "destination_port"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flowsentry.models.gradients import BoostingSettings
+from flowsentry.models.logistic import Convergence
 from flowsentry.plans.study import StudySettings
 from flowsentry.session import build_session
 from tests import awkward
@@ -53,7 +54,8 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory, small_dir: str) -> str:
 @pytest.fixture(scope="session")
 def brief() -> StudySettings:
     """Settings for tests of what a job stores and resumes, to which the models' quality is irrelevant."""
-    return StudySettings(BoostingSettings(max_iterations=3, depth=3), minority_rows=60, normal_rows=50)
+    boosting = BoostingSettings(max_iterations=3, depth=3)
+    return StudySettings(boosting, Convergence(max_iterations=5), minority_rows=60, normal_rows=50)
 
 
 @pytest.fixture
