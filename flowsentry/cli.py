@@ -17,6 +17,7 @@ _OPTIONS = {
     "out_dir": {"help": "where the job writes; give the same folder again to resume"},
     "csv_dir": {"help": "a folder of CSV files to read instead of the table of lines"},
     "model_dir": {"help": "a published bundle to use instead of the models in DATA_DIR"},
+    "cuts_dir": {"help": "the folder 'cuts' that recalibrate_detector_cuts wrote, to use instead of the bundle's"},
     "budget_pct": {"type": float, "help": "the false-alarm budget whose cut marks anomalies"},
     "strict": {"action": "store_true", "help": "fail if a repeated column is no true copy"},
 }

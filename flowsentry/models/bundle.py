@@ -38,13 +38,14 @@ class ModelBundle:
     cuts: Cuts
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ModelBundle":
+    def load(cls, spark: SparkSession, folder: str, cuts_dir: str | None = None) -> "ModelBundle":
+        """The bundle in a folder, with its own cuts or the recalibrated ones in ``cuts_dir``."""
         trees = read_trees(read_table(spark, folder, "model_nodes"))
         return cls(
             BoostedTrees.from_named(trees, "multiclass"),
             BoostedTrees.from_named(trees, "binary"),
             IsolationForest.from_named(trees, _load_scaling(spark, folder)),
-            read_cuts(spark, folder),
+            read_cuts(spark, cuts_dir or folder),
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:

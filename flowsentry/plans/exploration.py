@@ -183,7 +183,8 @@ def explore(workspace: Workspace, flows: DataFrame) -> DataFrame:
     def write_section(name: str, section: _Section) -> DataFrame:
         table = tables.table(name, lambda: section.compute(flows))
         flat = (f"string({column}) AS {column}" if "array" in kind else column for column, kind in table.dtypes)
-        reports.write_reports({name: Report(table.selectExpr(*flat), section.order)})
+        is_per_file = "source_file" in section.order
+        reports.write_reports({name: Report(table.selectExpr(*flat), section.order, may_grow=is_per_file)})
         findings = array(struct(finding=literal(key), value=f"double({sql})") for key, sql in section.findings.items())
         return summarise(table, [], findings=findings).selectExpr(f"{literal(name)} AS section", "inline(findings)")
 

@@ -13,6 +13,7 @@ from flowsentry.sources.tables import (
     read_logged_flows,
     read_reviewed_flows,
     read_table,
+    table_path,
 )
 from flowsentry.sources.workspace import Report, Workspace
 
@@ -78,7 +79,10 @@ def anomaly_score_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recalibrate_detector_cuts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recompute every cut on Mondays' confirmed normal traffic, and save the new cuts for scoring."""
+    """Recompute every cut on Mondays' confirmed normal traffic, and save the new cuts.
+
+    Scoring jobs use them when given ``<out_dir>/cuts`` as their ``cuts_dir``.
+    """
     workspace = Workspace.open(spark, "recalibrate_detector_cuts", out_dir, data_dir=data_dir)
     stored = read_cuts(spark, data_dir)
     detectors, budgets = (sorted(set(values)) for values in zip(*stored.scores))
@@ -89,7 +93,7 @@ def recalibrate_detector_cuts(spark: SparkSession, data_dir: str, out_dir: str |
     both = materialise(both.selectExpr(*key, "n_scores AS n_reference", "old_cut", "cut_score AS new_cut"))
     # A detector without scores keeps its old cut.
     usable = both.selectExpr(*key, "coalesce(new_cut, old_cut) AS cut_score")
-    workspace.stage("detector_cuts.parquet", usable.coalesce(1).write.parquet)
+    workspace.stage("cuts", lambda path: usable.coalesce(1).write.parquet(table_path(path, "detector_cuts")))
     return both
 
 

@@ -29,10 +29,14 @@ STANDARD_FILTERS = (
 
 
 def score_flows(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, budget_pct: float = DEFAULT_BUDGET
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    cuts_dir: str | None = None,
+    budget_pct: float = DEFAULT_BUDGET,
 ) -> DataFrame:
     """Give every archived flow with finite features an attack type, a verdict and an anomaly score."""
-    bundle = ModelBundle.load(spark, model_dir or data_dir)
+    bundle = ModelBundle.load(spark, model_dir or data_dir, cuts_dir)
     scored = bundle.score(read_scorable_flows(spark, data_dir))
     return alerts.result_table(scored, ["flow_id"], bundle.cuts.forest(budget_pct))
 

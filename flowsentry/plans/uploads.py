@@ -1,7 +1,7 @@
 """Jobs that validate and score uploaded flow files.
 
-``csv_dir`` names a folder of files to read instead of upload_lines, and ``model_dir`` a published
-bundle to use instead of the models among the input tables.
+``csv_dir`` names a folder of files to read instead of upload_lines, ``model_dir`` a published bundle
+to use instead of the models among the input tables, and ``cuts_dir`` the output of a recalibration.
 """
 
 import logging
@@ -45,6 +45,7 @@ def score_uploads(
     out_dir: str | None = None,
     csv_dir: str | None = None,
     model_dir: str | None = None,
+    cuts_dir: str | None = None,
     budget_pct: float = DEFAULT_BUDGET,
 ) -> DataFrame:
     """Give each usable uploaded flow an attack type, an attack probability and an anomaly score.
@@ -52,11 +53,11 @@ def score_uploads(
     Blocked files and excluded rows never stop the job. They are stored in the table validation,
     and upload_log holds the flows and alerts of each upload.
     """
-    workspace = Workspace.open(
-        spark, "score_uploads", out_dir, data_dir=data_dir, csv_dir=csv_dir, model_dir=model_dir, budget_pct=budget_pct
-    )
+    folders = {"data_dir": data_dir, "csv_dir": csv_dir, "model_dir": model_dir, "cuts_dir": cuts_dir}
+    workspace = Workspace.open(spark, "score_uploads", out_dir, budget_pct=budget_pct, **folders)
     uploads, bundle = run_concurrently(
-        spark, [lambda: _uploads(spark, data_dir, csv_dir), lambda: ModelBundle.load(spark, model_dir or data_dir)]
+        spark,
+        [lambda: _uploads(spark, data_dir, csv_dir), lambda: ModelBundle.load(spark, model_dir or data_dir, cuts_dir)],
     )
     rows = materialise(uploads.checked_rows())
     results, validation = run_concurrently(

@@ -185,9 +185,13 @@ def test_exploration_report_has_a_file_and_findings_per_section(spark, awkward_d
     assert (values["n_rows"], values["largest_group"], values["constant_measures"]) == (341, 121, 9)
 
 
-def test_recalibrated_cuts_can_be_loaded_for_scoring(spark, awkward_dir, tmp_path):
+def test_recalibrated_cuts_can_be_loaded_for_scoring(spark, awkward_dir, small_dir, tmp_path):
     rows = monitoring.recalibrate_detector_cuts(spark, awkward_dir, str(tmp_path)).collect()
-    assert read_cuts(spark, str(tmp_path)).scores == {(row.detector, row.budget_pct): row.new_cut for row in rows}
+    cuts = read_cuts(spark, f"{tmp_path}/cuts")
+    assert cuts.scores == {(row.detector, row.budget_pct): row.new_cut for row in rows}
+    assert cuts.forest() != read_cuts(spark, small_dir).forest()
+    scored = triage.score_flows(spark, small_dir, cuts_dir=f"{tmp_path}/cuts").toPandas()
+    assert scored.anomalous.any() and (scored.anomalous == (scored.forest_score < cuts.forest())).all()
 
 
 def test_trees_survive_storing_and_damage_is_reported(spark, small_dir, caplog):
