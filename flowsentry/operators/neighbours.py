@@ -3,6 +3,7 @@
 Queries have a query_id and a ``vector``; points have a point_id and a ``vector``.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,11 +23,10 @@ _CALIBRATION_QUERIES = 1_000
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Up to ``exact_rows`` points are searched exactly; more are divided into cells of ``cell_rows``."""
+    """The wanted share of true neighbours, and the most pivots, points or queries that a task holds at once."""
 
-    exact_rows: int = 50_000
-    cell_rows: int = 500
     recall: float = 0.97
+    task_rows: int = 50_000
 
 
 class _Searcher:
@@ -49,35 +49,23 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's columns with rank_no, point_id and distance of its ``k`` nearest points.
 
-    Few points are broadcast and the search is exact. Otherwise every point goes to the cell of its
-    nearest pivot, a random point, and a query searches the cells of its nearest pivots, found by
-    this same search. It searches as many as a sample of queries, answered exactly, needs for the
-    wanted recall. Both tables are read several times, so materialise them.
+    Every point goes to the cell of its nearest pivot, one of about sqrt(n) random points, and a query
+    searches the cells of its nearest pivots. It searches as many as a sample of queries, answered
+    exactly, needs for the wanted recall. Both tables are read several times, so materialise them.
     """
     n_points = points.count()
     if n_points == 0:
         return extend(queries, rank_no="0", point_id="0L", distance="0D").limit(0)
-    if n_points <= settings.exact_rows:
-        searcher = _Searcher(arrow_bounded(points, settings.exact_rows), k)
-        search = model_udf(queries.sparkSession, searcher, _Searcher.search, _NEAREST)
-        listed = queries.withColumn("_nearest", search("vector")).selectExpr(
-            "* EXCEPT (_nearest)", "posexplode(_nearest) AS (_place, _point)"
-        )
-        return listed.selectExpr("* EXCEPT (_place, _point)", "_place + 1 AS rank_no", "_point.*")
-
-    n_pivots = max(n_points // settings.cell_rows, 1)
-    drawn = draw(points, n_pivots, f"pivots of {n_points}", ["point_id"], n_points)
-    pivots = materialise(summarise(drawn, ["vector"], point_id="min(point_id)"))
-    homes = nearest_neighbours(points.selectExpr("point_id AS query_id", "vector"), pivots, 1, settings)
-    members = materialise(homes.selectExpr("point_id AS cell", "query_id AS point_id", "vector"))
+    n_pivots = min(math.isqrt(n_points), settings.task_rows)
+    drawn = draw(points, n_pivots, "pivots", ["point_id"], n_points)
+    pivots = arrow_bounded(summarise(drawn, ["vector"], point_id="min(point_id)"), n_pivots)
+    members = materialise(_nearest_cells(points.select("point_id", "vector"), pivots, 1))
     askers = queries.select("query_id", "vector")
     n_probes = _probes_needed(askers, members, pivots, k, settings)
     answers = None
     # A query whose cells hold fewer than k points between them searches again, more widely.
     while answers is None or not askers.isEmpty():
-        probes = nearest_neighbours(askers, pivots, n_probes, settings)
-        visits = materialise(probes.selectExpr("point_id AS cell", "query_id", "vector"))
-        found = _search_cells(visits, members, k, settings)
+        found = _search_cells(_nearest_cells(askers, pivots, n_probes, store=True), members, k, settings)
         is_whole = f"count(*) OVER (PARTITION BY query_id) = {min(k, n_points)} OR {n_probes} >= {n_pivots}"
         found = materialise(extend(found, _whole=is_whole).where("_whole").drop("_whole"))
         answers = found if answers is None else answers.union(found)
@@ -86,6 +74,17 @@ def nearest_neighbours(
     return queries.join(answers, "query_id")
 
 
+def _nearest_cells(table: DataFrame, pivots: pa.Table, n_cells: int, store: bool = False) -> DataFrame:
+    """Each row once for each ``cell`` of its nearest pivots, from ``probe_no`` 0 on.
+
+    With ``store`` the search is done once, and its result kept with each vector a single time.
+    """
+    search = model_udf(table.sparkSession, _Searcher(pivots, n_cells), _Searcher.search, _NEAREST)
+    listed = table.withColumn("_cells", search("vector")["point_id"])
+    listed = materialise(listed) if store else listed
+    return listed.selectExpr("* EXCEPT (_cells)", "posexplode(_cells) AS (probe_no, cell)")
+
+
 def _best(partial_results: DataFrame, k: int) -> DataFrame:
     candidates = partial_results.selectExpr("query_id", "inline(nearest)")
     best = top_rows(candidates, ["query_id"], ["distance", "point_id"], k, "rank_no")
@@ -98,8 +97,8 @@ def _search_cells(visits: DataFrame, members: DataFrame, k: int, settings: Searc
     grid = summarise(
         presence,
         ["cell"],
-        n_across=f"ceil(count_if(is_visit) / {settings.exact_rows})",
-        n_down=f"ceil(count_if(NOT is_visit) / {settings.exact_rows})",
+        n_across=f"ceil(count_if(is_visit) / {settings.task_rows})",
+        n_down=f"ceil(count_if(NOT is_visit) / {settings.task_rows})",
     )
     grid = broadcast_if_small(materialise(grid.where("n_across > 0 AND n_down > 0")))
     tiled_visits = visits.join(grid, "cell").selectExpr(
@@ -128,7 +127,7 @@ def _search_cells(visits: DataFrame, members: DataFrame, k: int, settings: Searc
     return _best(tiles.applyInArrow(search_tile, f"query_id bigint, nearest {_NEAREST}"), k)
 
 
-def _probes_needed(askers: DataFrame, members: DataFrame, pivots: DataFrame, k: int, settings: SearchSettings) -> int:
+def _probes_needed(askers: DataFrame, members: DataFrame, pivots: pa.Table, k: int, settings: SearchSettings) -> int:
     """How many of their nearest cells hold the wanted share of the true neighbours of sampled queries."""
     sample = draw(askers, _CALIBRATION_QUERIES, "calibration", ["query_id"]).drop("draw_no")
     shared = askers.sparkSession.sparkContext.broadcast(arrow_bounded(sample, _CALIBRATION_QUERIES).combine_chunks())
@@ -136,18 +135,19 @@ def _probes_needed(askers: DataFrame, members: DataFrame, pivots: DataFrame, k:
         return 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for own in rebatch(batches, settings.exact_rows):
+        for own in rebatch(batches, settings.task_rows):
             found = _Searcher(own, k).search(shared.value["vector"])
             yield from pa.table({"query_id": shared.value["query_id"], "nearest": found}).to_batches()
 
     # Naming each point by its cell makes the exact search return the cells of the true neighbours.
     by_cell = members.selectExpr("cell AS point_id", "vector")
-    truth = materialise(_best(by_cell.mapInArrow(scan, f"query_id bigint, nearest {_NEAREST}"), k).drop("rank_no"))
+    truth = _best(by_cell.mapInArrow(scan, f"query_id bigint, nearest {_NEAREST}"), k)
+    truth = materialise(truth.selectExpr("query_id", "point_id AS cell"))
     n_tried = 64
     while True:
-        probes = nearest_neighbours(sample, pivots, n_tried, settings)
-        needed = f"percentile_disc({settings.recall}) WITHIN GROUP (ORDER BY coalesce(rank_no, {n_tried + 1}))"
-        n_probes = int(summarise(truth.join(probes, ["query_id", "point_id"], "left"), [], n=needed).first().n)
+        probes = _nearest_cells(sample, pivots, n_tried)
+        needed = f"percentile_disc({settings.recall}) WITHIN GROUP (ORDER BY coalesce(probe_no, {n_tried}))"
+        n_probes = int(summarise(truth.join(probes, ["query_id", "cell"], "left"), [], n=needed).first().n) + 1
         if n_probes <= n_tried:
             return n_probes
         n_tried *= 8

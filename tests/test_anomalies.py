@@ -46,12 +46,16 @@ def test_nearest_is_exact_among_ties_and_huge_coordinates(points, k):
     np.testing.assert_allclose(distances, np.take_along_axis(everything, found, 1), rtol=1e-12)
 
 
-def test_attacks_get_their_true_nearest_normal_flows(spark, awkward_dir):
-    flows, features = clean_flows_of(awkward_dir)
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+def test_attacks_get_nearly_all_their_nearest_normal_flows(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    flows, features = clean_flows_of(data_dir)
     vectors = pd.DataFrame(standardised(features, features[flows.is_baseline]), flows.index)
-    found = anomalies.approx_normal_neighbours(spark, awkward_dir).toPandas().sort_values(["flow_id", "rank_no"])
+    found = anomalies.approx_normal_neighbours(spark, data_dir).toPandas().sort_values(["flow_id", "rank_no"])
     exact = all_distances(vectors[flows.label != "BENIGN"].to_numpy(), vectors[flows.is_baseline].to_numpy())
-    np.testing.assert_allclose(found.distance, np.sort(exact, axis=1)[:, :20].ravel(), atol=1e-9)
+    distances = found.distance.to_numpy().reshape(len(exact), 20)
+    assert (np.diff(distances) >= 0).all() and not found.duplicated(["flow_id", "neighbour_id"]).any()
+    assert (distances <= np.sort(exact, axis=1)[:, 19:20] + 1e-9).mean() >= 0.95
     named = vectors.loc[found.flow_id].to_numpy() - vectors.loc[found.neighbour_id].to_numpy()
     np.testing.assert_allclose(found.distance, np.linalg.norm(named, axis=1), atol=1e-9)
 
@@ -66,7 +70,7 @@ def test_search_by_cells_finds_nearly_all_neighbours(spark, data_dir):
         feature_frame(spark, queries).toDF("query_id", "vector"),
         feature_frame(spark, points).toDF("point_id", "vector"),
         20,
-        SearchSettings(exact_rows=400, cell_rows=40),
+        SearchSettings(task_rows=400),
     ).toPandas()
     assert (found.groupby("query_id").point_id.nunique().reindex(range(len(queries))) == 20).all()
     exact = all_distances(queries.astype(np.float64), points.astype(np.float64))

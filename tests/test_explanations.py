@@ -105,7 +105,7 @@ def test_exactly_the_uploaded_alerts_are_explained(spark, small_dir):
 
 
 def test_permutation_importance_matches_whole_table_shuffles(spark, data_dir, monkeypatch):
-    monkeypatch.setattr("flowsentry.models.permutation._BLOCK_ROWS", 700)
+    monkeypatch.setattr("flowsentry.models.permutation._STRETCH_ROWS", 700)
     flows, features = clean_flows_of(data_dir)
     model, rng = load_classifier(spark, data_dir, "binary"), np.random.default_rng(1)
     used = {node.feature for root in model.trees[1] for node in root.walk()}
