@@ -16,6 +16,8 @@ from flowsentry.session import build_session
 _OPTIONS = {
     "out_dir": {"help": "where the job writes; give the same folder again to resume"},
     "csv_dir": {"help": "a folder of CSV files to read instead of the table of lines"},
+    "upload_dir": {"help": "the folder of files to score, for a job whose --csv-dir holds captures"},
+    "quoted": {"action": "store_true", "help": "names and cells may stand in double quotes"},
     "model_dir": {"help": "a published bundle to use instead of the models in DATA_DIR"},
     "cuts_dir": {"help": "the folder 'cuts' that recalibrate_detector_cuts wrote, to use instead of the bundle's"},
     "budget_pct": {"type": float, "help": "the false-alarm budget whose cut marks anomalies"},
@@ -44,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", metavar="DATA_DIR", help="the folder of the input tables")
+        command.add_argument("data_dir", metavar="DATA_DIR", nargs="?", default=".", help="the folder of input tables")
         command.add_argument("--result", help="write the returned table to this new Parquet folder, not the screen")
         for option in inspect.signature(job).parameters:
             if option in _OPTIONS:

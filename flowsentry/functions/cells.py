@@ -10,6 +10,10 @@ BROKEN_DASHES = "\ufffd\u2013\u0096"
 # Stricter than a cast, which would also take Java's 12d, 1.0f and hexadecimal forms.
 _NUMBER = r"\A[ \t]*+[+-]?+(?:(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf(?:inity)?+))[ \t]*+\z"
 
+# A cell and the comma after it. Within quotes, a doubled quote stands for one.
+_QUOTED_TEXT = r'[ \t]*+"((?:[^"]++|"")*+)"[ \t]*+'
+_QUOTED_CELL = rf"((?:{_QUOTED_TEXT}(?=,))|[^,]*+),"
+
 # Windows-1252 is Latin-1 but for this range, whose five unassigned bytes keep their Latin-1 meaning.
 _LATIN_1_RANGE = "".join(chr(code) for code in range(0x80, 0xA0))
 _WINDOWS_RANGE = "".join(char.encode("latin-1").decode("cp1252", "ignore") or char for char in _LATIN_1_RANGE)
@@ -27,6 +31,15 @@ def from_windows_1252(content: str) -> str:
     return f"translate(decode({content}, 'ISO-8859-1'), {literal(_LATIN_1_RANGE)}, {literal(_WINDOWS_RANGE)})"
 
 
+def cells_of(line: str, quoted: bool) -> str:
+    """The cells of a line. With ``quoted``, those in double quotes may hold commas and lose the quotes."""
+    if not quoted:
+        return f"split({line}, ',')"
+    whole = literal(rf"\A{_QUOTED_TEXT}\z")
+    bare = f"""IF(cell RLIKE {whole}, replace(regexp_extract(cell, {whole}), '""', '"'), cell)"""
+    return f"transform(regexp_extract_all({line} || ',', {literal(_QUOTED_CELL)}), cell -> {bare})"
+
+
 def trimmed(text: str) -> str:
     return f"btrim({text}, ' \\t')"
 

@@ -1,7 +1,7 @@
 """The three models that score a flow, published and loaded together.
 
-A bundle is a folder with the tables model_nodes, model_features and detector_cuts, so that any
-Parquet reader can inspect it and no code is unpickled to load it.
+A bundle is a folder with the tables model_nodes, model_features, detector_cuts and raw_layout, so
+that any Parquet reader can inspect it, no code is unpickled to load it, and scoring needs nothing else.
 """
 
 import platform
@@ -18,6 +18,7 @@ from flowsentry.models.scaling import Scaling
 from flowsentry.models.trees import BoostedTrees, node_table, read_trees
 from flowsentry.operators.detection import Cuts
 from flowsentry.operators.frames import collect_bounded, extend
+from flowsentry.operators.raw_layout import RawLayout
 from flowsentry.operators.score_log import decide
 from flowsentry.operators.vectors import as_matrix, as_vectors, model_udf
 from flowsentry.schema import FEATURES, GUARD_THRESHOLD, GUARDED_CLASS, SEED
@@ -48,12 +49,14 @@ class ModelBundle:
             read_cuts(spark, cuts_dir or folder),
         )
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the bundle, with its metadata, to a folder that doesn't hold one yet."""
+    def save(self, spark: SparkSession, folder: str, layout: RawLayout) -> None:
+        """Write the bundle, with the header that it expects and its metadata, to a folder that doesn't hold one yet."""
         trees = [*self.multiclass.to_named(), *self.binary.to_named(), *self.forest.to_named()]
-        _save_tables(folder, model_nodes=node_table(spark, trees), **_detector_tables(spark, self.forest, self.cuts))
+        detector = _detector_tables(spark, self.forest, self.cuts)
+        _save_tables(folder, model_nodes=node_table(spark, trees), raw_layout=layout.to_table(spark), **detector)
         metadata = {
             "features": FEATURES,
+            "required_names": layout.required_names,
             "classes": self.multiclass.classes,
             "guarded_class": GUARDED_CLASS,
             "guard_threshold": GUARD_THRESHOLD,

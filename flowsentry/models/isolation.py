@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from flowsentry.functions.sql import literal
 from flowsentry.models.scaling import Scaling
 from flowsentry.models.trees import NamedTree, Node
-from flowsentry.operators.frames import collect_bounded, extend, small_table
+from flowsentry.operators.detection import Cuts, calibrate, detector_scores
+from flowsentry.operators.frames import collect_bounded, extend, materialise, small_table
 from flowsentry.operators.sampling import draw
 from flowsentry.operators.vectors import as_matrix, model_udf
 from flowsentry.schema import SEED
@@ -62,6 +63,26 @@ class IsolationForest:
         return extend(flows.withColumn("mean_path", paths("features")), forest_score=FOREST_SCORE)
 
 
+def score_by_group(flows: DataFrame, group: str, forests: Mapping[str, IsolationForest]) -> DataFrame:
+    """Add mean_path and forest_score, each flow's from the forest that its column ``group`` names."""
+
+    def mean_paths(own: Mapping[str, IsolationForest], features: pa.Array, groups: pa.Array) -> pa.Array:
+        matrix, names, paths = as_matrix(features), groups.to_numpy(zero_copy_only=False), np.empty(len(groups))
+        for name in set(names):
+            paths[names == name] = own[name].mean_paths(matrix[names == name])
+        return pa.array(paths)
+
+    paths = model_udf(flows.sparkSession, dict(forests), mean_paths, "double")
+    return extend(flows.withColumn("mean_path", paths("features", group)), forest_score=FOREST_SCORE)
+
+
+def fit_detector(baseline: DataFrame) -> tuple[IsolationForest, Cuts]:
+    """A forest of normal flows, and its cuts at the quantiles of their own scores."""
+    forest = fit_isolation_forest(baseline)
+    scores = materialise(detector_scores(forest.score(baseline.select("features")), ["forest"]))
+    return forest, Cuts.from_table(calibrate(scores, ["forest"]))
+
+
 def expected_path(n_rows: int) -> float:
     """The mean depth at which random splits isolate one of ``n_rows`` rows."""
     if n_rows <= 2:

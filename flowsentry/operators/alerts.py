@@ -47,6 +47,11 @@ def result_table(decided: DataFrame, ids: Sequence[str], cut: float | None) -> D
     )
 
 
+def with_cut(results: DataFrame, cut: float | None) -> DataFrame:
+    """A result table with its anomalies marked by another cut."""
+    return extend(results.drop("anomalous"), anomalous=under_cut(cut))
+
+
 def filter_alerts(results: DataFrame, filters: Sequence[AlertFilter]) -> DataFrame:
     """One row per filter (filter_name) and line of the result table that passes it."""
     names = array(f"IF({item.condition()}, {literal(item.name)}, NULL)" for item in filters)

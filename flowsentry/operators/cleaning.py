@@ -47,6 +47,17 @@ def assess_first_copies(flows: DataFrame) -> DataFrame:
     return extend(first_copies(flows, MEASURES).drop(*DIGEST), outcome=OUTCOME)
 
 
+def assess_features(flows: DataFrame) -> DataFrame:
+    """As ``assess_first_copies``, with ``features`` instead of the measures, and with n_copies."""
+    return first_copies(flows, [f"{feature_vector()} AS features", f"{OUTCOME} AS outcome"], n_copies="count(*)")
+
+
+def count_outcomes(assessed: DataFrame) -> DataFrame:
+    """The rows with each outcome, 'duplicate' included, given ``assess_features``."""
+    rows = assessed.selectExpr("stack(2, outcome, 1L, 'duplicate', n_copies - 1) AS (outcome, n)")
+    return summarise(rows, ["outcome"], n_rows="sum(n)")
+
+
 def account_for_rows(flows: DataFrame, assessed: DataFrame) -> DataFrame:
     """Every row's outcome, given ``assess_first_copies``, and the recoded windows of those kept."""
     values = recoded({name: name for name in INDICATORS})

@@ -1,16 +1,17 @@
 """Many CSV files, each with its own header and encoding, held as one table of lines.
 
 Spark's CSV reader applies one header to all files, hides ragged rows and doesn't number rows, so
-flow files are split here. Every comma separates cells; the flow meter quotes nothing.
+flow files are split here. The flow meter quotes nothing, so by default every comma separates cells.
+In ``quoted`` files a cell may stand in double quotes and hold commas, but no line break.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from flowsentry.functions.cells import cell_as_bigint, cell_number, from_windows_1252, line_content, tidied
+from flowsentry.functions.cells import cell_as_bigint, cell_number, cells_of, from_windows_1252, line_content, tidied
 from flowsentry.functions.sql import literal, once, over
-from flowsentry.operators.frames import extend, materialise, summarise
+from flowsentry.operators.frames import broadcast_if_small, extend, materialise, summarise
 
 PAGE_LINES = 65_536
 
@@ -18,29 +19,46 @@ _PLAIN_DECIMALS = r"\A[0-9.-]*+\z"
 
 
 class CsvFiles:
-    """The headers and data rows of the files in ``lines``: (``key``, line_no, raw_line binary).
+    """The headers and data rows of files that are told apart by the column ``key``.
 
     A file's first non-blank line is its header; later non-blank lines are its rows. The unit of
-    work is a page of consecutive line numbers, so one huge file spreads over the whole cluster.
-    A first pass sums up each page, which gives every page its header and its first row number.
+    work is a page of consecutive lines, so one huge file spreads over the whole cluster. A first
+    pass sums up each page, which gives every page its header and its first row number.
     """
 
-    def __init__(self, lines: DataFrame, key: str):
-        self.key = key
-        paged = lines.selectExpr(
-            key, "line_no", f"line_no DIV {PAGE_LINES} AS page", f"{line_content('raw_line')} AS content"
-        )
+    def __init__(self, paged: DataFrame, key: str, quoted: bool, is_in_order: bool):
+        self.key, self._quoted, self._is_in_order = key, quoted, is_in_order
         # replace() and trim() work on bytes, so they are safe before the encoding is known.
-        self._lines = extend(paged, filled="coalesce(trim(replace(string(content), '\\t', ' ')) <> '', false)")
+        self._lines = extend(
+            extend(paged, content=line_content("raw_line")),
+            filled="coalesce(trim(replace(string(content), '\\t', ' ')) <> '', false)",
+        )
+        if is_in_order:
+            # The counter advances only when it is asked, so filled lines get consecutive numbers.
+            self._lines = extend(self._lines, line_no="IF(filled, monotonically_increasing_id(), NULL)")
         self._pages = materialise(self._describe_pages())
 
+    @classmethod
+    def of_lines(cls, lines: DataFrame, key: str, quoted: bool = False) -> "CsvFiles":
+        """From rows of ``key``, line_no and raw_line in any order, which are shuffled by page to number them."""
+        return cls(extend(lines, page=f"line_no DIV {PAGE_LINES}", is_skipped="false"), key, quoted, False)
+
+    @classmethod
+    def of_splits(cls, lines: DataFrame, key: str, quoted: bool = False) -> "CsvFiles":
+        """From a scan of ``key``, split_start, raw_line and is_skipped, whose partitions never change.
+
+        Its lines are in order within each split, so they are numbered and parsed where they are read.
+        """
+        return cls(extend(lines, page="split_start"), key, quoted, True)
+
     def headers(self) -> DataFrame:
         """One row per file.
 
         Columns: the key; raw_names and names, the header as written and tidied, empty without one;
-        is_utf8; n_rows; n_blank_lines; and most_cells, the width of the widest line.
+        is_utf8; is_skipped; n_rows; n_blank_lines; and most_cells, the width of the widest line.
         """
-        return _with_names(self._pages.where("is_first_page")).drop("page", "is_first_page", "lines_before")
+        firsts = self._with_names(self._pages.where("is_first_page"))
+        return firsts.drop("page", "is_first_page", "first_line_no", "lines_before")
 
     def rows(self, names: Sequence[str], files_where: str = "true") -> DataFrame:
         """The data rows of the files whose ``headers`` row meets a condition.
@@ -55,32 +73,51 @@ class CsvFiles:
             f"(name, nth) -> IF(nth = 0, int(array_position(names, name)) - 1, get({places_of}, nth)))"
         )
         page = [self.key, "page"]
-        pages = _with_names(self._pages).where(files_where)
-        pages = pages.selectExpr(*page, "lines_before", "is_utf8", "size(names) AS width", f"{places} AS places")
-        numbered = extend(self._lines.where("filled"), line_in_page=f"row_number() {over(page, ['line_no'])}")
-        rows = extend(numbered.join(pages, page), row_no="lines_before + line_in_page - 1").where("row_no > 0")
+        pages = self._with_names(self._pages).where(files_where)
+        pages = pages.selectExpr(
+            *page, "first_line_no", "lines_before", "is_utf8", "size(names) AS width", f"{places} AS places"
+        )
+        filled = self._lines.where("filled")
+        if self._is_in_order:
+            numbered = extend(filled.join(broadcast_if_small(pages), page), line_in_page="line_no - first_line_no + 1")
+        else:
+            numbered = extend(filled, line_in_page=f"row_number() {over(page, ['line_no'])}").join(pages, page)
+        rows = extend(numbered, row_no="lines_before + line_in_page - 1").where("row_no > 0")
         text = f"IF(is_utf8, string(content), {from_windows_1252('content')})"
-        return extend(rows, line=once(f"split({text}, ',')")).selectExpr(
+        return extend(rows, line=once(cells_of(text, self._quoted))).selectExpr(
             self.key,
             "row_no",
             "size(line) <> width AS is_ragged",
             f"{once('transform(places, place -> get(line, place))')} AS cells",
         )
 
+    def _with_names(self, pages: DataFrame) -> DataFrame:
+        text = f"IF(is_utf8, string(header), {from_windows_1252('header')})"
+        split = extend(pages, raw_names=once(f"coalesce({cells_of(text, self._quoted)}, array())")).drop("header")
+        return extend(split, names=once(f"transform(raw_names, raw_name -> {tidied('raw_name')})"))
+
     def _describe_pages(self) -> DataFrame:
+        if self._quoted:
+            n_commas = f"size({cells_of("decode(content, 'ISO-8859-1')", quoted=True)}) - 1"
+        else:
+            n_commas = "length(content) - octet_length(replace(string(content), ','))"
         pages = summarise(
             self._lines,
             [self.key, "page"],
             n_filled="count_if(filled)",
             n_blank="count_if(NOT filled)",
             all_utf8="bool_and(is_valid_utf8(string(content)) IS NOT FALSE)",
-            most_commas="max(length(content) - octet_length(replace(string(content), ',')))",
+            most_commas=f"max({n_commas})",
+            is_skipped="bool_or(is_skipped)",
+            first_line_no="min(line_no)",
             first_line="min_by(content, line_no) FILTER (WHERE filled)",
         )
         file, so_far = over([self.key]), over([self.key], ["page"])
         return pages.selectExpr(
             self.key,
             "page",
+            "is_skipped",
+            "first_line_no",
             f"count(*) {so_far} = 1 AS is_first_page",
             f"sum(n_filled) {so_far} - n_filled AS lines_before",
             f"min_by(first_line, IF(n_filled > 0, page, NULL)) {file} AS header",
@@ -112,9 +149,3 @@ def _converted(rows: DataFrame, cells: str, name: str, sql_type: str, one_by_one
     cast = extend(rows, _cast=once(f"IF({is_plain}, try_cast({cells} AS ARRAY<{sql_type}>), NULL)"))
     converted = f"IF(forall(_cast, value -> value IS NOT NULL), _cast, {one_by_one})"
     return extend(cast, **{name: once(converted)}).drop("_cast")
-
-
-def _with_names(pages: DataFrame) -> DataFrame:
-    text = f"IF(is_utf8, string(header), {from_windows_1252('header')})"
-    split = extend(pages, raw_names=once(f"coalesce(split({text}, ','), array())")).drop("header")
-    return extend(split, names=once(f"transform(raw_names, raw_name -> {tidied('raw_name')})"))

@@ -13,6 +13,7 @@ from flowsentry.operators.quantiles import exact_quantiles
 from flowsentry.schema import BUDGETS, DEFAULT_BUDGET
 
 ALL_ATTACKS = "ALL ATTACKS"
+DETECTORS = ("forest", "lof")
 
 _CUT_KEY = "detector string, budget_pct double"
 
@@ -99,3 +100,32 @@ def false_alarms(scored: DataFrame, cuts: Cuts, label: str, by: str = "source_fi
     return counts.selectExpr(
         "detector", "budget_pct", by, "n_scored AS n_normal", "n_flagged", "n_flagged / n_scored AS false_alarm_rate"
     )
+
+
+def budget_pivot(scored: DataFrame, cuts: Cuts, label: str) -> DataFrame:
+    """Per detector, the recall by attack and the false-alarm rate by file, with a column for each budget.
+
+    One aggregation serves both detectors and both metrics. A budget without a stored cut gives null.
+    """
+
+    def share(detector: str, budget: float) -> str:
+        cut, score = cuts.scores.get((detector, budget)), f"{detector}_score"
+        return "double(NULL)" if cut is None else f"try_divide(count_if({under_cut(cut, score)}), count({score}))"
+
+    def group(metric: str, name: str) -> str:
+        return struct(metric=literal(metric), group_name=name)
+
+    of_normal = array([group("false_alarm_rate", "source_file")])
+    of_attack = array([group("recall", label), group("recall", literal(ALL_ATTACKS))])
+    rows = array(
+        struct(
+            detector=literal(detector),
+            n_flows=f"count({detector}_score)",
+            **{f"budget_{budget:g}".replace(".", "_"): share(detector, budget) for budget in BUDGETS},
+        )
+        for detector in DETECTORS
+    )
+    grouped = scored.selectExpr("*", f"inline(IF({is_normal(label)}, {of_normal}, {of_attack}))")
+    keys = ["metric", "group_name"]
+    pivot = summarise(grouped, keys, rows=rows).selectExpr(*keys, "inline(rows)")
+    return pivot.where("n_flows > 0").selectExpr("detector", "* EXCEPT (detector)")

@@ -54,6 +54,25 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def matching_rows(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose keys occur in the materialised ``wanted``.
+
+    The range of the first key reaches the scan, which skips what lies outside it. Unless the wanted
+    keys are very many, they are broadcast and the stored table is not shuffled.
+    """
+    n_rows, low, high = summarise(wanted, [], n="count(*)", low=f"min({keys[0]})", high=f"max({keys[0]})").first()
+    own = wanted.select(*keys)
+    # Python's naive times would be read in the session's zone, so only whole numbers are pushed down.
+    in_range = stored.where(F.col(keys[0]).between(low, high)) if isinstance(low, int) else stored
+    return in_range.join(F.broadcast(own) if n_rows <= MAX_BROADCAST_ROWS else own, list(keys), "left_semi")
+
+
+def with_fixed_partitions(scan: DataFrame) -> DataFrame:
+    """A scan that splits its files alike on every use, whatever becomes of the cluster's size and settings."""
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
 def with_group_size(table: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key. Unlike a window, this leaves the rows in place."""
     return table.join(broadcast_if_small(materialise(summarise(table, [key], **{name: "count(*)"}))), key)

@@ -3,6 +3,8 @@
 ``reviewed`` is the result of ``score_log.reviewed_flows``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from flowsentry.functions.decisions import under_cut
@@ -27,7 +29,7 @@ _KERNEL_REACH = 39
 
 def scorecard(reviewed: DataFrame) -> DataFrame:
     """Support, recall, precision and average precision of every class; needs ``class_probs``."""
-    known = materialise(_with_classes(reviewed).select("true_class", "predicted_class", "class_probs"))
+    known = materialise(with_classes(reviewed).select("true_class", "predicted_class", "class_probs"))
     scores = metrics.class_scores(metrics.confusion(known, []), [])
     ranking = curves.average_precision(curves.one_against_rest(known, []), ["class_name"]).drop("support")
     classes = small_table(reviewed.sparkSession, [(name,) for name in CLASSES], "class_name string")
@@ -68,7 +70,7 @@ def release_gates(reviewed: DataFrame, cut: float | None) -> DataFrame:
 
     shares = [share("false_alarm_rate", is_normal("true_label"), is_attack("assigned_class"))]
     shares += [share(label, f"true_label = {literal(label)}", "anomalous") for label in STRUCTURALLY_RARE]
-    quality = metrics.macro_f1(_with_classes(counts), []).selectExpr("'macro_f1'", "n_scored", "macro_f1")
+    quality = metrics.macro_f1(with_classes(counts), []).selectExpr("'macro_f1'", "n_scored", "macro_f1")
     passed = f"""
         CASE gate WHEN 'false_alarm_rate' THEN measured <= {literal(MAX_FALSE_ALARM_RATE)}
                   WHEN 'macro_f1' THEN measured >= {literal(MIN_MACRO_F1)}
@@ -160,7 +162,7 @@ def score_density(reviewed: DataFrame, min_flows: int = 5) -> DataFrame:
     )
 
 
-def _with_classes(reviewed: DataFrame) -> DataFrame:
+def with_classes(reviewed: DataFrame, label: str = "true_label", classes: Sequence[str] = CLASSES) -> DataFrame:
     """Add true_class and predicted_class, keeping the truths that the attack-type model knows."""
-    classified = extend(reviewed, true_class=class_of("true_label"), predicted_class="assigned_class")
-    return classified.where(is_in("true_class", CLASSES))
+    classified = extend(reviewed, true_class=class_of(label), predicted_class="assigned_class")
+    return classified.where(is_in("true_class", classes))

@@ -1,15 +1,33 @@
 """The flow meter's raw CSV layout, and flows written back in it."""
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from flowsentry.schema import FLOAT_MEASURES
+from flowsentry.operators.frames import small_table
+from flowsentry.schema import FEATURE_MEASURES, FLOAT_MEASURES, TABLE_SCHEMAS
 
 LABEL_NAME = "Label"
 # The flow meter writes this column twice.
 REPEATED_NAME = "Fwd Header Length"
+# The flow meter's header. A measure's column in flows is its name in lower case, with _ between words.
+_STANDARD_HEADER = """
+    Destination Port, Flow Duration, Total Fwd Packets, Total Backward Packets, Total Length of Fwd Packets,
+    Total Length of Bwd Packets, Fwd Packet Length Max, Fwd Packet Length Min, Fwd Packet Length Mean,
+    Fwd Packet Length Std, Bwd Packet Length Max, Bwd Packet Length Min, Bwd Packet Length Mean,
+    Bwd Packet Length Std, Flow Bytes/s, Flow Packets/s, Flow IAT Mean, Flow IAT Std, Flow IAT Max, Flow IAT Min,
+    Fwd IAT Total, Fwd IAT Mean, Fwd IAT Std, Fwd IAT Max, Fwd IAT Min, Bwd IAT Total, Bwd IAT Mean, Bwd IAT Std,
+    Bwd IAT Max, Bwd IAT Min, Fwd PSH Flags, const_1, Fwd URG Flags, const_2, Fwd Header Length, Bwd Header Length,
+    Fwd Packets/s, Bwd Packets/s, Min Packet Length, Max Packet Length, Packet Length Mean, Packet Length Std,
+    Packet Length Variance, FIN Flag Count, SYN Flag Count, RST Flag Count, PSH Flag Count, ACK Flag Count,
+    URG Flag Count, CWE Flag Count, ECE Flag Count, Down/Up Ratio, Average Packet Size, Avg Fwd Segment Size,
+    Avg Bwd Segment Size, Fwd Header Length, const_3, const_4, const_5, const_6, const_7, const_8,
+    Subflow Fwd Packets, Subflow Fwd Bytes, Subflow Bwd Packets, Subflow Bwd Bytes, Init_Win_bytes_forward,
+    Init_Win_bytes_backward, act_data_pkt_fwd, min_seg_size_forward, Active Mean, Active Std, Active Max,
+    Active Min, Idle Mean, Idle Std, Idle Max, Idle Min, Label
+"""
 
 
 class RawColumn(NamedTuple):
@@ -26,6 +44,20 @@ class RawLayout:
 
     columns: tuple[RawColumn, ...]
 
+    @classmethod
+    def standard(cls) -> "RawLayout":
+        names = [name.strip() for name in _STANDARD_HEADER.split(",")]
+        return cls(tuple(RawColumn(name, name, re.sub(r"\W", "_", name.lower())) for name in names))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        rows = [(column_no, column.raw_name, column.field) for column_no, column in enumerate(self.columns, 1)]
+        return small_table(spark, rows, TABLE_SCHEMAS["raw_layout"])
+
+    @property
+    def required_names(self) -> list[str]:
+        """The header names that a file needs in order to be scored."""
+        return [self.name_of(measure) for measure in FEATURE_MEASURES]
+
     @property
     def measure_columns(self) -> list[RawColumn]:
         return [column for column in self.columns if column.field != "label"]

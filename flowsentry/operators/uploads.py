@@ -19,9 +19,10 @@ MISSING_EXAMPLES = 8
 EXCLUDED_EXAMPLES = 10
 
 _IS_VALID = f"forall(numbers, number -> ({is_finite('number')}) IS TRUE)"
-_HAS_ROWS = "status NOT IN ('empty', 'unreadable', 'no_rows')"
+_HAS_ROWS = "status NOT IN ('skipped', 'empty', 'unreadable', 'no_rows')"
 # In the order in which a user reads them: finding, severity, amount, and when it applies.
 _FINDINGS = (
+    ("skipped", "error", "0", "status = 'skipped'"),
     ("empty", "error", "0", "status = 'empty'"),
     ("unreadable", "error", "0", "status = 'unreadable'"),
     ("no_rows", "error", "0", "status = 'no_rows'"),
@@ -37,15 +38,15 @@ _FINDINGS = (
 
 
 class Uploads:
-    """Uploaded files, given as (upload_id, line_no, line_text). A bad file never affects another."""
+    """Uploaded files, told apart by upload_id. A bad file never affects another."""
 
-    def __init__(self, lines: DataFrame, layout: RawLayout):
-        raw_lines = lines.selectExpr("upload_id", "line_no", "binary(line_text) AS raw_line")
-        self._files = CsvFiles(raw_lines, "upload_id")
-        self._required = [layout.name_of(measure) for measure in FEATURE_MEASURES]
+    def __init__(self, files: CsvFiles, layout: RawLayout):
+        self._files = files
+        self._required = layout.required_names
         self._missing = f"array_except({literal(self._required)}, names)"
         self._blocker = f"""
-            CASE WHEN size(names) = 0 THEN 'empty'
+            CASE WHEN is_skipped THEN 'skipped'
+                 WHEN size(names) = 0 THEN 'empty'
                  WHEN most_cells > size(names) THEN 'unreadable'
                  WHEN n_rows = 0 THEN 'no_rows'
                  WHEN size({self._missing}) > 0 THEN 'missing_columns' END"""

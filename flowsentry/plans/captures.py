@@ -1,42 +1,46 @@
-"""Jobs over newly arrived capture files. ``csv_dir`` names a folder to read instead of capture_lines."""
+"""Jobs over newly arrived capture files.
+
+``csv_dir`` names a folder of files to read instead of capture_lines, whose cells may be ``quoted``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.functions.measures import DIGEST
 from flowsentry.operators import captures, merging
-from flowsentry.operators.csv_files import CsvFiles
 from flowsentry.operators.frames import extend, summarise
-from flowsentry.sources.csv_folder import read_capture_lines
+from flowsentry.sources.csv_folder import read_captures
 from flowsentry.sources.tables import read_raw_layout, read_table
 from flowsentry.sources.upsert_table import UpsertTable
 from flowsentry.sources.workspace import Workspace
 
 
-def capture_file_audit(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def capture_file_audit(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, quoted: bool = False
+) -> DataFrame:
     """Check each capture file before loading: encoding, header, ragged rows and the repeated column."""
-    return captures.audit(_capture_files(spark, data_dir, csv_dir))
+    return captures.audit(read_captures(spark, data_dir, csv_dir, quoted))
 
 
-def label_spellings(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def label_spellings(spark: SparkSession, data_dir: str, csv_dir: str | None = None, quoted: bool = False) -> DataFrame:
     """Show every spelling of a label in the capture files and the clean label that it becomes."""
-    return captures.label_spellings(_capture_files(spark, data_dir, csv_dir))
+    return captures.label_spellings(read_captures(spark, data_dir, csv_dir, quoted))
 
 
 def consolidate_captures(
-    spark: SparkSession, data_dir: str, csv_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, strict: bool = False, quoted: bool = False
 ) -> DataFrame:
     """Parse all capture files into one table of flows, dropping no row.
 
     Of a repeated column the first counts. With ``strict``, a repeat that differs is an error.
     """
-    files = _capture_files(spark, data_dir, csv_dir)
+    files = read_captures(spark, data_dir, csv_dir, quoted)
     if strict:
         captures.assert_true_copies(files)
     return captures.consolidate(files, read_raw_layout(spark, data_dir))
 
 
 def merge_new_captures(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None, quoted: bool = False
 ) -> DataFrame:
     """Upsert new capture files into the table of clean records, and count its records by origin.
 
@@ -46,7 +50,7 @@ def merge_new_captures(
     table = UpsertTable(Workspace.open(spark, "merge_new_captures", out_dir).section("records"), DIGEST)
     flows = read_table(spark, data_dir, "flows")
     table.upsert(0, lambda: extend(merging.distinct_records(flows), loaded_file="source_file"))
-    arrived = captures.typed_rows(_capture_files(spark, data_dir, csv_dir), read_raw_layout(spark, data_dir))
+    arrived = captures.typed_rows(read_captures(spark, data_dir, csv_dir, quoted), read_raw_layout(spark, data_dir))
     arrived = arrived.withColumnRenamed("row_no", "flow_id")
     table.upsert(table.latest_version() + 1, lambda: merging.inserted_or_moved(arrived, table.lookup))
     return summarise(
@@ -56,7 +60,3 @@ def merge_new_captures(
         n_inserted="count_if(loaded_file IS NULL)",
         n_moved="count_if(loaded_file <> source_file)",
     )
-
-
-def _capture_files(spark: SparkSession, data_dir: str, csv_dir: str | None) -> CsvFiles:
-    return CsvFiles(read_capture_lines(spark, data_dir, csv_dir), "source_file")

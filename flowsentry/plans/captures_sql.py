@@ -25,7 +25,7 @@ def _measure(name: str) -> str:
     return f"max({typed}) FILTER (field_name = '{name}') AS {name}"
 
 
-_CONSOLIDATED = f"""{_CAPTURES}, places AS (
+CONSOLIDATED = f"""{_CAPTURES}, places AS (
     SELECT file, field.field_name, list_position(names, field.name) AS place
     FROM (SELECT *, unnest((SELECT list(DISTINCT {{field_name: field_name, name: {tidy("raw_name")}}}) FROM raw_layout))
                         AS field
@@ -37,7 +37,7 @@ _CONSOLIDATED = f"""{_CAPTURES}, places AS (
           FROM data_rows JOIN places USING (file))
     GROUP BY file, row_no)"""
 
-CONSOLIDATE_CAPTURES = f"WITH {_CONSOLIDATED} SELECT * FROM consolidated"
+CONSOLIDATE_CAPTURES = f"WITH {CONSOLIDATED} SELECT * FROM consolidated"
 
 CAPTURE_FILE_AUDIT = f"""
 WITH {_CAPTURES}, described AS (
@@ -61,7 +61,7 @@ GROUP BY raw_label
 """
 
 MERGE_NEW_CAPTURES = f"""
-WITH {CLEAN}, {_CONSOLIDATED}, merged AS (
+WITH {CLEAN}, {CONSOLIDATED}, merged AS (
     SELECT min(source_file) AS final_file, min(source_file) FILTER (is_old) AS old_file, label
     FROM (SELECT *, true AS is_old FROM clean
           UNION ALL BY NAME SELECT * FROM consolidated WHERE {IS_COMPLETE} AND flow_duration >= 0)

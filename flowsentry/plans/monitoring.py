@@ -62,6 +62,11 @@ def detector_false_alarms_by_file(spark: SparkSession, data_dir: str) -> DataFra
     return detection.false_alarms(read_reviewed_flows(spark, data_dir), read_cuts(spark, data_dir), "true_label")
 
 
+def detector_budget_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the budgets side by side for both detectors, with attacks caught and false alarms, to choose one."""
+    return detection.budget_pivot(read_reviewed_flows(spark, data_dir), read_cuts(spark, data_dir), "true_label")
+
+
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the forest's false alarms by day section, how far each is over budget, and the worst."""
     sections = read_table(spark, data_dir, "day_sections")

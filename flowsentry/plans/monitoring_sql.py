@@ -134,3 +134,14 @@ SELECT flow_date, count(*) FILTER (normal) AS n_normal, count(*) FILTER (NOT nor
        if(rolling_cut IS NULL, NULL, count(*) FILTER (NOT normal AND forest_score < rolling_cut)) AS caught_rolling
 FROM dated JOIN cuts USING (flow_date) GROUP BY flow_date, rolling_cut
 """
+
+DETECTOR_BUDGET_PIVOT = f"""
+SELECT detector, metric, group_name, n_flows, max(share) FILTER (budget_pct = 0.5) AS budget_0_5,
+       max(share) FILTER (budget_pct = 1) AS budget_1, max(share) FILTER (budget_pct = 2) AS budget_2
+FROM (SELECT detector, 'recall' AS metric, true_label AS group_name, n_flows, budget_pct, recall AS share
+      FROM ({DETECTOR_RECALL_BY_ATTACK})
+      UNION ALL
+      SELECT detector, 'false_alarm_rate', source_file, n_normal, budget_pct, false_alarm_rate
+      FROM ({DETECTOR_FALSE_ALARMS_BY_FILE}))
+GROUP BY ALL
+"""

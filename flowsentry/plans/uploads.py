@@ -1,42 +1,64 @@
-"""Jobs that validate and score uploaded flow files.
+"""Jobs that validate, score and triage uploaded flow files.
 
-``csv_dir`` names a folder of files to read instead of upload_lines, ``model_dir`` a published bundle
-to use instead of the models among the input tables, and ``cuts_dir`` the output of a recalibration.
+``csv_dir`` names a folder of files to read instead of upload_lines, whose cells may be ``quoted``.
+``model_dir`` names a published bundle to use instead of the models and header among the input tables,
+and ``cuts_dir`` the output of a recalibration.
 """
 
 import logging
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.models.bundle import ModelBundle, load_classifier
 from flowsentry.models.explanation import explain_alerts, top_reasons
 from flowsentry.operators import alerts
-from flowsentry.operators.frames import materialise, summarise
+from flowsentry.operators.alerts import AlertFilter
+from flowsentry.operators.detection import Cuts
+from flowsentry.operators.frames import materialise, summarise, union_all
 from flowsentry.operators.uploads import UPLOADED_FLOW, Uploads
 from flowsentry.schema import DEFAULT_BUDGET
 from flowsentry.session import run_concurrently
-from flowsentry.sources.csv_folder import read_upload_lines
-from flowsentry.sources.tables import read_plain_names, read_raw_layout
-from flowsentry.sources.workspace import Workspace
+from flowsentry.sources.csv_folder import input_state, read_uploads
+from flowsentry.sources.exports import export_results
+from flowsentry.sources.tables import read_cuts, read_plain_names, read_raw_layout
+from flowsentry.sources.workspace import Report, Workspace
 
 log = logging.getLogger(__name__)
 
+# Each filter with the false-alarm budget whose cut marks its anomalies.
+TRIAGE_FILTERS = (
+    (AlertFilter("all"), 1.0),
+    (AlertFilter("sure_quiet", ("DoS Hulk", "PortScan"), min_confidence=0.9, anomalous=False), 1.0),
+    (AlertFilter("odd", anomalous=True), 2.0),
+)
 
-def validate_uploads(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+
+class ScoredUploads(NamedTuple):
+    """Where some uploads were scored, their stored result table, and the cuts of the models used."""
+
+    workspace: Workspace
+    results: DataFrame
+    cuts: Cuts
+
+
+def validate_uploads(spark: SparkSession, data_dir: str, csv_dir: str | None = None, quoted: bool = False) -> DataFrame:
     """Say of every upload whether it can be scored, and which columns and rows cannot."""
-    uploads = _uploads(spark, data_dir, csv_dir)
+    uploads = _uploads(spark, data_dir, csv_dir, quoted)
     return uploads.validation(materialise(uploads.checked_rows().drop("features")))
 
 
-def upload_findings(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def upload_findings(spark: SparkSession, data_dir: str, csv_dir: str | None = None, quoted: bool = False) -> DataFrame:
     """List, in order, the errors, warnings and notices that a user gets about each upload."""
-    uploads = _uploads(spark, data_dir, csv_dir)
+    uploads = _uploads(spark, data_dir, csv_dir, quoted)
     return uploads.findings(uploads.checked_rows())
 
 
-def upload_bad_cells(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def upload_bad_cells(spark: SparkSession, data_dir: str, csv_dir: str | None = None, quoted: bool = False) -> DataFrame:
     """Point users to every cell that got a row of their upload excluded from scoring."""
-    return _uploads(spark, data_dir, csv_dir).bad_cells()
+    return _uploads(spark, data_dir, csv_dir, quoted).bad_cells()
 
 
 def score_uploads(
@@ -47,23 +69,93 @@ def score_uploads(
     model_dir: str | None = None,
     cuts_dir: str | None = None,
     budget_pct: float = DEFAULT_BUDGET,
+    quoted: bool = False,
 ) -> DataFrame:
     """Give each usable uploaded flow an attack type, an attack probability and an anomaly score.
 
-    Blocked files and excluded rows never stop the job. They are stored in the table validation,
-    and upload_log holds the flows and alerts of each upload.
+    Blocked files and excluded rows never stop the job. They are stored in the table validation, and
+    upload_log holds the flows and alerts of each upload. Stored scores are reused while the files
+    stay the same; after a change to them, the same ``out_dir`` is refused.
     """
-    folders = {"data_dir": data_dir, "csv_dir": csv_dir, "model_dir": model_dir, "cuts_dir": cuts_dir}
-    workspace = Workspace.open(spark, "score_uploads", out_dir, budget_pct=budget_pct, **folders)
-    uploads, bundle = run_concurrently(
+    scored = store_scores("score_uploads", spark, data_dir, out_dir, csv_dir, model_dir, cuts_dir, quoted)
+    return alerts.with_cut(scored.results, scored.cuts.forest(budget_pct))
+
+
+def triage_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    csv_dir: str | None = None,
+    model_dir: str | None = None,
+    cuts_dir: str | None = None,
+    quoted: bool = False,
+    filters: Sequence[tuple[AlertFilter, float]] = TRIAGE_FILTERS,
+) -> DataFrame:
+    """Take uploads through scoring to the exports, review queue and summary that an analyst works from.
+
+    Returns each filter's alerts as read back from its export. With the ``out_dir`` of an earlier
+    run, or of score_uploads, further filters and budgets need no new scoring.
+    """
+    workspace, results, cuts = store_scores(
+        "triage_uploads", spark, data_dir, out_dir, csv_dir, model_dir, cuts_dir, quoted
+    )
+
+    def export(name: str, lines: DataFrame, budget_pct: float) -> DataFrame:
+        exported = export_results(workspace, name, lines, budget_pct)
+        counts = alerts.review_load(exported, ["upload_id"])
+        entries = counts.selectExpr("upload_id", "n_flows", "n_alerts", f"{budget_pct}D AS budget_pct")
+        workspace.section("export_log").export(name, entries)
+        return exported
+
+    def export_alerts(chosen: AlertFilter, budget_pct: float) -> DataFrame:
+        workspace.pin(f"filter_{chosen.name}", (chosen, budget_pct))
+        passing = alerts.with_cut(results, cuts.forest(budget_pct)).where(chosen.condition())
+        return alerts.filter_alerts(export(f"alerts/{chosen.name}", passing, budget_pct), [chosen])
+
+    per_class = summarise(results, ["upload_id", "class_name"], n_flows="count(*)", mean_confidence="avg(confidence)")
+    reports = {
+        "anomalous_flows": Report(results.where("anomalous"), ["upload_id", "forest_score", "row_no"], may_grow=True),
+        "classes": Report(per_class, ["upload_id", "n_flows DESC", "class_name"], may_grow=True),
+        "review_load": Report(alerts.review_load(results, ["upload_id"]), ["upload_id"], may_grow=True),
+    }
+    _, _, *exported = run_concurrently(
         spark,
-        [lambda: _uploads(spark, data_dir, csv_dir), lambda: ModelBundle.load(spark, model_dir or data_dir, cuts_dir)],
+        [
+            partial(export, "results", results, DEFAULT_BUDGET),
+            partial(workspace.section("reports/triage").write_reports, reports),
+            *(partial(export_alerts, *item) for item in filters),
+        ],
     )
-    rows = materialise(uploads.checked_rows())
+    return union_all(exported)
+
+
+def store_scores(
+    job: str,
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    csv_dir: str | None,
+    model_dir: str | None = None,
+    cuts_dir: str | None = None,
+    quoted: bool = False,
+) -> ScoredUploads:
+    """Store the tables scores, validation and upload_log, at the default budget, unless ``out_dir`` has them."""
+    model_dir = model_dir or data_dir
+    state = input_state(spark, data_dir, "upload_lines", csv_dir, quoted)
+    workspace = Workspace.open(spark, job, out_dir, uploads=state, model_dir=model_dir, cuts_dir=cuts_dir)
+    if workspace.finished("upload_log"):
+        results = spark.read.parquet(workspace.finished("scores"))
+        return ScoredUploads(workspace, results, read_cuts(spark, cuts_dir or model_dir))
+
+    def parse() -> tuple[Uploads, DataFrame]:
+        files = _uploads(spark, data_dir, csv_dir, quoted, model_dir)
+        return files, materialise(files.checked_rows())
+
+    (uploads, rows), bundle = run_concurrently(spark, [parse, partial(ModelBundle.load, spark, model_dir, cuts_dir)])
     results, validation = run_concurrently(
         spark,
         [
-            lambda: workspace.table("scores", lambda: score_rows(rows, bundle, budget_pct)),
+            lambda: workspace.table("scores", lambda: score_rows(rows, bundle)),
             lambda: workspace.table("validation", lambda: uploads.validation(rows)),
         ],
     )
@@ -80,23 +172,26 @@ def score_uploads(
     )
     if log.isEnabledFor(logging.INFO):
         log.info("Scored %s flows, with %s alerts; %s uploads blocked and %s rows excluded", *totals.first())
-    return results
+    return ScoredUploads(workspace, results, bundle.cuts)
 
 
-def score_rows(checked_rows: DataFrame, bundle: ModelBundle, budget_pct: float = DEFAULT_BUDGET) -> DataFrame:
-    """The result table of the valid ones among ``Uploads.checked_rows``."""
-    scored = bundle.score(checked_rows.where("is_valid"))
-    return alerts.result_table(scored, UPLOADED_FLOW, bundle.cuts.forest(budget_pct))
+def score_rows(checked_rows: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """The result table, at the default budget, of the valid ones among ``Uploads.checked_rows``."""
+    return alerts.result_table(bundle.score(checked_rows.where("is_valid")), UPLOADED_FLOW, bundle.cuts.forest())
 
 
 def explain_upload_alerts(
-    spark: SparkSession, data_dir: str, csv_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, model_dir: str | None = None, quoted: bool = False
 ) -> DataFrame:
     """Give every alert in the uploads its eight weightiest features, with the values the user sent."""
-    model = load_classifier(spark, model_dir or data_dir, "multiclass")
-    valid = _uploads(spark, data_dir, csv_dir).checked_rows().where("is_valid")
-    return top_reasons(explain_alerts(valid, model, UPLOADED_FLOW), read_plain_names(spark, data_dir), UPLOADED_FLOW)
+    folder = model_dir or data_dir
+    valid = _uploads(spark, data_dir, csv_dir, quoted, folder).checked_rows().where("is_valid")
+    explained = explain_alerts(valid, load_classifier(spark, folder, "multiclass"), UPLOADED_FLOW)
+    return top_reasons(explained, read_plain_names(spark, data_dir), UPLOADED_FLOW)
 
 
-def _uploads(spark: SparkSession, data_dir: str, csv_dir: str | None) -> Uploads:
-    return Uploads(read_upload_lines(spark, data_dir, csv_dir), read_raw_layout(spark, data_dir))
+def _uploads(
+    spark: SparkSession, data_dir: str, csv_dir: str | None, quoted: bool, model_dir: str | None = None
+) -> Uploads:
+    reads = [partial(read_uploads, spark, data_dir, csv_dir, quoted), partial(read_raw_layout, spark, model_dir or data_dir)]
+    return Uploads(*run_concurrently(spark, reads))

@@ -77,11 +77,21 @@ SELECT file AS upload_id, row_no, measure, problem, coalesce({trim("cell")}, '')
 FROM checked_cells WHERE problem IS NOT NULL
 """
 
-SCORE_UPLOADS = f"""
-WITH RECURSIVE {_UPLOADS}, vectors AS (
+_SCORED_UPLOADS = f"""RECURSIVE {_UPLOADS}, vectors AS (
     SELECT row_number() OVER (ORDER BY file, row_no) AS id, file AS upload_id, row_no,
            {feature_list(lambda name: f"xs[{FEATURE_MEASURES.index(name) + 1}]")} AS features
     FROM checked_rows WHERE is_valid
-), {SCORED}
-SELECT upload_id, row_no, {RESULT_COLUMNS} FROM scored
+), {SCORED}"""
+
+SCORE_UPLOADS = f"WITH {_SCORED_UPLOADS} SELECT upload_id, row_no, {RESULT_COLUMNS} FROM scored"
+
+TRIAGE_UPLOADS = f"""
+WITH {_SCORED_UPLOADS}, alerts AS MATERIALIZED (
+    SELECT upload_id, row_no, {RESULT_COLUMNS} FROM scored WHERE assigned_class <> 'BENIGN')
+SELECT 'all' AS filter_name, * FROM alerts
+UNION ALL
+SELECT 'sure_quiet', * FROM alerts WHERE class_name IN ('DoS Hulk', 'PortScan') AND confidence >= 0.9 AND NOT anomalous
+UNION ALL
+SELECT 'odd', * REPLACE (true AS anomalous) FROM alerts
+WHERE forest_score < (SELECT cut_score FROM detector_cuts WHERE detector = 'forest' AND budget_pct = 2)
 """

@@ -5,8 +5,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from flowsentry.sources.files import Folder
 
+CLEANS_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 # The JVM never compiles methods over 8,000 bytes, which fused code for 80 columns exceeds.
 _WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 _CONCURRENT_JOBS = 8
@@ -29,7 +32,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            CLEANS_CHECKPOINTS: "true",
             **(settings or {}),
         }
     )
@@ -45,6 +48,19 @@ def tune(spark: SparkSession, settings: Mapping[str, str] = _WIDE_TABLE_SETTINGS
             spark.conf.set(key, value)
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """As ``tune`` for the length of a block. A stream started in it keeps its own copy of the settings."""
+    with _setup_lock:
+        added = [key for key in settings if spark.conf.get(key, None) is None]
+        tune(spark, settings)
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches, as named by ``spark.checkpoint.dir``.
 

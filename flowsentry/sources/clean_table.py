@@ -31,6 +31,12 @@ class CleanTable:
 
         return cls(workspace.spark.read.parquet(workspace.stage("clean", write)), constants)
 
+    @classmethod
+    def load(cls, workspace: Workspace) -> "CleanTable | None":
+        """The workspace's clean table, if it has one."""
+        path = workspace.finished("clean")
+        return cls(workspace.spark.read.parquet(path), workspace.document("constants", dict)) if path else None
+
     def flows(self) -> DataFrame:
         """The clean flows with all their measures as they were captured."""
         return restore_measures(self.rows, self.constants)

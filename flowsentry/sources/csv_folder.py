@@ -1,66 +1,112 @@
-"""Folders of raw CSV files, read as tables of lines.
+"""Folders of raw CSV files, subfolders included.
 
 Files are read as splittable text, so a large one is shared among many tasks, and as bytes, so that
-nothing is lost before the encoding is known.
+nothing is lost before the encoding is known. Their lines are neither stored nor shuffled.
+
+A file is known by its name, followed by its subfolder if it lies in one: ``Monday.csv (in site=a)``.
+So equal names stay apart, and the name still tells the day.
 """
 
-from urllib.parse import unquote
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsentry.operators.frames import materialise, small_table
-from flowsentry.sources.tables import read_table
+from flowsentry.functions.sql import literal
+from flowsentry.operators.csv_files import CsvFiles
+from flowsentry.operators.frames import small_table, with_fixed_partitions
+from flowsentry.session import tune
+from flowsentry.sources.files import Folder, StoredFile, fingerprint
+from flowsentry.sources.tables import read_table, table_state
+
+log = logging.getLogger(__name__)
+
+_SUFFIXES = (".csv", ".CSV")
+_READ_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{{{','.join(_SUFFIXES)}}}", "recursiveFileLookup": True}
+_SCANNED = "path string, split_start bigint, raw_line binary, is_skipped boolean"
+
 
-_READ_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.{csv,CSV}"}
-# A line number holds the kibibyte at which its split starts above this many bits of position.
-_POSITION_BITS = 28
+@dataclass(frozen=True)
+class CsvFolder:
+    """The CSV files under ``root``. If ``quoted``, names and cells may stand in double quotes."""
 
+    spark: SparkSession
+    root: str
+    quoted: bool = False
 
-def read_csv_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Every CSV file of a folder as source_file, line_no and raw_line. An empty file is one null line."""
-    text = spark.read.options(**_READ_OPTIONS).text(csv_dir)
-    lines = materialise(number_lines(_located(text)))
-    # Spark's scan passes over empty files, but its listing has them.
-    names = [(unquote(path.rpartition("/")[2]),) for path in text.inputFiles()]
-    empty = small_table(spark, names, "source_file string").join(
-        lines.select("source_file").distinct(), "source_file", "left_anti"
-    )
-    return lines.union(materialise(empty.selectExpr("source_file", "0L", "binary(NULL)")))
+    @cached_property
+    def listing(self) -> list[StoredFile]:
+        return [file for file in Folder(self.spark, self.root).files() if file.name.endswith(_SUFFIXES)]
 
+    def unscanned(self) -> list[StoredFile]:
+        """The files in which a scan finds no line: empty ones, and those whose name hides them from Spark."""
+        return [file for file in self.listing if file.is_hidden or not file.size]
 
-def watch_csv_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """A stream of the lines of whole files as they are moved into a folder; ``number_lines`` each batch.
+    def scan(self) -> DataFrame:
+        """The lines of all files in reading order, with ``placeholders`` for the unscanned ones."""
+        tune(self.spark)
+        lines = with_fixed_partitions(self._located(self.spark.read.options(**_READ_OPTIONS).text(self.root)))
+        return lines.union(self.placeholders(files)) if (files := self.unscanned()) else lines
 
-    A file of zero bytes has no line, and so goes unnoticed.
-    """
-    return _located(spark.readStream.options(**_READ_OPTIONS).text(csv_dir))
+    def watch(self) -> DataFrame:
+        """A stream of the lines of whole files as they are moved in, without the unscanned ones."""
+        return self._located(self.spark.readStream.options(**_READ_OPTIONS).text(self.root))
 
+    def placeholders(self, files: Iterable[StoredFile]) -> DataFrame:
+        """One null line for each file, so that it is reported as empty or as skipped."""
+        rows = [(file.name, 0, None, file.is_hidden) for file in files]
+        if skipped := [name for name, *_, is_hidden in rows if is_hidden]:
+            log.warning("%d files are skipped because of a leading _ or ., such as %s", len(skipped), skipped[0])
+        return small_table(self.spark, rows, _SCANNED)
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Give lines that are still in reading order a line_no that rises through the file, with gaps."""
-    position = f"monotonically_increasing_id() & {2**_POSITION_BITS - 1}"
-    line_no = f"shiftleft(split_start DIV 1024, {_POSITION_BITS}) + ({position})"
-    return located.selectExpr("source_file", f"{line_no} AS line_no", "raw_line")
+    def as_captures(self, lines: DataFrame) -> CsvFiles:
+        return CsvFiles.of_splits(lines.selectExpr(f"{file_key('path')} AS source_file", "*"), "source_file", self.quoted)
 
+    def as_uploads(self, lines: DataFrame) -> CsvFiles:
+        """Uploads are read as UTF-8; other bytes are replaced."""
+        decoded = "binary(make_valid_utf8(string(raw_line))) AS raw_line"
+        named = lines.selectExpr(f"{file_key('path')} AS upload_id", "* EXCEPT (raw_line)", decoded)
+        return CsvFiles.of_splits(named, "upload_id", self.quoted)
 
-def as_upload_lines(lines: DataFrame) -> DataFrame:
-    """Numbered lines as uploads, each known by its file name. Bytes that aren't UTF-8 are replaced."""
-    return lines.selectExpr("source_file AS upload_id", "line_no", "make_valid_utf8(string(raw_line)) AS line_text")
+    def _located(self, text: DataFrame) -> DataFrame:
+        above = literal(rf"\A[^/]*(?://[^/]*)?/(?:[^/]*/){{{Folder(self.spark, self.root).depth}}}")
+        return text.selectExpr(
+            f"url_decode(replace(regexp_replace(_metadata.file_path, {above}, ''), '+', '%2B')) AS path",
+            "_metadata.file_block_start AS split_start",
+            "binary(value) AS raw_line",
+            "false AS is_skipped",
+        )
 
 
-def read_capture_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+def file_key(path: str) -> str:
+    """SQL for the name under which the file at a relative path is known."""
+    return f"IF(contains({path}, '/'), regexp_replace({path}, '(?s)(.*)/(.*)', '$2 (in $1)'), {path})"
+
+
+def read_captures(spark: SparkSession, data_dir: str, csv_dir: str | None, quoted: bool = False) -> CsvFiles:
     """The capture files in ``csv_dir`` if one is given, else those of the table capture_lines."""
-    return read_csv_lines(spark, csv_dir) if csv_dir else read_table(spark, data_dir, "capture_lines")
+    if csv_dir:
+        folder = CsvFolder(spark, csv_dir, quoted)
+        return folder.as_captures(folder.scan())
+    return CsvFiles.of_lines(read_table(spark, data_dir, "capture_lines"), "source_file", quoted)
 
 
-def read_upload_lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+def read_uploads(spark: SparkSession, data_dir: str, csv_dir: str | None, quoted: bool = False) -> CsvFiles:
     """The uploads in ``csv_dir`` if one is given, else those of the table upload_lines."""
-    return as_upload_lines(read_csv_lines(spark, csv_dir)) if csv_dir else read_table(spark, data_dir, "upload_lines")
+    if csv_dir:
+        folder = CsvFolder(spark, csv_dir, quoted)
+        return folder.as_uploads(folder.scan())
+    return uploads_of_lines(read_table(spark, data_dir, "upload_lines"), quoted)
+
+
+def uploads_of_lines(upload_lines: DataFrame, quoted: bool = False) -> CsvFiles:
+    raw_lines = upload_lines.selectExpr("upload_id", "line_no", "binary(line_text) AS raw_line")
+    return CsvFiles.of_lines(raw_lines, "upload_id", quoted)
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
-        "_metadata.file_block_start AS split_start",
-        "binary(value) AS raw_line",
-    )
+def input_state(spark: SparkSession, data_dir: str, table: str, csv_dir: str | None, quoted: bool) -> str:
+    """A text that changes when one of the files that a job reads, in ``csv_dir`` or else the table, does."""
+    state = fingerprint(csv_dir, CsvFolder(spark, csv_dir).listing) if csv_dir else table_state(spark, data_dir, table)
+    return f"{state}, quoted" if quoted else state

@@ -1,8 +1,30 @@
 """Small-file operations on any file system that Spark can read."""
 
+import hashlib
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file's path within a folder, its bytes, and when it was last written."""
+
+    name: str
+    size: int
+    modified: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Spark's readers pass over these."""
+        return any(part.startswith(".") or part.startswith("_") and "=" not in part for part in self.name.split("/"))
+
+
+def fingerprint(root: str, files: Sequence[StoredFile]) -> str:
+    """A short text that changes when a file is added, removed or written."""
+    return f"{root.rstrip('/')} ({len(files)} files, {hashlib.sha256(repr(files).encode()).hexdigest()[:12]})"
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names are relative to it."""
 
@@ -15,6 +37,11 @@ class Folder:
     def is_on_local_disk(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
+    @property
+    def depth(self) -> int:
+        """How many folders lead from the file system's root to this one, itself included."""
+        return self._system.makeQualified(self._locate("")).depth()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -27,6 +54,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._locate("")))
 
+    def files(self) -> list[StoredFile]:
+        """The files in the folder and below it, by name."""
+        found, depth, entries = [], self.depth, self._system.listFiles(self._locate(""), True)
+        while entries.hasNext():
+            entry = entries.next()
+            name = "/".join(entry.getPath().toUri().getPath().split("/")[depth + 1 :])
+            found.append(StoredFile(name, entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
     def size(self) -> int:
         """The bytes of all files in the folder."""
         return self._system.getContentSummary(self._locate("")).getLength()

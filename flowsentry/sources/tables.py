@@ -1,5 +1,8 @@
 """Readers for the input tables."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.functions.cells import tidied
@@ -9,17 +12,32 @@ from flowsentry.operators.detection import Cuts
 from flowsentry.operators.frames import collect_bounded
 from flowsentry.operators.raw_layout import RawColumn, RawLayout
 from flowsentry.operators.score_log import logged_flows, reviewed_flows
-from flowsentry.schema import FEATURE_MEASURES, TABLE_SCHEMAS
+from flowsentry.schema import FEATURE_MEASURES, MEASURES, TABLE_SCHEMAS
 from flowsentry.session import tune
-from flowsentry.sources.files import Folder
+from flowsentry.sources.clean_table import CleanTable
+from flowsentry.sources.files import Folder, fingerprint
+from flowsentry.sources.workspace import Workspace
+
+log = logging.getLogger(__name__)
 
-_ROW_GROUP_BYTES = 64 * 2**20
+# If clean_flows has written to this subfolder of the input tables, other jobs don't clean again.
+CLEANED_FOLDER = "cleaned"
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, table_path(data_dir, name)).exists("")
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes when the files of a table do."""
+    path = table_path(data_dir, name)
+    return fingerprint(path, Folder(spark, path).files())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, under its declared schema."""
     tune(spark)
@@ -28,27 +46,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_clean_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table flows without its unusable rows and copies."""
-    return clean(read_table(spark, data_dir, "flows"))
+    return _read_clean(spark, data_dir, MEASURES)
 
 
 def read_clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean flows as flow_id, source_file and label."""
-    return clean(read_table(spark, data_dir, "flows"), [])
+    return _read_clean(spark, data_dir, [])
 
 
 def read_clean_features(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:
     """The clean flows as flow_id, source_file, features and label. ``where`` may choose by label."""
-    return clean(read_table(spark, data_dir, "flows").where(where), [f"{feature_vector()} AS features"])
+    return _read_clean(spark, data_dir, [f"{feature_vector()} AS features"], where)
+
+
+def _read_clean(spark: SparkSession, data_dir: str, carried: Sequence[str], where: str = "true") -> DataFrame:
+    flows, cleaned = read_table(spark, data_dir, "flows"), Workspace(spark, f"{data_dir}/{CLEANED_FOLDER}")
+    if stored := CleanTable.load(cleaned):
+        if cleaned.pinned("flows") == table_state(spark, data_dir, "flows"):
+            return stored.flows().where(where).selectExpr("flow_id", "source_file", *carried, "label")
+        log.warning("%s was made from other flows and is not used", cleaned.folder.root)
+    return clean(flows.where(where), carried)
 
 
 def read_scorable_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """flow_id and features of every flow whose features are finite, labelled or not, copies included."""
     flows = read_table(spark, data_dir, "flows").where(all_finite(FEATURE_MEASURES))
-    vectors = flows.selectExpr("flow_id", f"{feature_vector()} AS features")
-    # Scoring costs far more than reading, and a table of a few row groups would leave most cores idle.
-    cores = spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, table_path(data_dir, "flows")).size() < cores * _ROW_GROUP_BYTES
-    return vectors.repartition(cores, "flow_id") if is_small else vectors
+    return flows.selectExpr("flow_id", f"{feature_vector()} AS features")
 
 
 def read_logged_flows(spark: SparkSession, data_dir: str, where: str = "true") -> DataFrame:
@@ -70,12 +93,16 @@ def read_cuts(spark: SparkSession, data_dir: str) -> Cuts:
 
 def read_plain_names(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """The name for lay readers of each feature that has one."""
+    if not has_table(spark, data_dir, "model_features"):
+        return {}
     named = read_table(spark, data_dir, "model_features").where("plain_name IS NOT NULL")
     return {row.feature: row.plain_name for row in collect_bounded(named)}
 
 
 def read_raw_layout(spark: SparkSession, data_dir: str) -> RawLayout:
-    """The standard header of a raw flow file."""
+    """The header of a raw flow file: that of the folder's table raw_layout, else the flow meter's."""
+    if not has_table(spark, data_dir, "raw_layout"):
+        return RawLayout.standard()
     table = read_table(spark, data_dir, "raw_layout").selectExpr("*", f"{tidied('raw_name')} AS name")
     rows = sorted(collect_bounded(table), key=lambda row: row.column_no)
     return RawLayout(tuple(RawColumn(row.raw_name, row.name, row.field_name) for row in rows))

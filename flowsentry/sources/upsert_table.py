@@ -1,84 +1,103 @@
 """A keyed Parquet table that takes upserts without being rewritten."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from flowsentry.operators.frames import broadcast_if_small, union_all
+from flowsentry.operators.frames import matching_rows, union_all
 from flowsentry.operators.ranking import top_rows
+from flowsentry.sources.files import Folder
 from flowsentry.sources.workspace import Workspace
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_MERGED = "after-"
+
+
+class _Run(NamedTuple):
+    """The stored rows that changed after the run before it, up to ``version``."""
+
+    version: int
+    path: str
 
 
 class UpsertTable:
-    """A snapshot followed by numbered sets of changed rows; the latest row of a key counts.
+    """A snapshot followed by runs of changed rows; the latest row of a key counts.
 
-    Each version is a workspace stage, so readers never see half of one, and writing a version
-    again does nothing. That gives streams exactly-once results when the version is the batch id.
-    Every ``snapshot_every`` versions the changes are folded into a new snapshot; folders before
-    the latest snapshot are never read again.
+    Each run is a workspace stage, so readers never see half of one, and writing a version again does
+    nothing. That gives streams exactly-once results when the version is the batch id.
+
+    At ``max_runs`` runs the newest are merged, as far back as a run is no larger than those after it.
+    So a row is rewritten a logarithmic number of times, and the snapshot only once the changes have
+    outgrown it. Merged runs are never read again.
     """
 
-    def __init__(self, workspace: Workspace, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(self, workspace: Workspace, keys: Sequence[str], max_runs: int = 16):
         self._workspace = workspace
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
+        self._max_runs = max_runs
 
     def latest_version(self) -> int | None:
-        live = self._live_versions()
-        return max(live) if live else None
+        runs = self._live_runs()
+        return runs[-1].version if runs else None
 
     def upsert(self, version: int, changed_rows: Callable[[], DataFrame]) -> bool:
         """Insert or replace rows, one per key. Returns False, doing nothing, if ``version`` was reached."""
-        live = self._live_versions()
-        if live and max(live) >= version:
+        runs = self._live_runs()
+        if runs and runs[-1].version >= version:
             return False
-        rows, kind = changed_rows(), _CHANGES if live else _SNAPSHOT
-        if len(live) >= self._snapshot_every:
-            everything = union_all([self._numbered(live), rows.selectExpr("*", f"{version}L AS _version")])
-            rows, kind = self._latest(everything), _SNAPSHOT
-        self._workspace.stage(f"{version:012d}-{kind}", rows.write.parquet)
+        rows, kind = changed_rows(), _CHANGES if runs else _SNAPSHOT
+        if len(runs) >= self._max_runs:
+            n_kept = self._n_kept(runs)
+            newest = rows.selectExpr("*", f"{version}L AS _version")
+            rows = self._latest(self._numbered(runs[n_kept:]).unionByName(newest))
+            kind = f"{_MERGED}{runs[n_kept - 1].version}" if n_kept else _SNAPSHOT
+        # Sorted files let lookups skip pages by their statistics.
+        self._workspace.stage(f"{version:012d}-{kind}", rows.sortWithinPartitions(*self._keys).write.parquet)
         return True
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_versions()
-        if not live:
+        runs = self._live_runs()
+        if not runs:
             raise FileNotFoundError(f"Nothing has been written to {self._workspace.folder.root}.")
-        snapshot = self._workspace.spark.read.parquet(live.pop(min(live)))
-        if not live:
+        snapshot = self._workspace.spark.read.parquet(runs[0].path)
+        if len(runs) == 1:
             return snapshot
-        changes = self._numbered(live)
+        changes = self._numbered(runs[1:])
         untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")
         return self._latest(changes).unionByName(untouched)
 
     def lookup(self, wanted: DataFrame) -> DataFrame | None:
-        """The current rows whose keys occur in ``wanted``; None before the first upsert."""
-        live = self._live_versions()
-        if not live:
-            return None
-        keys = broadcast_if_small(wanted.select(*self._keys))
-        return self._latest(self._numbered(live).join(keys, self._keys, "left_semi"))
-
-    def _live_versions(self) -> dict[int, str]:
-        """The paths of the latest finished snapshot and of the finished versions after it."""
-        live = {}
+        """The current rows whose keys occur in the materialised ``wanted``; None before the first upsert."""
+        runs = self._live_runs()
+        return self._latest(matching_rows(self._numbered(runs), wanted, self._keys)) if runs else None
+
+    def _n_kept(self, runs: Sequence[_Run]) -> int:
+        """How many of the oldest runs stay out of a merge. It takes at least the newest two."""
+        sizes = [Folder(self._workspace.spark, run.path).size() for run in runs]
+        return next((no for no in range(len(runs) - 2) if sizes[no] <= sum(sizes[no + 1 :])), max(len(runs) - 2, 0))
+
+    def _live_runs(self) -> list[_Run]:
+        """The finished runs that no later one has absorbed, oldest first."""
+        runs, absorbed_after = [], None
         for name in reversed(self._workspace.started()):
+            version, _, kind = name.partition("-")
+            if absorbed_after is not None and int(version) > absorbed_after:
+                continue
             if path := self._workspace.finished(name):
-                version, _, kind = name.partition("-")
-                live[int(version)] = path
+                runs.append(_Run(int(version), path))
                 if kind == _SNAPSHOT:
                     break
-        return live
+                if kind != _CHANGES:
+                    absorbed_after = int(kind.removeprefix(_MERGED))
+        return runs[::-1]
 
-    def _numbered(self, paths: dict[int, str]) -> DataFrame:
+    def _numbered(self, runs: Sequence[_Run]) -> DataFrame:
         reader = self._workspace.spark.read
-        reader = reader.schema(reader.parquet(paths[max(paths)]).schema)
-        return union_all(
-            reader.parquet(path).selectExpr("*", f"{version}L AS _version") for version, path in paths.items()
-        )
+        reader = reader.schema(reader.parquet(runs[-1].path).schema)
+        return union_all(reader.parquet(path).selectExpr("*", f"{version}L AS _version") for version, path in runs)
 
     def _latest(self, numbered: DataFrame) -> DataFrame:
         return top_rows(numbered, self._keys, ["_version DESC"], 1, "_age").drop("_version", "_age")

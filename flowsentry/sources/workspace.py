@@ -59,9 +59,21 @@ class Workspace:
         log.info("%s writes to %s", job, workspace.folder.root)
         if out_dir:
             for name, value in arguments.items():
-                workspace._pin(name, str(value).rstrip("/"))
+                workspace.pin(name, value)
         return workspace
 
+    def pin(self, name: str, value: object) -> None:
+        """Record an argument on which stages depend, and refuse another value for it later."""
+        value = str(value).rstrip("/")
+        pinned = self.section("arguments").document(name, lambda: {name: value})[name]
+        if pinned != value:
+            raise ValueError(f"{self.folder.root} was made with {name} {pinned}, not {value}; use a new folder.")
+
+    def pinned(self, name: str) -> str | None:
+        """The recorded value of an argument, if there is one."""
+        arguments = self.section("arguments")
+        return arguments.document(name, dict)[name] if arguments.finished(name) else None
+
     def section(self, name: str) -> "Workspace":
         """A workspace in a subfolder."""
         return Workspace(self.spark, self.folder.path(name))
@@ -111,11 +123,6 @@ class Workspace:
         """Write several reports at once, each under its name."""
         run_concurrently(self.spark, [partial(self._write_report, *named) for named in reports.items()])
 
-    def _pin(self, name: str, value: str) -> None:
-        pinned = self.section("arguments").document(name, lambda: {name: value})[name]
-        if pinned != value:
-            raise ValueError(f"{self.folder.root} was made with {name} {pinned}, not {value}; use a new folder.")
-
     def _write_report(self, name: str, report: Report) -> None:
         order = sort_keys([*report.split_by, *report.order])
         if report.may_grow:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.functions.sql import array, struct
-from flowsentry.operators.frames import broadcast_if_small, extend, materialise, summarise
+from flowsentry.operators.frames import extend, matching_rows, materialise, summarise
 from flowsentry.operators.score_log import LOGGED_FLOW, latest_labels, logged_flows
 from flowsentry.sources.tables import read_table
 from flowsentry.sources.upsert_table import UpsertTable
@@ -19,7 +19,7 @@ class TruthConfusion(StreamJob):
     def __init__(self, workspace: Workspace, score_log: DataFrame):
         super().__init__(workspace)
         assigned = logged_flows(score_log).select(*LOGGED_FLOW, "assigned_class")
-        self._assigned = workspace.table("assigned_classes", lambda: assigned)
+        self._assigned = workspace.table("assigned_classes", lambda: assigned.orderBy(*LOGGED_FLOW))
         self.labels = UpsertTable(workspace.section("labels"), LOGGED_FLOW)
         self._cells = UpsertTable(workspace.section("cells"), _CELL)
 
@@ -35,7 +35,7 @@ class TruthConfusion(StreamJob):
     def _relabelled(self, reviews: DataFrame) -> DataFrame:
         """The logged flows whose review in this batch beats the stored one, with their old_label."""
         incoming = materialise(latest_labels(reviews))
-        logged = self._assigned.join(broadcast_if_small(incoming), LOGGED_FLOW)
+        logged = matching_rows(self._assigned, incoming, LOGGED_FLOW).join(incoming, LOGGED_FLOW)
         if (stored := self.labels.lookup(incoming)) is None:
             return extend(logged, old_label="string(NULL)")
         stored = stored.selectExpr(*LOGGED_FLOW, "true_label AS old_label", "labelled_at AS old_time")

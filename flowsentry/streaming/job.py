@@ -1,5 +1,6 @@
 """What all streaming jobs share: running against a source, and replaying a stored table as one."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -8,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowsentry.operators.frames import extend
 from flowsentry.operators.sampling import random_key
-from flowsentry.session import ship_package, tune
+from flowsentry.session import CLEANS_CHECKPOINTS, ship_package, tuned
 from flowsentry.sources.files import Folder
 from flowsentry.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 REPLAY_INCREMENTS = 3
 
 # Streams remember every flow that they have counted, and that does not fit on the heap.
@@ -55,22 +58,24 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Poll the source at an interval such as '1 minute', or without one, stop when it is exhausted."""
-        spark = self.workspace.spark
-        tune(spark, _STATE_SETTINGS)
+        spark, settings = self.workspace.spark, _STATE_SETTINGS
         if self.workspace.folder.is_on_local_disk:
             # Partitions that hold state are never coalesced, and 200 are too many for one machine.
             cores = str(spark.sparkContext.defaultParallelism)
-            tune(spark, _LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": cores})
+            settings = settings | _LOCAL_DISK_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+        if interval and spark.conf.get(CLEANS_CHECKPOINTS, "false") != "true":
+            log.warning("Start the session with %s=true, or every batch leaves files behind", CLEANS_CHECKPOINTS)
         ship_package(spark)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(source)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.absorb)
             .option("checkpointLocation", self.workspace.folder.path("progress"))
             .trigger(**trigger)
-            .start()
         )
+        with tuned(spark, settings):
+            return writer.start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Absorb everything that has arrived, then stop."""

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.models.bundle import ModelBundle
-from flowsentry.operators.frames import materialise, summarise
+from flowsentry.operators.csv_files import CsvFiles
+from flowsentry.operators.frames import extend, materialise, summarise
 from flowsentry.operators.raw_layout import RawLayout
 from flowsentry.operators.uploads import Uploads
 from flowsentry.plans.uploads import score_rows
 from flowsentry.session import run_concurrently
-from flowsentry.sources.csv_folder import as_upload_lines, number_lines, watch_csv_lines
+from flowsentry.sources.csv_folder import CsvFolder, file_key, uploads_of_lines
 from flowsentry.sources.tables import read_raw_layout, read_table
 from flowsentry.sources.workspace import Workspace
 from flowsentry.streaming.job import StreamJob
@@ -23,7 +24,10 @@ class UploadScoring(StreamJob):
         self._scores, self._validation = workspace.section("scores"), workspace.section("validation")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        uploads, name = Uploads(batch, self._layout), f"{batch_id:012d}"
+        self._store(uploads_of_lines(batch), f"{batch_id:012d}")
+
+    def _store(self, files: CsvFiles, name: str) -> None:
+        uploads = Uploads(files, self._layout)
         rows = materialise(uploads.checked_rows())
         run_concurrently(
             self.workspace.spark,
@@ -53,10 +57,24 @@ class UploadScoring(StreamJob):
 
 
 class DropFolderScoring(UploadScoring):
-    """The same for the stream of ``watch_csv_lines``, in which an upload is known by its file name."""
+    """The same for the stream of ``CsvFolder.watch``, in which an upload is known by its file name."""
+
+    def __init__(self, workspace: Workspace, layout: RawLayout, bundle: ModelBundle, folder: CsvFolder):
+        super().__init__(workspace, layout, bundle)
+        self._folder = folder
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        super().absorb(as_upload_lines(materialise(number_lines(batch))), batch_id)
+        self._store(self._folder.as_uploads(batch), f"{batch_id:012d}")
+
+    def record_unscanned(self) -> None:
+        """Record as blocked, once each, the empty and the hidden files, of which the stream sees no line."""
+        lines = self._folder.placeholders(CsvFolder(self._folder.spark, self._folder.root).unscanned())
+        finished = [name for name in self._validation.started() if self._validation.finished(name)]
+        if finished:
+            lines = extend(lines, upload_id=file_key("path")).join(self.blocked(), "upload_id", "left_anti")
+        lines = materialise(lines.drop("upload_id"))
+        if not finished or not lines.isEmpty():
+            self._store(self._folder.as_uploads(lines), f"unscanned-{len(finished):012d}")
 
 
 def stream_score_uploads(
@@ -65,16 +83,22 @@ def stream_score_uploads(
     out_dir: str | None = None,
     csv_dir: str | None = None,
     model_dir: str | None = None,
+    quoted: bool = False,
 ) -> DataFrame:
     """Validate and score each upload as it arrives, and count its flows by assigned type.
 
-    With ``csv_dir``, the files that are new in that folder since the last run are scored.
+    With ``csv_dir``, the files that are new in that folder since the last run are scored. An
+    ``out_dir`` keeps to its first models, so that it never mixes the scores of two.
     """
-    workspace = Workspace.open(spark, "stream_score_uploads", out_dir)
-    layout, bundle = read_raw_layout(spark, data_dir), ModelBundle.load(spark, model_dir or data_dir)
+    model_dir = model_dir or data_dir
+    arguments = {"csv_dir": csv_dir, "model_dir": model_dir, "quoted": quoted}
+    workspace = Workspace.open(spark, "stream_score_uploads", out_dir, **arguments)
+    layout, bundle = read_raw_layout(spark, model_dir), ModelBundle.load(spark, model_dir)
     if csv_dir is None:
         lines = read_table(spark, data_dir, "upload_lines")
         return UploadScoring(workspace, layout, bundle).replay(lines, ["upload_id"])
-    job = DropFolderScoring(workspace, layout, bundle)
-    job.catch_up(watch_csv_lines(spark, csv_dir))
+    folder = CsvFolder(spark, csv_dir, quoted)
+    job = DropFolderScoring(workspace, layout, bundle, folder)
+    job.catch_up(folder.watch())
+    job.record_unscanned()
     return job.result()

@@ -14,7 +14,7 @@ from flowsentry.functions.decisions import under_cut
 from flowsentry.functions.labels import is_attack, is_normal
 from flowsentry.functions.sql import literal
 from flowsentry.operators.detection import Cuts
-from flowsentry.operators.frames import extend, summarise
+from flowsentry.operators.frames import extend, matching_rows, materialise, summarise
 from flowsentry.operators.score_log import LOGGED_FLOW, decide, latest_labels
 from flowsentry.schema import DEFAULT_BUDGET
 from flowsentry.sources.tables import read_cuts, read_table
@@ -31,8 +31,12 @@ class _WindowJob(StreamJob):
         self.keys = keys
         self._windows = UpsertTable(workspace.section("windows"), keys)
 
+    def changed_windows(self, batch: DataFrame) -> DataFrame:
+        """The new rows of the windows that a batch of the prepared stream touches."""
+        return batch
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._windows.upsert(batch_id, lambda: batch):
+        if not self._windows.upsert(batch_id, lambda: self.changed_windows(batch)):
             # A batch that is stored already must still be computed, or Spark's state would not advance.
             batch.count()
 
@@ -81,17 +85,31 @@ class AlertCounts(_WindowJob):
 
 
 class FalseAlarmWindows(_WindowJob):
-    """The forest's false-alarm rate per hour, from a stream of score_log rows and fixed reviews."""
+    """The forest's false-alarm rate per hour, from a stream of score_log rows and fixed reviews.
+
+    A join in the stream would shuffle all reviews for every batch. Here a batch's new flows look up
+    their own reviews, and their counts are added to those of the stored windows.
+    """
+
+    output_mode = "append"
 
     def __init__(self, workspace: Workspace, reviews: DataFrame, cuts: Cuts, budget_pct: float = DEFAULT_BUDGET):
         super().__init__(workspace, ["window_start"])
         self._budget_pct, self._cut = budget_pct, cuts.forest(budget_pct)
         normal = latest_labels(reviews).where(is_normal("true_label")).select(*LOGGED_FLOW)
-        self._normal = workspace.table("normal_flows", lambda: normal)
+        self._normal = workspace.table("normal_flows", lambda: normal.orderBy(*LOGGED_FLOW))
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        flows = _windowed(source, "1 hour", "forest_score").join(self._normal, LOGGED_FLOW).dropDuplicates(LOGGED_FLOW)
-        counts = summarise(flows, self.keys, n_normal="count(*)", n_flagged=f"count_if({under_cut(self._cut)})")
+        return _windowed(source, "1 hour", "forest_score").dropDuplicates(LOGGED_FLOW)
+
+    def changed_windows(self, batch: DataFrame) -> DataFrame:
+        arrived = materialise(batch)
+        normal = matching_rows(self._normal, arrived, LOGGED_FLOW).join(arrived, LOGGED_FLOW)
+        counts = summarise(normal, self.keys, n_normal="count(*)", n_flagged=f"count_if({under_cut(self._cut)})")
+        counts = materialise(counts)
+        if (stored := self._windows.lookup(counts)) is not None:
+            both = counts.union(stored.select(*counts.columns))
+            counts = summarise(both, self.keys, n_normal="sum(n_normal)", n_flagged="sum(n_flagged)")
         over_budget = f"100 * n_flagged > {literal(self._budget_pct)} * n_normal"
         return extend(counts, false_alarm_rate="n_flagged / n_normal", over_budget=over_budget)
 

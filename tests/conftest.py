@@ -15,6 +15,12 @@ from tests import awkward
 from tests.builders import write_tables
 
 
+def supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
@@ -33,12 +39,18 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The supplied tables at a size at which models learn well."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return supplied_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The supplied tables at a size at which the test set holds a hundred Bot flows."""
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ import pytest
 
 from flowsentry.operators import curves
 from flowsentry.operators.correlation import correlation_pairs, redundant_blocks
+from flowsentry.operators.quantiles import approximate_quantiles
 from flowsentry.plans import exploration, exploration_sql, monitoring
 from flowsentry.plans.common_sql import LOGGED, REVIEWED
 from tests.comparison import run_sql
@@ -36,6 +37,14 @@ def test_measure_quantiles(spark, request, folder):
         assert_rank_within(values, row.estimate, row.quantile_level, 0.001)
 
 
+def test_quantiles_of_far_more_values_than_the_sketch_holds(spark):
+    n_values, levels, rank_error = 2_000_003, [0.005, 0.5, 0.99], 0.001
+    # Every whole number below n_values once, in a scattered order, so that a value is its own rank.
+    values = spark.range(n_values).selectExpr(f"double(id * 1234567 % {n_values}) AS value")
+    errors = np.abs(np.array(approximate_quantiles(values, [], levels, rank_error).first().quantiles) / n_values - levels)
+    assert 2 / n_values < errors.max() <= rank_error
+
+
 @both_folders
 def test_duplicate_share(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

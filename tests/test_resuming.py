@@ -4,10 +4,12 @@ import logging
 import math
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from flowsentry.functions.measures import DIGEST
 from flowsentry.operators.frames import small_table
+from flowsentry.operators.raw_layout import RawLayout
 from flowsentry.plans import captures, captures_sql, end_to_end, experiments, study
 from flowsentry.plans.common_sql import IS_COMPLETE, MEASURE_COLUMNS
 from flowsentry.sources.files import Folder
@@ -15,7 +17,7 @@ from flowsentry.sources.tables import read_table
 from flowsentry.sources.upsert_table import UpsertTable
 from flowsentry.sources.workspace import Workspace
 from tests.builders import write_tables
-from tests.comparison import assert_same_rows, read_csv, run_sql
+from tests.comparison import assert_same_rows, macro_f1, read_csv, run_sql
 from tests.faults import Stopped, stopping_at
 
 
@@ -52,7 +54,7 @@ def test_files_are_never_replaced(spark, tmp_path):
 
 
 def test_upserts_apply_once_and_survive_snapshots(spark, tmp_path):
-    table, expected = UpsertTable(Workspace(spark, str(tmp_path)), ["key"], snapshot_every=2), {}
+    table, expected = UpsertTable(Workspace(spark, str(tmp_path)), ["key"], max_runs=2), {}
     for version, changes in enumerate([{1: "a", 2: "a"}, {2: "b", 3: "b"}, {}, {1: "d"}, {1: "e", 4: "e"}]):
         rows = small_table(spark, changes.items(), "key int, value string")
         table.upsert(version, lambda rows=rows: rows)
@@ -63,6 +65,23 @@ def test_upserts_apply_once_and_survive_snapshots(spark, tmp_path):
     assert all("000000000004-snapshot" in path for path in table.read().inputFiles())
 
 
+def test_small_batches_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path, many_partitions, capsys):
+    table = UpsertTable(Workspace(spark, str(tmp_path)), ["id"], max_runs=3)
+    table.upsert(0, lambda: spark.range(200_000).selectExpr("id", "0 AS value"))
+    for version in range(1, 7):
+        changes = spark.range(version, version + 2).selectExpr("id", f"{version} AS value")
+        table.upsert(version, lambda changes=changes: changes)
+    assert [path.name for path in tmp_path.glob("*-snapshot")] == ["000000000000-snapshot"]
+    assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
+    assert sorted(table.read().where("value > 0").collect()) == [*((no, no) for no in range(1, 7)), (7, 6)]
+
+    found = table.lookup(spark.range(7, 9))
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert sorted(found.collect()) == [(7, 6), (8, 0)]
+    assert "LessThanOrEqual(id,8)" in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_merging_ignores_order_repeats_and_stops(spark, awkward_dir, small_dir, tmp_path):
     rows = {name: run_sql(f"SELECT * FROM {name}", awkward_dir).to_pylist() for name in ("flows", "capture_lines")}
     late = [line for line in rows["capture_lines"] if line["source_file"] >= "Z"]
@@ -77,7 +96,7 @@ def test_merging_ignores_order_repeats_and_stops(spark, awkward_dir, small_dir,
 
 
 def test_a_model_too_unsure_to_pass_the_guard_is_reported(spark, data_dir, brief, tmp_path, caplog):
-    study.Study.open(spark, "publish", data_dir, str(tmp_path), brief).publish()
+    study.Study.open(spark, "publish", data_dir, str(tmp_path), brief).publish(RawLayout.standard())
     assert "No held-aside flow reaches 0.999 for Bot" in caplog.text
     assert read_csv(tmp_path / "reports/guard_sweep").n_alarms.is_monotonic_decreasing
 
@@ -106,23 +125,42 @@ def test_captures_to_models_resumes(spark, data_dir, brief, tmp_path):
     assert stages["binary"] == (counts["clean"], counts["clean"] - n_test)
 
 
-def test_attacks_on_the_baseline_day_are_reported(spark, awkward_dir, brief, tmp_path, caplog):
+def test_attacks_on_the_baseline_day_are_reported_from_train_and_test(spark, awkward_dir, brief, tmp_path, caplog):
+    checked = study.Study.open(spark, "check", awkward_dir, str(tmp_path), brief)
     with caplog.at_level(logging.WARNING):
-        study.Study.open(spark, "check", awkward_dir, str(tmp_path), brief).check_baseline()
+        checked.check_baseline()
     attacks = read_csv(tmp_path / "reports/baseline_attacks")
-    assert f"{attacks.n_flows.sum()} training flows" in caplog.text
+    subsets = checked.flows.where("source_file LIKE 'Monday%' AND label <> 'BENIGN'").toPandas().subset
+    assert attacks.n_flows.sum() == len(subsets) and set(subsets) == {"train", "test"}
+    assert f"{len(subsets)} flows" in caplog.text
     assert attacks.source_file.str.startswith("Monday").all() and (attacks.label != "BENIGN").all()
 
 
-def test_the_whole_study_runs_and_is_then_only_read(spark, data_dir, brief, tmp_path):
-    steps = end_to_end.full_study_run(spark, data_dir, str(tmp_path), settings=brief)
+def test_the_whole_study_resumes_between_combinations_and_is_then_only_read(spark, data_dir, brief, tmp_path):
+    lines = run_sql("SELECT * FROM capture_lines", data_dir).to_pylist()
+    mixes = [("small", "BENIGN", 20), ("small", "DDoS", 2)]
+    data_dir, out = write_tables(tmp_path / "data", data_dir, capture_lines=lines, demo_mixes=mixes), tmp_path / "out"
+    with stopping_at("runs/trees__smote"), pytest.raises(Stopped):
+        end_to_end.full_study_run(spark, data_dir, str(out), settings=brief)
+    steps = end_to_end.full_study_run(spark, data_dir, str(out), settings=brief)
+    assert [path.name for path in out.rglob("*.retry-*")] == ["trees__smote.retry-1"]
     sizes = {row.step: row.n_rows for row in steps.collect()}
     assert (sizes["imbalance_experiments"], sizes["feature_influence"], sizes["published_cuts"]) == (40, 48, 3)
     assert sizes["leaked_test_flows"] == 0
-    assert len(read_csv(tmp_path / "reports/runs/macro_f1")) == 9
-
-    written = modification_times(tmp_path)
-    assert_same_rows(end_to_end.full_study_run(spark, data_dir, str(tmp_path), settings=brief), steps)
-    matrix = experiments.imbalance_experiment_matrix(spark, data_dir, str(tmp_path), brief).toPandas()
-    assert modification_times(tmp_path) == written
+    assert len(read_csv(out / "reports/runs/macro_f1")) == 9
+    assert len(read_csv(out / "demo/flows")) == len(read_csv(out / "demo/labels")) == sizes["demo_files"] == 22
+    shown, test = (set(pd.read_parquet(out / name).flow_id) for name in ("results/demo_files", "split/subset=test"))
+    assert shown <= test
+
+    written = modification_times(out)
+    assert_same_rows(end_to_end.full_study_run(spark, data_dir, str(out), settings=brief), steps)
+    matrix = experiments.imbalance_experiment_matrix(spark, data_dir, str(out), brief).toPandas()
+    assert modification_times(out) == written
     assert (matrix.groupby("fold_no").n_scored.agg(["nunique", "size"]) == [1, 8]).all(axis=None)
+    runs, seen = Workspace(spark, str(out / "runs")), set()
+    for (kind, technique), own in matrix.sort_values("fold_no").groupby(["model_kind", "technique"]):
+        stored = pd.read_parquet(runs.finished(f"{kind}__{technique}")).sort_values("sample_id")
+        by_fold = [macro_f1(fold.true_class, fold.predicted_class) for _, fold in stored.groupby("fold_no")]
+        assert own.macro_f1.tolist() == pytest.approx(by_fold)
+        seen.add(stored.class_probs.iloc[0].tobytes())
+    assert len(seen) == 8

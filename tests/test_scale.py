@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from flowsentry.operators import csv_files
+from flowsentry.operators.correlation import correlation_pairs
 from flowsentry.operators.frames import materialise
 from flowsentry.plans import exploration, monitoring, preparation, run_reports
 from flowsentry.session import shared_folder, tune
+from flowsentry.sources.tables import CLEANED_FOLDER
+from tests.builders import flow, write_tables
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -40,6 +44,24 @@ def test_cleaning_merges_copies_before_its_only_shuffle(spark, small_dir, plan_o
     assert "partial_min_by" in plan and "Python" not in plan
 
 
+def test_a_stored_clean_table_spares_the_shuffle_while_the_flows_stay_the_same(spark, small_dir, tmp_path, plan_of):
+    flows = [flow(1), flow(2), flow(3, init_win_bytes_forward=-1), flow(4, flow_duration=-1)]
+    data_dir = write_tables(tmp_path, small_dir, flows=flows)
+    expected = preparation.training_matrix(spark, data_dir).toArrow()
+    preparation.clean_flows(spark, data_dir, f"{data_dir}/{CLEANED_FOLDER}")
+    assert not shuffled_widths(plan_of(preparation.training_matrix(spark, data_dir)))
+    assert_same_rows(preparation.training_matrix(spark, data_dir), expected)
+    write_tables(tmp_path, small_dir, flows=flows[:1])
+    assert preparation.training_matrix(spark, data_dir).count() == 1
+
+
+def test_correlation_merges_the_moments_of_many_tasks(spark):
+    # One column is constant within each task, and one is missing from some tasks altogether.
+    table = spark.range(0, 3000, numPartitions=30).selectExpr("id DIV 100 AS a", "IF(id > 950, id % 700, NULL) AS b")
+    (pair,) = correlation_pairs(table, table.columns).collect()
+    assert (pair.n_rows, pair.pearson_r) == (2049, pytest.approx(table.toPandas().corr().a.b))
+
+
 @pytest.mark.parametrize("job", [exploration.duplicate_impact, exploration.leakage_check, exploration.label_conflicts])
 def test_duplicate_analyses_shuffle_no_measures(spark, small_dir, plan_of, job):
     assert max(shuffled_widths(plan_of(job(spark, small_dir)))) <= 6
@@ -54,7 +76,7 @@ def test_labels_are_joined_on_the_partitioning_that_removed_repeats(spark, small
 def test_one_long_file_is_parsed_by_many_tasks(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(csv_files, "PAGE_LINES", 50)
     lines = spark.range(4001).selectExpr("'only' AS file", "id AS line_no", "binary(string(id)) AS raw_line")
-    rows = csv_files.CsvFiles(lines, "file").rows(["0"])
+    rows = csv_files.CsvFiles.of_lines(lines, "file").rows(["0"])
     parsed = rows.selectExpr("row_no", "bigint(cells[0]) AS cell", "spark_partition_id() AS task").toPandas()
     assert len(parsed) == 4000 and parsed.row_no.equals(parsed.cell)
     assert parsed.task.value_counts(normalize=True).max() < 0.3

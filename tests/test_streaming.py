@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from flowsentry.cli import jobs
 from flowsentry.plans.common_sql import IS_COMPLETE
 from flowsentry.schema import TABLE_SCHEMAS
+from flowsentry.session import tune
 from flowsentry.sources.workspace import Workspace
 from flowsentry.streaming import final_tables_sql
 from flowsentry.streaming.clean_flows import CleanFlows
@@ -44,6 +45,15 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, awkwar
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), expected)
 
 
+def test_a_stream_keeps_its_settings_to_itself(spark, empty_dir, tmp_path):
+    session = spark.newSession()
+    tune(session)
+    before = session.conf.getAll
+    jobs()["stream_alert_counts"](session, empty_dir, str(tmp_path))
+    assert session.conf.getAll == before
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
+
+
 def test_rejected_flows_are_counted(spark, awkward_dir, tmp_path):
     job = CleanFlows(Workspace(spark, str(tmp_path)))
     job.replay(spark.read.parquet(f"{awkward_dir}/flows.parquet"), ["flow_id"], n_increments=2)
