@@ -15,7 +15,7 @@ from flowsentry.llm.jaccard import JaccardJoin, Similarity
 from flowsentry.llm.lines import drop_repeated_lines
 from flowsentry.llm.personal_data import PATTERN_KINDS, find_personal_data, masking_edits
 from flowsentry.llm.phrase_index import PhraseIndex
-from flowsentry.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from flowsentry.llm.pieces import PieceModel, encode_pieces
 from flowsentry.llm.quality import BASE_THRESHOLDS, judge_quality, passes_quality
 from flowsentry.llm.repeats import remove_repeats
 from flowsentry.llm.span_tagger import SpanTagger
@@ -37,7 +37,7 @@ _TAG = "<[^<>]*+>"
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words or more that occur twice or more."""
-    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+    cut = remove_repeats(_texts(spark, data_dir))
     return cut.withColumn("kept", F.expr(words_of("text"))).selectExpr(
         "doc_id",
         "size(kept) + n_removed AS n_words",
@@ -49,7 +49,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_after_masking(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's tokens before and after its addresses, card numbers and phone numbers are masked."""
     counter = TokenCounter.load(ranks_path)
-    docs = find_personal_data(read_corpus_table(spark, data_dir, "documents"))
+    docs = find_personal_data(_texts(spark, data_dir))
     counted = count_tokens(docs, counter).withColumns(
         {"n_tokens_before": F.col("n_tokens"), "edits": F.expr(masking_edits("personal_data"))}
     )
@@ -60,13 +60,13 @@ def token_counts_after_masking(spark: SparkSession, data_dir: str, ranks_path: s
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, with an end id, and the text that they decode to."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = _texts(spark, data_dir)
     return tokenised(docs, PieceModel.load(model_path)).drop("token_ids")
 
 
 def tokenised(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``doc_id``, ``token_ids``, their number, and digests of the ids and of their decoded text."""
-    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
+    return encode_pieces(docs.select("doc_id", "text"), model, round_trip=True).selectExpr(
         "doc_id",
         "token_ids",
         "CAST(size(token_ids) AS BIGINT) AS n_tokens",
@@ -77,7 +77,7 @@ def tokenised(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items, and whether they reach 5%."""
-    index = PhraseIndex.build(read_corpus_table(spark, data_dir, "documents"))
+    index = PhraseIndex.build(_texts(spark, data_dir))
     return measure_contamination(index, read_corpus_table(spark, data_dir, "benchmark")).selectExpr(
         "doc_id",
         "n_words",
@@ -100,7 +100,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts of words, symbols and repetition, and the quality rules that it fails."""
     base_measures = literal([threshold.measure for threshold in BASE_THRESHOLDS])
-    return judge_quality(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+    return judge_quality(_texts(spark, data_dir)).selectExpr(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         f"arrays_overlap(failed_rules, {base_measures}) AS base_failed",
         "kept",
@@ -128,7 +128,7 @@ def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when lines that three or more share stay only in the last of them."""
-    kept = drop_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+    kept = drop_repeated_lines(_texts(spark, data_dir))
     return kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
 
 
@@ -139,5 +139,9 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents that share 85% of their four-word shingles are linked."""
-    groups = JaccardJoin(read_corpus_table(spark, data_dir, "documents"), CLOSE_COPIES).groups()
+    groups = JaccardJoin(_texts(spark, data_dir), CLOSE_COPIES).groups()
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -10,7 +10,7 @@ import os
 import re
 from array import array
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cached_property
 from itertools import pairwise
 
@@ -20,10 +20,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flowsentry.llm.batches import Memo, as_lists, offsets_of, slices_by_weight
-from flowsentry.session import ship_package
+from flowsentry.llm.frames import pack, unpack
+from flowsentry.operators.vectors import model_udf
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -92,27 +92,38 @@ class PieceModel:
     def encoder(self) -> "PieceEncoder":
         return PieceEncoder(self)
 
+    @cached_property
+    def decoder(self) -> "PieceDecoder":
+        return PieceDecoder(self)
+
     def __getstate__(self) -> dict:
-        """Each worker builds its own encoder."""
-        return {name: value for name, value in vars(self).items() if name != "encoder"}
+        """Each worker builds its own encoder and decoder."""
+        return {own.name: getattr(self, own.name) for own in fields(self)}
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, add_start: bool = False, add_end: bool = True) -> DataFrame:
-    """Add ``token_ids``, the ids of the whole ``text``. A null or empty text has only the start and end ids."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def encode_pieces(
+    docs: DataFrame, model: PieceModel, add_start: bool = False, add_end: bool = True, round_trip: bool = False
+) -> DataFrame:
+    """Add ``token_ids``, the ids of the whole ``text``. A null or empty text has only the start and end ids.
+
+    With ``round_trip``, the same pass also adds what ``decode_pieces`` would.
+    """
     head, tail = [model.start_id] * add_start, [model.end_id] * add_end
+    outputs = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(own: PieceModel, texts: pa.Array) -> pa.Array:
         ids, ends = array("i"), [0]
         for text in texts:
             ids.extend(head)
-            ids.extend(shared.value.encoder.encode(text.as_py() or ""))
+            ids.extend(own.encoder.encode(text.as_py() or ""))
             ids.extend(tail)
             ends.append(len(ids))
-        return as_lists(np.frombuffer(ids, np.int32), np.diff(ends))
+        lists = as_lists(np.frombuffer(ids, np.int32), np.diff(ends))
+        return pa.StructArray.from_arrays([lists, own.decoder.decode(lists)] if round_trip else [lists], list(outputs))
 
-    return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")("text"))
+    result_type = ", ".join(f"{name} {kind}" for name, kind in outputs.items())
+    encoded = pack(docs, encoded=model_udf(docs.sparkSession, model, encode, result_type)("text"))
+    return unpack(encoded, **{name: f"encoded.{name}" for name in outputs})
 
 
 def decode_pieces(table: DataFrame, model: PieceModel) -> DataFrame:
@@ -121,13 +132,8 @@ def decode_pieces(table: DataFrame, model: PieceModel) -> DataFrame:
     Control ids give nothing, a byte that is no part of a UTF-8 character gives U+FFFD, and an id
     that is null or not in the vocabulary counts as the unknown id.
     """
-    ship_package(table.sparkSession)
-    shared = table.sparkSession.sparkContext.broadcast(_Decoder(model))
-
-    def decode(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(ids)
-
-    return table.withColumn("decoded", F.arrow_udf(decode, "string")("token_ids"))
+    decode = model_udf(table.sparkSession, model, lambda own, ids: own.decoder.decode(ids), "string")
+    return table.withColumn("decoded", decode("token_ids"))
 
 
 class PieceEncoder:
@@ -208,7 +214,9 @@ class PieceEncoder:
         return parts == pieces
 
 
-class _Decoder:
+class PieceDecoder:
+    """Decodes whole batches of id sequences."""
+
     def __init__(self, model: PieceModel):
         self._unknown_id = model.unknown_id
         self._n_ids = len(model.surfaces)
@@ -220,7 +228,8 @@ class _Decoder:
 
     def decode(self, sequences: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(sequences).fill_null(0).to_numpy()
-        parts = [self._join(sequences[rows].flatten(), lengths[rows]) for rows in slices_by_weight(lengths, _DECODED_IDS)]
+        slices = slices_by_weight(lengths, _DECODED_IDS)
+        parts = [self._join(sequences[rows].flatten(), lengths[rows]) for rows in slices]
         return pa.concat_arrays([pa.array([], pa.string()), *parts])
 
     def _join(self, all_ids: pa.Array, lengths: np.ndarray) -> pa.Array:
