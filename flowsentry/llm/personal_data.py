@@ -20,8 +20,8 @@ _ANY_PATTERN_NEEDS = re.compile("[0-9@]")
 
 
 def _is_ip_address(found: str) -> bool:
-    parts = [part.lstrip("0") for part in found.split(".")]
-    return len(parts) == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+    parts = [part.lstrip("0") or "0" for part in found.split(".")]
+    return len(parts) == 4 and all(len(part) <= 3 and part.isdecimal() and int(part) <= 255 for part in parts)
 
 
 def _is_card_number(found: str) -> bool:
@@ -40,14 +40,17 @@ _PATTERNS: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(_DIGIT.findall(found)) <= 15),
 }
 PATTERN_KINDS = tuple(_PATTERNS)
+# The tagger sees shapes, not values, so its spans of these kinds must pass the check too.
+_VALUE_CHECKS = {"ip": _is_ip_address, "card": _is_card_number}
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger | None = None) -> DataFrame:
     """Add ``personal_data``: spans of ``kind``, ``start``, ``end`` (code points, exclusive) and ``by_pattern``.
 
     The spans of ``pattern_spans`` always stay. The tagger adds those of its own that overlap none of
-    them. They are ordered by kind, ``PATTERN_KINDS`` first and the others by name, then by start.
-    Null and empty texts have none. Texts of any length are read whole, each row by itself.
+    them, but no impossible address or card number. They are ordered by kind, ``PATTERN_KINDS`` first
+    and the others by name, then by start. Null and empty texts have none. Texts of any length are
+    read whole, each row by itself.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
@@ -86,7 +89,8 @@ def _all_spans(text: str, tagged: Sequence[Span]) -> list[tuple]:
     is_taken = bytearray(len(text) if certain else 0)
     for _, start, end in certain:
         is_taken[start:end] = b"\1" * (end - start)
-    added = [span for span in tagged if not any(is_taken[span.start : span.end])]
+    genuine = (span for span in tagged if _VALUE_CHECKS.get(span.kind, bool)(text[span.start : span.end]))
+    added = [span for span in genuine if not any(is_taken[span.start : span.end])]
     places = {kind: place for place, kind in enumerate(PATTERN_KINDS)}
     spans = [(*span, True) for span in certain] + [(*span, False) for span in added]
     return sorted(spans, key=lambda span: (places.get(span[0], len(places)), span))
