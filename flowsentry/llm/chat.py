@@ -85,7 +85,8 @@ def _parts(turns: DataFrame, automaton: TurnAutomaton, part_turns: int) -> DataF
     parts = summarise(extend(numbered, part=f"int((turn_no - 1) DIV {part_turns})"), ["chat", "part"], turns=_TURNS)
     parts = materialise(parts)
     costs = _row_function(passing_costs, pa.list_(pa.list_(pa.float64())))("turns.role")
-    chains = summarise(parts.withColumn("costs", costs), ["chat"], steps="sort_array(collect_list(struct(part, costs)))")
+    steps = "sort_array(collect_list(struct(part, costs)))"
+    chains = summarise(parts.withColumn("costs", costs), ["chat"], steps=steps)
     states = _row_function(automaton.best_states, pa.list_(pa.int32()))("steps.costs")
     borders = "struct(i AS part, state AS first, if(i + 2 < size(states), states[i + 1], NULL) AS last)"
     settled = chains.select("chat", states.alias("states")).selectExpr(
@@ -109,7 +110,7 @@ def _render(
 ) -> dict:
     roles = [automaton.role_of(name) for name in names]
     states = automaton.best_states([automaton.costs[role] for role in roles], first, last)
-    moves = [automaton.moves[role][before][after] for role, (before, after) in zip(roles, pairwise(states), strict=True)]
+    moves = [automaton.moves[role][old][new] for role, (old, new) in zip(roles, pairwise(states), strict=True)]
     writer = _Writer(template, automaton.states[first] if first else None)
     for move, state, text in zip(moves, states[1:], texts, strict=True):
         if move.is_merged:

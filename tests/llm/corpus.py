@@ -41,7 +41,8 @@ def ordered(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(Path(data_dir, f"{table}.parquet")).select(columns).to_pylist()]
+    rows = pq.read_table(Path(data_dir, f"{table}.parquet")).select(columns).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def prose(chance: random.Random, n_words: int, vocabulary: int = 5000) -> list[str]:

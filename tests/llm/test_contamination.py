@@ -42,7 +42,8 @@ def scanned(rows, items) -> list[tuple]:
 
 
 def test_the_report_matches_a_scan(spark, data_dir):
-    expected = scanned(stored(data_dir, "documents", "doc_id", "text"), stored(data_dir, "benchmark", "item_id", "text"))
+    items = stored(data_dir, "benchmark", "item_id", "text")
+    expected = scanned(stored(data_dir, "documents", "doc_id", "text"), items)
     report = benchmark_contamination(spark, data_dir)
     assert any(row[-1] for row in expected)
     assert results(report, *report.columns) == ordered(
@@ -75,7 +76,8 @@ def test_phrase_and_proximity_matches_in_a_stored_index(spark, tmp_path, slop):
 def test_odd_long_and_repeated_rows(spark):
     chance = random.Random(6)
     item = prose(chance, 13)
-    items = [(9, " ".join(item)), (10, "-".join(item).upper()), *[(11, "É x")] * 2, (None, "one"), (12, None), (13, "?")]
+    items = [(9, " ".join(item)), (10, "-".join(item).upper()), *[(11, "É x")] * 2]
+    items += [(None, "one"), (12, None), (13, "?")]
     rows = [*enumerate(ODD_TEXTS), (30, " ".join(item[:7])), (31, " ".join(item[7:])), (None, "é x, É X"), (None, "É x")]
     rows += [(40, " ".join([*prose(chance, n), *item])) for n in (247, 247, 248, 300_000)]
     docs, benchmark = documents(spark, rows), small_table(spark, items, ITEMS)

@@ -20,7 +20,8 @@ def kept_lines(rows, keep_last: bool = True) -> list[tuple]:
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(-1 if doc_id is None else doc_id)
-    keepers = {line: (max if keep_last else min)(ids) for line, ids in holders.items() if len(line) > 19 and len(ids) > 2}
+    choose = max if keep_last else min
+    keepers = {line: choose(ids) for line, ids in holders.items() if len(line) > 19 and len(ids) > 2}
     expected = []
     for doc_id, text in rows:
         lines, own = (text or "").split("\n"), -1 if doc_id is None else doc_id

@@ -36,7 +36,8 @@ def test_the_report_has_exact_counts_and_agrees_with_the_labels(spark, data_dir)
 
 def test_odd_long_and_repeated_rows(spark):
     long = " ".join(prose(random.Random(4), 200_000, 60))
-    rows = [*enumerate([*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "x\n x\nx\n \n \n<#>", long]), *[(None, "a")] * 2]
+    rows = [*enumerate([*ODD_TEXTS, "a a a", "a a a a", "a b c x a b c", "x\n x\nx\n \n \n<#>", long])]
+    rows += [(None, "a")] * 2
     found = results(judge_quality(documents(spark, rows)), "doc_id", *COUNTED, "kept")
     assert found == ordered((doc_id, *counts_of(text), False) for doc_id, text in rows)
 

@@ -81,7 +81,8 @@ def test_stored_trees_of_a_long_text_are_edited_with_little_work(spark, counter,
 
 def test_odd_rows_and_unusable_edits(spark, counter, whole_count):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(20, "abcdef")] * 2]
-    unusable = [(20, 2, 4, "overlaps"), (20, None, 1, ""), (20, 5, 4, ""), (20, 6, 9, ""), (20, -1, 0, ""), (None, 0, 1, "")]
+    unusable = [(20, 2, 4, "overlaps"), (20, None, 1, ""), (20, 5, 4, ""), (20, 6, 9, ""), (20, -1, 0, "")]
+    unusable.append((None, 0, 1, ""))
     edits = [(0, 0, 0, "first"), (4, 0, 3, None), *[(20, 1, 3, " x ")] * 2, (20, 6, 6, "2"), (20, 6, 6, "1"), *unusable]
     counted = count_tokens(documents(spark, rows), counter)
     assert results(counted, "doc_id", "n_tokens") == ordered((doc_id, whole_count(text)) for doc_id, text in rows)

@@ -62,7 +62,8 @@ def test_hosts_without_a_rule_are_judged_with_their_domain(spark):
         "new.co.uk": "allow",
         "192.0.2.1": "allow",
     }
-    judged = judge_urls(pages_at(spark, [f"http://{host}/" for host in verdicts]), small_table(spark, outcomes, OUTCOMES))
+    pages = pages_at(spark, [f"http://{host}/" for host in verdicts])
+    judged = judge_urls(pages, small_table(spark, outcomes, OUTCOMES))
     assert dict(results(judged, "host", "verdict")) == verdicts
 
 
