@@ -46,7 +46,8 @@ def check_demo_labels(
     workspace = Workspace.open(spark, "check_demo_labels", out_dir, data_dir=data_dir)
     drawn = build_demo_files(spark, data_dir, workspace.folder.root)
     demos, row = workspace.section("demo"), ["mix_name", "row_no"]
-    scored = store_scores("check_demo_labels", spark, data_dir, workspace.folder.root, demos.finished("flows"), model_dir)
+    csv_dir = demos.finished("flows")
+    scored = store_scores("check_demo_labels", spark, data_dir, workspace.folder.root, csv_dir, model_dir)
     reader = spark.read.options(**CSV_OPTIONS).schema("mix_name string, row_no bigint, true_label string")
     matched = extend(scored.results, mix_name=partition_value("upload_id", "mix_name")).join(
         reader.csv(demos.finished("labels")).fillna(""), row
@@ -121,8 +122,8 @@ def retrain_detector_on_drift(
     model_dir = model_dir or data_dir
     workspace = Workspace.open(spark, "retrain_detector_on_drift", out_dir, data_dir=data_dir, model_dir=model_dir)
     stored_cuts = read_cuts(spark, model_dir).only("forest")
-    scored = load_forest(spark, model_dir).score(read_clean_features(spark, data_dir))
-    flows = materialise(scored.selectExpr("flow_id", f"{DAY_SECTION} AS day_section", "label", "features", "forest_score"))
+    scored = load_forest(spark, model_dir).score(extend(read_clean_features(spark, data_dir), day_section=DAY_SECTION))
+    flows = materialise(scored.select("flow_id", "day_section", "label", "features", "forest_score"))
 
     rates = detection.false_alarms(flows, stored_cuts, "label", "day_section").where(f"budget_pct = {DEFAULT_BUDGET}")
     has_drifted = f"n_normal >= {MIN_DRIFT_FLOWS} AND 100 * n_flagged > budget_pct * n_normal"

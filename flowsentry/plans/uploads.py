@@ -193,5 +193,5 @@ def explain_upload_alerts(
 def _uploads(
     spark: SparkSession, data_dir: str, csv_dir: str | None, quoted: bool, model_dir: str | None = None
 ) -> Uploads:
-    reads = [partial(read_uploads, spark, data_dir, csv_dir, quoted), partial(read_raw_layout, spark, model_dir or data_dir)]
-    return Uploads(*run_concurrently(spark, reads))
+    files = partial(read_uploads, spark, data_dir, csv_dir, quoted)
+    return Uploads(*run_concurrently(spark, [files, partial(read_raw_layout, spark, model_dir or data_dir)]))

@@ -62,7 +62,8 @@ class CsvFolder:
         return small_table(self.spark, rows, _SCANNED)
 
     def as_captures(self, lines: DataFrame) -> CsvFiles:
-        return CsvFiles.of_splits(lines.selectExpr(f"{file_key('path')} AS source_file", "*"), "source_file", self.quoted)
+        named = lines.selectExpr(f"{file_key('path')} AS source_file", "*")
+        return CsvFiles.of_splits(named, "source_file", self.quoted)
 
     def as_uploads(self, lines: DataFrame) -> CsvFiles:
         """Uploads are read as UTF-8; other bytes are replaced."""

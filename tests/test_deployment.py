@@ -41,7 +41,7 @@ def test_every_demo_row_meets_its_own_label_and_score(spark, data_dir, empty_dir
     rows = trials.check_demo_labels(spark, data_dir, str(tmp_path)).toPandas().sort_values(["mix_name", "row_no"])
     wanted = run_sql("SELECT * FROM demo_mixes", data_dir).to_pandas().groupby("mix_name").n_wanted.sum()
     assert rows.row_no.tolist() == [row_no for n_rows in wanted for row_no in range(1, n_rows + 1)]
-    sql = f"SELECT * FROM ({triage_sql.SCORE_FLOWS}) JOIN (SELECT flow_id, label AS true_label FROM flows) USING (flow_id)"
+    sql = f"SELECT *, label AS true_label FROM ({triage_sql.SCORE_FLOWS}) JOIN flows USING (flow_id)"
     answers = ["true_label", "class_name", "verdict", "anomalous"]
     expected = run_sql(sql, data_dir).to_pandas().set_index("flow_id").loc[rows.flow_id, answers]
     assert rows[answers].to_numpy().tolist() == expected.to_numpy().tolist()
@@ -85,9 +85,12 @@ def test_only_drifted_sections_get_a_new_detector(spark, data_dir, empty_dir, tm
 
 
 def test_two_folders_of_csv_files_are_all_that_training_and_scoring_need(spark, data_dir, brief, tmp_path):
-    tables = {"captures": "* FROM capture_lines", "uploads": "upload_id || '.csv', line_no, encode(line_text) FROM upload_lines"}
-    folders = [write_csv_files(tmp_path / name, run_sql(f"SELECT {sql}", data_dir).to_pandas()) for name, sql in tables.items()]
-    scored = end_to_end.train_and_score_from_csv(spark, str(tmp_path), str(tmp_path / "out"), *folders, brief).toPandas()
+    lines = {
+        "captures": run_sql("SELECT * FROM capture_lines", data_dir),
+        "uploads": run_sql("SELECT upload_id || '.csv', line_no, encode(line_text) FROM upload_lines", data_dir),
+    }
+    folders = [write_csv_files(tmp_path / name, table.to_pandas()) for name, table in lines.items()]
+    scored = end_to_end.train_and_score_from_csv(spark, str(tmp_path), f"{tmp_path}/out", *folders, brief).toPandas()
     by_stored_models = run_sql(uploads_sql.SCORE_UPLOADS, data_dir).to_pandas()
     by_stored_models["upload_id"] = by_stored_models.upload_id.astype(str) + ".csv"
     both = scored.merge(by_stored_models, on=["upload_id", "row_no"], validate="one_to_one")

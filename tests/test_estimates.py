@@ -41,7 +41,8 @@ def test_quantiles_of_far_more_values_than_the_sketch_holds(spark):
     n_values, levels, rank_error = 2_000_003, [0.005, 0.5, 0.99], 0.001
     # Every whole number below n_values once, in a scattered order, so that a value is its own rank.
     values = spark.range(n_values).selectExpr(f"double(id * 1234567 % {n_values}) AS value")
-    errors = np.abs(np.array(approximate_quantiles(values, [], levels, rank_error).first().quantiles) / n_values - levels)
+    estimates = approximate_quantiles(values, [], levels, rank_error).first().quantiles
+    errors = np.abs(np.array(estimates) / n_values - levels)
     assert 2 / n_values < errors.max() <= rank_error
 
 
