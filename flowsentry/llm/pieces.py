@@ -30,15 +30,16 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # How the model file spells a blank, and what its unknown id decodes to.
 _BLANK_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
-# No piece has a blank after another character, so a text can be encoded word by word.
-_WORD = re.compile(" *[^ ]+| +")
+# A text can be encoded word by word, as long as no piece holds one of the borders between these words.
+_WORD = re.compile(r" *+(?:[^ \n.,;:!?]++(?<=[A-Za-z])|[^ \n]++)| ++|\n")
+_WORD_BORDER = re.compile(r"[^ ] |\n|[A-Za-z][.,;:!?]")
 # Neither byte occurs in UTF-8. One stands for a control id, which parts the bytes around it and then
 # vanishes. The other stands in for the first, and like every stray byte becomes U+FFFD.
 _CONTROL_BYTE, _STRAY_BYTE = b"\xff", b"\xfe"
 # A text that any normalisation beyond marking blanks would change.
 _PROBE = "  Ａ ﬁne\ttext,  é \n\U0001fae0 12 unbelievable  "
 _START = -1
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 600_000
 _MAX_MEMO_CHARS = 64
 _DECODED_IDS = 2**20
 
@@ -59,7 +60,7 @@ class PieceModel:
     def load(cls, path: str | None = None) -> "PieceModel":
         """Read a model file on this machine, by default ``DEFAULT_MODEL`` in the folder ``$TOKENIZER_DIR``.
 
-        Models that normalise text, lack byte fallback or are not of merge type are refused.
+        Models that normalise text, lack byte fallback, join words or are not of merge type are refused.
         """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         file = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -81,7 +82,7 @@ class PieceModel:
         is_supported = (
             file.unk_id() not in byte_ids
             and set("".join(model.piece_ids)) <= model.piece_ids.keys()
-            and not any(" " in piece.lstrip(" ") for piece in model.piece_ids)
+            and not any(map(_WORD_BORDER.search, model.piece_ids))
             and PieceEncoder(model).encode(_PROBE).tolist() == file.encode(_PROBE)
         )
         if not is_supported:
@@ -165,15 +166,13 @@ class PieceEncoder:
         choices = [()] * (len(word) + 1)
         for last, pieces in self._automaton.iter(word):
             choices[last + 1 - pieces[0][0]] = pieces
-        ids, start = array("i"), 0
-        while start < len(word):
-            stop = choices.index((), start)
-            ids.extend(self._backtrack(choices, start, stop))
-            # A character that the vocabulary lacks is in no piece; its bytes stand between the pieces.
-            for byte in word[stop : stop + 1].encode():
-                ids.append(self._byte_ids[byte])
+        ids, start = [], 0
+        # A character that the vocabulary lacks is in no piece; its bytes stand between the pieces.
+        while (stop := choices.index((), start)) < len(word):
+            ids += self._backtrack(choices, start, stop)
+            ids += [self._byte_ids[byte] for byte in word[stop].encode()]
             start = stop + 1
-        return ids.tobytes()
+        return array("i", ids + self._backtrack(choices, start, stop)).tobytes()
 
     def _backtrack(self, choices: Sequence[Sequence[tuple[int, int]]], start: int, stop: int) -> list[int]:
         """The pieces from ``start`` to ``stop``.

@@ -34,7 +34,7 @@ def test_the_report_matches_the_library(spark, small_dir, library):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.text() | st.text(" ▁\n\r\t-=*.aelnst"))
+@given(st.text() | st.text(" ▁\n\r\t-=*.,;_)1aelnst"))
 def test_any_text(model, library, text):
     assert model.encoder.encode(text).tolist() == library.encode(text)
 
