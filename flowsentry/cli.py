@@ -6,6 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,23 +26,30 @@ _OPTIONS = {
 }
 _ROWS_SHOWN = 40
 
+type Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that takes (spark, data_dir), by name."""
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Every public function of the modules that takes (spark, data_dir), by name."""
     found = {}
-    for package in (plans, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if is_job and function.__module__ == entry.name and not name.startswith("_"):
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+            if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flowsentry", description="Network-flow analytics on Spark.")
+def jobs() -> Jobs:
+    """The batch and streaming jobs on network flows."""
+    entries = (entry for own in (plans, streaming) for entry in pkgutil.iter_modules(own.__path__, f"{own.__name__}."))
+    return jobs_of(*(importlib.import_module(entry.name) for entry in entries))
+
+
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="flowsentry", description="Run one of these jobs on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -54,8 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, available: Jobs | None = None) -> None:
+    arguments = vars(build_parser(available).parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowsentry").setLevel(logging.INFO)

@@ -8,14 +8,15 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-import flowsentry
+from flowsentry import plans, streaming
 from flowsentry.cli import jobs
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = jobs()
 STATEMENTS = {
     name.lower(): sql
-    for module in pkgutil.walk_packages(flowsentry.__path__, "flowsentry.")
+    for package in (plans, streaming)
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     if module.name.endswith("_sql")
     for name, sql in vars(importlib.import_module(module.name)).items()
     if name.lower() in JOBS
