@@ -30,10 +30,12 @@ def tables(fixed_dir: str) -> dict[str, list]:
     header = [(column["raw_name"], column["field_name"]) for column in layout]
     flows = _flows(rng)
     score_log = _score_log(rng)
+    # The stored models raise no alert on random measures, so one upload holds supplied attacks.
+    attacks = pq.read_table(Path(fixed_dir, "flows.parquet"), filters=[("label", "!=", "BENIGN")]).to_pylist()[:40]
     return {
         "flows": flows,
         "capture_lines": _capture_lines(header, flows),
-        "upload_lines": _upload_lines(header, flows),
+        "upload_lines": _upload_lines(header, flows, attacks),
         "fold_predictions": _fold_predictions(rng),
         "score_log": score_log,
         "analyst_reviews": _reviews(rng, score_log),
@@ -123,7 +125,7 @@ def _capture_lines(header: list[tuple[str, str]], flows: list[dict]) -> list[tup
     return [(name, 30_000 * no - 70_000, line) for name, lines in encoded.items() for no, line in enumerate(lines)]
 
 
-def _upload_lines(header: list[tuple[str, str]], flows: list[dict]) -> list[tuple]:
+def _upload_lines(header: list[tuple[str, str]], flows: list[dict], attacks: list[dict]) -> list[tuple]:
     plain = _csv(header[:-1], flows[30:36])
     untidy = [(name.replace(" ", " \t"), key) for name, key in header[::-1]]
     untidy += [("Note", "x"), ("Flow Duration", "label"), ("", "")]
@@ -141,6 +143,7 @@ def _upload_lines(header: list[tuple[str, str]], flows: list[dict]) -> list[tupl
         _csv(header, _odd_cells(flows[2])),
         _csv(header, flows[-21:]),
         [plain[0], plain[1][:25], ","],
+        _csv(header, attacks),
     ]
     return [(no, 20_000 * index, line) for no, lines in enumerate(uploads) for index, line in enumerate(lines)]
 
