@@ -102,7 +102,8 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
         codes, distinct = self.coded()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))[codes]
+        spellings = distinct.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[codes]
 
 
 def run_hashes(word_hashes: np.ndarray, n_words: int) -> np.ndarray:
