@@ -6,7 +6,7 @@ which is combined before the shuffle, and a join, which Spark splits where a nod
 
 from pyspark.sql import DataFrame
 
-from flowsentry.llm.frames import settle
+from flowsentry.llm.frames import join_groups, settle
 from flowsentry.operators.frames import summarise
 
 
@@ -31,10 +31,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at the least of the node and its neighbours."""
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (centre, neighbour)")
     least = summarise(both_ways, ["centre"], other="least(centre, min(neighbour))")
-    return both_ways.where("neighbour > centre").join(least, "centre").selectExpr("neighbour AS node", "other")
+    return join_groups(both_ways.where("neighbour > centre"), least, "centre").selectExpr("neighbour AS node", "other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of them. Edges must point downwards."""
-    joined = edges.join(summarise(edges, ["node"], least="min(other)"), "node")
+    joined = join_groups(edges, summarise(edges, ["node"], least="min(other)"), "node")
     return joined.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()

@@ -44,5 +44,13 @@ def settle(table: DataFrame) -> DataFrame:
     return materialise(own)
 
 
+def join_groups(rows: DataFrame, per_group: DataFrame, key: str) -> DataFrame:
+    """Join rows with an aggregate of their groups, so that adaptive execution can split a hot group.
+
+    Joined directly, the aggregate would impose its own partitions, in which a group lies whole.
+    """
+    return rows.join(settle(per_group), key)
+
+
 def _named(columns: dict[str, str | Column]) -> list[Column]:
     return [(F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items()]

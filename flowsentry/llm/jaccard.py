@@ -33,7 +33,7 @@ from flowsentry.llm.batches import WHITE_SPACE, Words, as_lists, byte_map, run_h
 from flowsentry.llm.components import connected_components
 from flowsentry.llm.divide_skip import SetSearch
 from flowsentry.llm.expressions import DOC_KEY, DOC_KEY_TYPE
-from flowsentry.llm.frames import pack, settle, unpack
+from flowsentry.llm.frames import join_groups, pack, settle, unpack
 from flowsentry.operators.frames import extend, summarise
 from flowsentry.session import ship_package
 
@@ -89,7 +89,7 @@ class JaccardJoin:
         roots = connected_components(self._spanning_links()).selectExpr("node AS set_id", "root")
         rooted = extend(self._sets.join(roots, "set_id", "left"), component="coalesce(root, set_id)")
         firsts = summarise(rooted, ["component"], first_doc=_least("doc"))
-        of_digest = rooted.join(firsts, "component").selectExpr("digest", "doc AS first_copy", "first_doc")
+        of_digest = join_groups(rooted, firsts, "component").selectExpr("digest", "doc AS first_copy", "first_doc")
         return self._sketches.join(of_digest, "digest", "left").selectExpr(
             "doc",
             "doc.id AS doc_id",
@@ -148,7 +148,7 @@ class JaccardJoin:
         postings = self._candidates.selectExpr("set_id", "size", "explode(shingles) AS shingle")
         shared = summarise(postings, ["shingle"], n_sets="count(*)").where("n_sets > 1")
         ordered = summarise(
-            postings.join(shared, "shingle"),
+            join_groups(postings, shared, "shingle"),
             ["set_id", "size"],
             by_rarity="sort_array(collect_list(struct(n_sets, shingle)))",
             # The mean of 1 / frequency, in whole numbers so that the order of adding doesn't matter.
@@ -161,14 +161,14 @@ class JaccardJoin:
             early, ["shingle"], n_sets="count(*)", least_size="min(size)", leader="min(struct(oddness, set_id)).set_id"
         )
         leaves_overlap = f"rest * {self._above + self._below} >= (size + least_size) * {self._above}"
-        members = early.join(buckets.where("n_sets > 1"), "shingle").where(leaves_overlap)
+        members = join_groups(early, buckets.where("n_sets > 1"), "shingle").where(leaves_overlap)
         return settle(summarise(members, ["leader", "set_id"], weight=f"max(size) + {_SET_WEIGHT}", crowd="max(n_sets)"))
 
     def _spanning_links(self) -> DataFrame:
         """Edges (``node``, ``other``) that connect exactly the sets which links connect."""
         edges = "node bigint, other bigint"
         homes = summarise(self._blocks, ["set_id", "weight"], leader="max(struct(crowd, leader)).leader")
-        sizes = summarise(homes, ["leader"], n_chunks=self._n_chunks("sum(weight)"))
+        sizes = settle(summarise(homes, ["leader"], n_chunks=self._n_chunks("sum(weight)")))
         followers = homes.join(sizes, "leader").selectExpr("leader", "set_id", "pmod(xxhash64(set_id), n_chunks) AS no")
         leaders = sizes.selectExpr("leader", "leader AS set_id", "explode(sequence(0L, n_chunks - 1)) AS no")
         seats = followers.where("set_id != leader").unionByName(leaders)
@@ -193,7 +193,7 @@ class JaccardJoin:
             n_other=self._n_chunks("sum(weight) - max(weight)"),
         )
         chunked = extend(
-            members.join(blocks.where("n_other > 0"), "leader"),
+            join_groups(members, blocks.where("n_other > 0"), "leader"),
             chunk="if(label = main, n_other + pmod(xxhash64(set_id), n_main), pmod(xxhash64(set_id), n_other))",
             facing="explode(sequence(0L, n_other - 1 + if(label = main, 0, n_main)))",
         )
