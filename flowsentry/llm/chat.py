@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from flowsentry.llm.frames import prepare_workers
 from flowsentry.llm.role_repair import TurnAutomaton
 from flowsentry.operators.frames import broadcast_if_small, extend, materialise, summarise
 from flowsentry.operators.ranking import running_totals
-from flowsentry.session import ship_package
 
 PART_TURNS = 4096
 
@@ -61,7 +61,7 @@ def format_chats(
     Turns are ordered by number, null last, then by role and text. Repeated rows count once. A null
     text is empty, a null or unknown role is relabelled, and rows with a null id form one conversation.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     turns = turns.selectExpr("struct(conv_id) AS chat", "turn IS NULL AS is_unnumbered", "turn", "role", "text")
     sizes = summarise(turns, ["chat"], n_turns="count(*)")
     long_chats = broadcast_if_small(materialise(sizes.where(f"n_turns > {part_turns}").select("chat")))

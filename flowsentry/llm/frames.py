@@ -6,11 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.operators.frames import materialise
+from flowsentry.session import ship_package, tune
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A batch and its results lie in both the JVM and the worker, outside the heap, and neither gives memory back.
+_TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _setting_lock = threading.Lock()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the Python workers and, unless the session sets their size, keep their batches small."""
+    ship_package(spark)
+    tune(spark, _TEXT_SETTINGS)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -33,9 +33,8 @@ from flowsentry.llm.batches import WHITE_SPACE, Words, as_lists, byte_map, run_h
 from flowsentry.llm.components import connected_components
 from flowsentry.llm.divide_skip import SetSearch
 from flowsentry.llm.expressions import DOC_KEY, DOC_KEY_TYPE
-from flowsentry.llm.frames import join_groups, pack, settle, unpack
+from flowsentry.llm.frames import join_groups, pack, prepare_workers, settle, unpack
 from flowsentry.operators.frames import extend, summarise
-from flowsentry.session import ship_package
 
 _LOWER_WORDS = byte_map(WHITE_SPACE, lower=True)
 _SKETCHES = f"doc {DOC_KEY_TYPE}, digest binary, size bigint, lowest array<bigint>, n_certain bigint"
@@ -75,7 +74,7 @@ class JaccardJoin:
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         self._texts = docs.selectExpr(f"{DOC_KEY} AS doc", "text")
         self._similarity = similarity
         self._above, self._below = similarity.exact_threshold.as_integer_ratio()
@@ -144,7 +143,7 @@ class JaccardJoin:
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        """``leader``, ``set_id``, its ``weight``, and as ``crowd`` the most sets with which it shares a shingle there."""
+        """``leader``, ``set_id``, its ``weight``, and its ``crowd``: the most sets it meets there on one shingle."""
         postings = self._candidates.selectExpr("set_id", "size", "explode(shingles) AS shingle")
         shared = summarise(postings, ["shingle"], n_sets="count(*)").where("n_sets > 1")
         ordered = summarise(
@@ -155,14 +154,15 @@ class JaccardJoin:
             oddness=f"(sum({2**30} DIV n_sets) + (size - count(*)) * {2**30}) DIV size",
         )
         n_early = f"size(by_rarity) - (size * {self._above} - 1) DIV {self._below}"
-        early = extend(ordered, **{"(place, entry)": f"posexplode(slice(by_rarity, 1, greatest(int({n_early}), 0)))"})
-        early = settle(early.selectExpr("entry.shingle", "set_id", "size", "oddness", "size(by_rarity) - place AS rest"))
+        early = ordered.selectExpr("*", f"posexplode(slice(by_rarity, 1, greatest(int({n_early}), 0))) AS (no, entry)")
+        early = settle(early.selectExpr("entry.shingle", "set_id", "size", "oddness", "size(by_rarity) - no AS rest"))
         buckets = summarise(
             early, ["shingle"], n_sets="count(*)", least_size="min(size)", leader="min(struct(oddness, set_id)).set_id"
         )
         leaves_overlap = f"rest * {self._above + self._below} >= (size + least_size) * {self._above}"
         members = join_groups(early, buckets.where("n_sets > 1"), "shingle").where(leaves_overlap)
-        return settle(summarise(members, ["leader", "set_id"], weight=f"max(size) + {_SET_WEIGHT}", crowd="max(n_sets)"))
+        weight = f"max(size) + {_SET_WEIGHT}"
+        return settle(summarise(members, ["leader", "set_id"], weight=weight, crowd="max(n_sets)"))
 
     def _spanning_links(self) -> DataFrame:
         """Edges (``node``, ``other``) that connect exactly the sets which links connect."""
@@ -171,8 +171,8 @@ class JaccardJoin:
         sizes = settle(summarise(homes, ["leader"], n_chunks=self._n_chunks("sum(weight)")))
         followers = homes.join(sizes, "leader").selectExpr("leader", "set_id", "pmod(xxhash64(set_id), n_chunks) AS no")
         leaders = sizes.selectExpr("leader", "leader AS set_id", "explode(sequence(0L, n_chunks - 1)) AS no")
-        seats = followers.where("set_id != leader").unionByName(leaders)
-        seats = seats.selectExpr("struct(leader, no) AS tile", "set_id", "set_id AS label", "set_id = leader AS is_main")
+        seats = extend(followers.where("set_id != leader").unionByName(leaders), tile="struct(leader, no)")
+        seats = seats.selectExpr("tile", "set_id", "set_id AS label", "set_id = leader AS is_main")
         near_leaders = settle(self._search(seats, _connect, edges))
 
         labels = near_leaders.selectExpr("node AS set_id", "other")
@@ -210,7 +210,8 @@ class JaccardJoin:
         def search_tile(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by([("is_main", "descending"), ("set_id", "ascending")])
             shingles = tile["shingles"].combine_chunks()
-            return find(tile, SetSearch(np.split(shingles.values.to_numpy(), shingles.offsets[1:-1].to_numpy()), threshold))
+            sets = np.split(shingles.values.to_numpy(), shingles.offsets[1:-1].to_numpy())
+            return find(tile, SetSearch(sets, threshold))
 
         filled = seats.join(self._candidates.select("set_id", "shingles"), "set_id")
         return filled.groupBy("tile").applyInArrow(search_tile, schema)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.batches import text_slices
+from flowsentry.llm.frames import prepare_workers
 from flowsentry.llm.span_tagger import Span, SpanTagger
-from flowsentry.session import ship_package
 
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _ARROW_SPANS = pa.list_(
@@ -52,7 +52,7 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger | None = None) -> Dat
     and the others by name, then by start. Null and empty texts have none. Texts of any length are
     read whole, each row by itself.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def find(texts: pa.Array) -> pa.Array:

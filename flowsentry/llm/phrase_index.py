@@ -28,8 +28,8 @@ from flowsentry.llm.batches import (
     text_slices,
 )
 from flowsentry.llm.expressions import DOC_KEY, DOC_KEY_TYPE
+from flowsentry.llm.frames import prepare_workers
 from flowsentry.operators.frames import summarise, union_all
-from flowsentry.session import ship_package
 from flowsentry.sources.workspace import Workspace
 
 SEGMENT_BYTES = 6 * 2**20
@@ -54,7 +54,7 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> "PhraseIndex":
         """Index every word and store the index at a new ``path``, by default in the shared folder."""
         spark = docs.sparkSession
-        ship_package(spark)
+        prepare_workers(spark)
         path = path or Workspace.open(spark, "phrase_index", None).folder.root
         entries = docs.selectExpr(f"{DOC_KEY} AS doc", "text").mapInArrow(partial(_invert, segment_bytes), _ENTRIES)
         entries.write.option("compression", "zstd").parquet(path)
@@ -83,7 +83,7 @@ class PhraseIndex:
         """
         if window_words < 1 or slop < 0:
             raise ValueError("window_words must be positive and slop must not be negative.")
-        ship_package(items.sparkSession)
+        prepare_workers(items.sparkSession)
         items = items.selectExpr("CAST(item_id AS STRING) AS item_id", "text").distinct()
         n_bytes = summarise(items, [], n="coalesce(sum(octet_length(concat_ws(' ', item_id, text))), 0)").first().n
         n_blocks = max(math.ceil(n_bytes / block_bytes), 1)

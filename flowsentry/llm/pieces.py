@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from flowsentry.llm.batches import Memo, as_lists, offsets_of, slices_by_weight
-from flowsentry.llm.frames import pack, unpack
+from flowsentry.llm.frames import pack, prepare_workers, unpack
 from flowsentry.operators.vectors import model_udf
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -39,7 +39,7 @@ _CONTROL_BYTE, _STRAY_BYTE = b"\xff", b"\xfe"
 # A text that any normalisation beyond marking blanks would change.
 _PROBE = "  Ａ ﬁne\ttext,  é \n\U0001fae0 12 unbelievable  "
 _START = -1
-_MEMO_ENTRIES = 600_000
+_MEMO_ENTRIES = 340_000
 _MAX_MEMO_CHARS = 64
 _DECODED_IDS = 2**20
 
@@ -109,6 +109,7 @@ def encode_pieces(
 
     With ``round_trip``, the same pass also adds what ``decode_pieces`` would.
     """
+    prepare_workers(docs.sparkSession)
     head, tail = [model.start_id] * add_start, [model.end_id] * add_end
     outputs = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
 

@@ -25,9 +25,8 @@ from pyspark.sql import functions as F
 
 from flowsentry.llm.batches import Words, as_lists, ranges, run_hashes, text_slices
 from flowsentry.llm.expressions import DOC_KEY, DOC_KEY_TYPE, WORD, merged_spans, total_length
-from flowsentry.llm.frames import pack, settle, unpack
+from flowsentry.llm.frames import pack, prepare_workers, settle, unpack
 from flowsentry.operators.frames import extend, summarise
-from flowsentry.session import ship_package
 
 _ANCHORS = f"doc {DOC_KEY_TYPE}, anchors array<bigint>"
 _SEEDS = f"anchor bigint, n_seeds bigint, doc {DOC_KEY_TYPE}, starts array<int>, lead int, passage binary"
@@ -74,7 +73,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     a window of ``min_words`` words that also starts at another place, in this row or in any other,
     so a repeated row is a copy like any other.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.selectExpr(f"{DOC_KEY} AS doc", "text")
     seeds = texts.join(_shared_anchors(texts, search), "doc").mapInArrow(partial(_cut_seeds, search), _SEEDS)
     salt = F.expr(f"pmod(xxhash64(doc, starts), (n_seeds - 1) DIV {max(search.group_seeds, 2)} + 1)")

@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.batches import Memo, text_slices
-from flowsentry.llm.frames import pack, unpack
+from flowsentry.llm.frames import pack, prepare_workers, unpack
 from flowsentry.operators.frames import summarise
-from flowsentry.session import ship_package
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the byte-level rank files.
@@ -79,7 +78,7 @@ class TokenCounter:
 
 def count_tokens(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     """Add ``n_tokens`` of the whole text, 0 for null or empty, and the ``token_tree`` that ``apply_edits`` needs."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
     def build(texts: pa.Array) -> pa.Array:
@@ -107,7 +106,7 @@ def apply_edits(counted: DataFrame, counter: TokenCounter) -> DataFrame:
     and ``n_reencoded_chars`` the work done. A null text becomes empty and a null tree is built first.
     The result can be stored and edited again.
     """
-    ship_package(counted.sparkSession)
+    prepare_workers(counted.sparkSession)
     shared = counted.sparkSession.sparkContext.broadcast(counter)
 
     def edit_one(text: str | None, sums: dict | None, edits: list[dict] | None) -> tuple:
