@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.llm.batches import Words, as_lists, ranges, run_hashes, text_slices
 from flowsentry.llm.expressions import DOC_KEY, DOC_KEY_TYPE, WORD, merged_spans, total_length
-from flowsentry.llm.frames import pack, prepare_workers, settle, unpack
+from flowsentry.llm.frames import join_groups, pack, prepare_workers, settle, unpack
 from flowsentry.operators.frames import extend, summarise
 
 _ANCHORS = f"doc {DOC_KEY_TYPE}, anchors array<bigint>"
@@ -81,8 +81,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
     matches = settle(neighbours.mapInArrow(partial(_extend_seeds, search), _MATCHES))
 
     open_windows = matches.where("digest IS NOT NULL")
-    twice = summarise(open_windows, ["digest"], n="count(*)").where("n > 1")
-    found = matches.where("digest IS NULL").unionByName(open_windows.join(twice, "digest", "left_semi"))
+    twice = summarise(open_windows, ["digest"], n="count(*)").where("n > 1").drop("n")
+    found = matches.where("digest IS NULL").unionByName(join_groups(open_windows, twice, "digest"))
     spans = "collect_set(struct(place + start AS start, place + end AS end))"
     gathered = summarise(extend(found, place="explode(starts)"), ["doc"], spans=spans)
     return settle(gathered.selectExpr("doc", f"{merged_spans('spans')} AS repeats"))
@@ -91,10 +91,10 @@ def find_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Data
 def _shared_anchors(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """``doc`` and ``shared``: its anchors that the corpus holds twice or more, with their numbers of seeds."""
     listed = settle(texts.mapInArrow(partial(_list_anchors, search), _ANCHORS))
-    anchors = listed.selectExpr("doc", "explode(anchors) AS anchor")
-    shared = summarise(anchors, ["anchor"], n_seeds="count(*)").where("n_seeds > 1")
+    counts = summarise(listed.selectExpr("explode(anchors) AS anchor"), ["anchor"], n_seeds="count(*)")
+    holders = listed.selectExpr("doc", "explode(array_distinct(anchors)) AS anchor")
     by_anchor = "map_from_entries(collect_set(struct(anchor, n_seeds)))"
-    return settle(summarise(anchors.join(shared, "anchor"), ["doc"], shared=by_anchor))
+    return settle(summarise(join_groups(holders, counts.where("n_seeds > 1"), "anchor"), ["doc"], shared=by_anchor))
 
 
 @dataclass(frozen=True)
