@@ -78,7 +78,8 @@ def test_odd_long_and_repeated_rows(spark):
     item = prose(chance, 13)
     items = [(9, " ".join(item)), (10, "-".join(item).upper()), *[(11, "É x")] * 2]
     items += [(None, "one"), (12, None), (13, "?")]
-    rows = [*enumerate(ODD_TEXTS), (30, " ".join(item[:7])), (31, " ".join(item[7:])), (None, "é x, É X"), (None, "É x")]
+    rows = [*enumerate(ODD_TEXTS), (30, " ".join(item[:7])), (31, " ".join(item[7:]))]
+    rows += [(None, "é x, É X"), (None, "É x")]
     rows += [(40, " ".join([*prose(chance, n), *item])) for n in (247, 247, 248, 300_000)]
     docs, benchmark = documents(spark, rows), small_table(spark, items, ITEMS)
     found = measure_contamination(PhraseIndex.build(docs), benchmark)

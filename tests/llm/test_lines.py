@@ -40,7 +40,8 @@ def test_the_report_matches_a_dictionary_of_all_lines(spark, data_dir):
 @pytest.mark.parametrize("keep_last", [True, False])
 def test_lines_that_span_slices_and_odd_rows(spark, many_partitions, keep_last):
     chance = random.Random(3)
-    pool = [f"{no:020}" for no in range(150)] + ["x" * 19, "É" * 20, "é" * 20, "\U0001f600" * 10, f" {FOOTER.upper()}\r"]
+    pool = [f"{no:020}" for no in range(150)]
+    pool += ["x" * 19, "É" * 20, "é" * 20, "\U0001f600" * 10, f" {FOOTER.upper()}\r"]
     rows = [(no, "\n".join([FOOTER, *chance.choices(pool, k=5), FOOTER])) for no in range(100, 180)]
     rows += [*enumerate(ODD_TEXTS), (None, rows[0][1]), (None, FOOTER), rows[5], rows[5], rows[-1], (100, "other")]
     rows.append((50, "\n".join(FOOTER if no % 63 == 0 else str(no) for no in range(20_000))))
