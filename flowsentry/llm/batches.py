@@ -3,6 +3,7 @@
 from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -117,15 +118,18 @@ def run_hashes(word_hashes: np.ndarray, n_words: int) -> np.ndarray:
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh when full, which bounds its memory."""
+    """The results of a method by argument. It starts afresh when full, which bounds its memory.
 
-    def __init__(self, compute: Callable, max_entries: int):
+    It doesn't keep the method's object alive, so a worker frees both as soon as their job is over.
+    """
+
+    def __init__(self, method: Callable, max_entries: int):
         super().__init__()
-        self._compute = compute
+        self._method = WeakMethod(method)
         self._max_entries = max_entries
 
     def __missing__(self, argument: Hashable):
         if len(self) >= self._max_entries:
             self.clear()
-        result = self[argument] = self._compute(argument)
+        result = self[argument] = self._method()(argument)
         return result

@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.llm.batches import Memo, text_slices
+from flowsentry.llm.batches import Memo
 from flowsentry.llm.frames import pack, prepare_workers, unpack
 from flowsentry.operators.frames import summarise
 
@@ -103,14 +103,14 @@ def apply_edits(counted: DataFrame, counter: TokenCounter) -> DataFrame:
     An edit puts ``replacement`` (null: nothing) in place of the code points from ``start`` up to ``end``
     of the text as given. Edits count in the order of these three fields. One that has a null bound,
     is not a range within the text or overlaps an earlier one is skipped. ``n_edits`` counts the others
-    and ``n_reencoded_chars`` the work done. A null text becomes empty and a null tree is built first.
-    The result can be stored and edited again.
+    and ``n_reencoded_chars`` the work done. A null text is edited as an empty one, and a null tree is
+    built first. The result can be stored and edited again.
     """
     prepare_workers(counted.sparkSession)
     shared = counted.sparkSession.sparkContext.broadcast(counter)
 
-    def edit_one(text: str | None, sums: dict | None, edits: list[dict] | None) -> tuple:
-        text, n_reencoded = text or "", 0
+    def edit_one(text: str, sums: dict | None, edits: list[dict] | None) -> tuple:
+        n_reencoded = 0
         tree = TokenTree(**sums) if sums else TokenTree.of(text, shared.value)
         usable = _usable_edits(edits or [], len(text))
         for start, end, replacement in reversed(usable):
@@ -119,19 +119,20 @@ def apply_edits(counted: DataFrame, counter: TokenCounter) -> DataFrame:
         return text, vars(tree), len(usable), n_reencoded
 
     def edit(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        parts = [pa.array([], _ARROW_EDITED)]
-        for rows in text_slices(texts):
-            columns = (column[rows].to_pylist() for column in (texts, trees, edits))
-            parts.append(pa.array(list(map(edit_one, *columns)), _ARROW_EDITED))
-        return pa.concat_arrays(parts)
+        rows = zip(texts, trees, edits, strict=True)
+        edited = [edit_one(*(value.as_py() for value in row)) if row[0].is_valid else None for row in rows]
+        return pa.array(edited, _ARROW_EDITED)
 
+    # Rows without work reach Python as nulls, so the cost follows the edited documents.
+    is_due = "size(edits) > 0 OR token_tree IS NULL"
+    inputs = (F.expr(f"if({is_due}, {value}, NULL)") for value in ("coalesce(text, '')", "token_tree", "edits"))
     return unpack(
-        pack(counted, edited=F.arrow_udf(edit, _EDITED)("text", "token_tree", "edits")),
-        text="edited.text",
-        token_tree="edited.tree",
-        n_tokens="CAST(edited.tree.tokens[1] AS BIGINT)",
-        n_edits="edited.n_edits",
-        n_reencoded_chars="edited.n_reencoded_chars",
+        pack(counted, edited=F.arrow_udf(edit, _EDITED)(*inputs)),
+        text="coalesce(edited.text, row.text)",
+        token_tree="coalesce(edited.tree, row.token_tree)",
+        n_tokens="CAST(coalesce(edited.tree, row.token_tree).tokens[1] AS BIGINT)",
+        n_edits="coalesce(edited.n_edits, 0)",
+        n_reencoded_chars="coalesce(edited.n_reencoded_chars, 0)",
     )
 
 
