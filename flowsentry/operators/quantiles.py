@@ -14,15 +14,23 @@ from flowsentry.operators.frames import broadcast_if_small, extend, materialise,
 from flowsentry.operators.ranking import running_totals
 
 
-def values_at_ranks(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+def count_bands(values: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """The first pass: ``keys``, ``_band`` and its ``_size``, with further aggregates that can share the scan."""
+    return summarise(extend(values, _band=value_band("value")), [*keys, "_band"], _size="count(*)", **aggregates)
+
+
+def values_at_ranks(
+    values: DataFrame, keys: Sequence[str], ranks: Sequence[str], counted: DataFrame | None = None
+) -> DataFrame:
     """The sorted values of each group at the given ranks: ``keys``, n_values, rank and value.
 
-    Ranks count from 0 and are SQL expressions over the group's size, ``n_values``.
+    Ranks count from 0 and are SQL expressions over the group's size, ``n_values``. A caller that
+    already has the ``count_bands`` of the values passes them as ``counted``.
     """
     band = [*keys, "_band"]
     banded = values.selectExpr(*keys, "value", f"{value_band('value')} AS _band")
     bands = extend(
-        summarise(banded, band, _size="count(*)"),
+        count_bands(values, keys) if counted is None else counted.selectExpr(*band, "_size"),
         n_values=f"sum(_size) {over(keys)}",
         _below=f"sum(_size) {over(keys, ['_band'])} - _size",
     )
@@ -37,12 +45,14 @@ def values_at_ranks(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]
     )
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+def exact_quantiles(
+    values: DataFrame, keys: Sequence[str], levels: Sequence[float], counted: DataFrame | None = None
+) -> DataFrame:
     """Linearly interpolated quantiles: ``keys``, n_values and ``quantiles``, one for each level."""
     positions = [f"({literal(level)} * (n_values - 1))" for level in levels]
     ranks = [f"{side}({position})" for position in positions for side in ("floor", "ceil")]
     found = summarise(
-        values_at_ranks(values, keys, ranks),
+        values_at_ranks(values, keys, ranks, counted),
         [*keys, "n_values"],
         _at="map_from_entries(collect_list(struct(rank, value)))",
     )
