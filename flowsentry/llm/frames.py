@@ -1,7 +1,9 @@
 """Reading the corpus tables, carrying a caller's columns through an operator, and ending a step."""
 
 import threading
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,20 @@ def prepare_workers(spark: SparkSession) -> None:
     tune(spark, _TEXT_SETTINGS)
 
 
+def map_batches(table: DataFrame, work: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` on prepared workers, which give Arrow's free memory back when a task ends.
+
+    Workers outlive their tasks, so what one operator's pool retains would add to the next one's peak.
+    """
+
+    def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    prepare_workers(table.sparkSession)
+    return table.mapInArrow(work_and_release, schema)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

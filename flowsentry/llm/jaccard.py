@@ -33,7 +33,7 @@ from flowsentry.llm.batches import WHITE_SPACE, Words, as_lists, byte_map, run_h
 from flowsentry.llm.components import connected_components
 from flowsentry.llm.divide_skip import SetSearch
 from flowsentry.llm.expressions import DOC_KEY, DOC_KEY_TYPE
-from flowsentry.llm.frames import join_groups, pack, prepare_workers, settle, unpack
+from flowsentry.llm.frames import join_groups, map_batches, pack, settle, unpack
 from flowsentry.operators.frames import extend, summarise
 
 _LOWER_WORDS = byte_map(WHITE_SPACE, lower=True)
@@ -74,7 +74,6 @@ class JaccardJoin:
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
-        prepare_workers(docs.sparkSession)
         self._texts = docs.selectExpr(f"{DOC_KEY} AS doc", "text")
         self._similarity = similarity
         self._above, self._below = similarity.exact_threshold.as_integer_ratio()
@@ -117,7 +116,7 @@ class JaccardJoin:
 
     @cached_property
     def _sketches(self) -> DataFrame:
-        return settle(self._texts.mapInArrow(partial(_sketch, self._similarity), _SKETCHES))
+        return settle(map_batches(self._texts, partial(_sketch, self._similarity), _SKETCHES))
 
     @cached_property
     def _sets(self) -> DataFrame:
@@ -139,7 +138,7 @@ class JaccardJoin:
         counted = self._sets.join(own, "set_id", "left").join(allowed, "doc")
         passed = settle(counted.where("coalesce(n_own, 0) <= max_own").select("doc", "set_id"))
         texts = summarise(self._texts.join(passed, "doc"), ["set_id"], text="first(text)")
-        return settle(texts.mapInArrow(partial(_list_shingles, self._similarity), _SETS))
+        return settle(map_batches(texts, partial(_list_shingles, self._similarity), _SETS))
 
     @cached_property
     def _blocks(self) -> DataFrame:

@@ -28,7 +28,7 @@ from flowsentry.llm.batches import (
     text_slices,
 )
 from flowsentry.llm.expressions import DOC_KEY, DOC_KEY_TYPE
-from flowsentry.llm.frames import prepare_workers
+from flowsentry.llm.frames import map_batches, prepare_workers
 from flowsentry.operators.frames import summarise, union_all
 from flowsentry.sources.workspace import Workspace
 
@@ -54,9 +54,8 @@ class PhraseIndex:
     def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> "PhraseIndex":
         """Index every word and store the index at a new ``path``, by default in the shared folder."""
         spark = docs.sparkSession
-        prepare_workers(spark)
         path = path or Workspace.open(spark, "phrase_index", None).folder.root
-        entries = docs.selectExpr(f"{DOC_KEY} AS doc", "text").mapInArrow(partial(_invert, segment_bytes), _ENTRIES)
+        entries = map_batches(docs.selectExpr(f"{DOC_KEY} AS doc", "text"), partial(_invert, segment_bytes), _ENTRIES)
         entries.write.option("compression", "zstd").parquet(path)
         return cls.load(spark, path)
 

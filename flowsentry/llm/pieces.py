@@ -114,6 +114,8 @@ def encode_pieces(
     outputs = {"token_ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
 
     def encode(own: PieceModel, texts: pa.Array) -> pa.Array:
+        # The encoder's memos cannot reuse what Arrow's pool retains from earlier batches and tasks.
+        pa.default_memory_pool().release_unused()
         ids, ends = array("i"), [0]
         for text in texts:
             ids.extend(head)
