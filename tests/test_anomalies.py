@@ -1,5 +1,6 @@
 """Neighbour search and the two detectors, against brute force."""
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -137,3 +138,15 @@ def test_too_small_a_baseline_gives_no_scores(spark, small_dir, tmp_path):
     assert anomalies.isolation_forest_detector(spark, data_dir).isEmpty()
     assert anomalies.local_outlier_scores(spark, data_dir).isEmpty()
     assert anomalies.approx_normal_neighbours(spark, data_dir).collect() == [(2, 1, "Bot", 1, 3.0)]
+
+
+def test_a_large_search_is_exact_in_little_memory():
+    points, queries = np.random.default_rng(0).normal(size=(2, 40_000, 2))
+    tracemalloc.start()
+    try:
+        _, distances = point_index.PointIndex(points, 3).nearest(queries, 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 60e6
+    np.testing.assert_allclose(distances[::400], np.sort(all_distances(queries[::400], points), axis=1)[:, :3])
