@@ -155,7 +155,7 @@ def retrain_detector_on_drift(
 def _with_training_marks(flows: DataFrame) -> DataFrame:
     """Add ``in_training``: the normal flows of each section but for a random fifth, rounded up."""
     normal = flows.where(is_normal()).selectExpr("flow_id", "day_section", f"{random_key(FLOW_ID, 'drift')} AS key")
-    seated = running_totals(normal, ["day_section"], ["key", "flow_id"], seat="1L")
+    seated = running_totals(materialise(normal), ["day_section"], ["key", "flow_id"], seat="1L")
     joined = flows.join(seated.select("flow_id", "seat"), "flow_id", "left")
     return extend(joined, in_training=f"coalesce(seat % {TEST_ONE_IN} <> 1, false)").drop("seat")
 
@@ -164,7 +164,12 @@ def _section_detector(workspace: Workspace, flows: DataFrame, section: str) -> t
     """The saved detector of a day section, trained first if need be."""
     spark, own = workspace.spark, flows.where(f"in_training AND day_section = {literal(section)}")
     name = f"detectors/day_section={quote(section, safe='')}"
-    path = workspace.stage(name, lambda path: save_detector(spark, path, *fit_detector(own)))
+
+    def train(path: str) -> None:
+        # Training reads its flows three times, which must not mean reading all other sections too.
+        save_detector(spark, path, *fit_detector(materialise(own.select("flow_id", "features"))))
+
+    path = workspace.stage(name, train)
     return load_forest(spark, path), read_cuts(spark, path)
 
 

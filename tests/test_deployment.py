@@ -98,3 +98,22 @@ def test_two_folders_of_csv_files_are_all_that_training_and_scoring_need(spark,
     assert (both.verdict_x == both.verdict_y).mean() > 0.8
     assert scored.anomalous.equals(scored.forest_score < scored.cut_score)
     assert "Flow Bytes/s" in json.loads((tmp_path / "out/bundle/metadata.json").read_text())["required_names"]
+
+
+def test_a_section_detector_is_trained_without_reading_other_sections_again(spark, tmp_path, monkeypatch):
+    def inspect(own):
+        assert sorted(row.flow_id for row in own.collect()) == [0, 2] and own.count() == 2
+        raise InterruptedError
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    n_read = spark.sparkContext.accumulator(0)
+    columns = "id AS flow_id", "array(1F) AS features", "true AS in_training", "string(id % 2) AS day_section"
+    flows = spark.range(4).selectExpr(*columns)
+    monkeypatch.setattr(trials, "fit_detector", inspect)
+    with pytest.raises(InterruptedError):
+        trials._section_detector(trials.Workspace(spark, str(tmp_path)), flows.mapInArrow(count, flows.schema), "0")
+    assert n_read.value == 4
